@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -24,6 +25,8 @@ def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -63,12 +66,13 @@ def spark_rows(df) -> Counter:
 
 def assert_same(df, sql: str, tables_dir: str, columns_only: bool = False) -> None:
     con = duckdb_views(tables_dir)
-    expected = con.execute(sql).df()
-    assert list(df.columns) == list(expected.columns), (df.columns, list(expected.columns))
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert list(df.columns) == names, (df.columns, names)
     if columns_only:
         return
+    want = Counter(tuple(_norm(x) for x in r) for r in cur.fetchall())
     got = spark_rows(df)
-    want = rows_of(expected)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
