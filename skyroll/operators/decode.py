@@ -22,14 +22,28 @@ _FROM_TEXT = {
 }
 
 
+def event_columns_from_items(items: Column) -> list[Column]:
+    """The 25 typed event fields from a line already split on commas, by position."""
+    return [_FROM_TEXT[kind](event_item(items, i)).alias(name) for i, (name, kind) in enumerate(EVENT_FIELDS)]
+
+
 def event_columns_from_text(text: Column) -> list[Column]:
     """The 25 typed event fields of a comma-separated line, by position.
 
     Quotes mean nothing, so a quoted comma shifts later fields; missing items give null
     and extra items are ignored. String items are kept exactly ('' stays '').
     """
-    items = split_items(text)
-    return [_FROM_TEXT[kind](event_item(items, i)).alias(name) for i, (name, kind) in enumerate(EVENT_FIELDS)]
+    return event_columns_from_items(split_items(text))
+
+
+def decode_text_lines(lines: DataFrame, text: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with a line of text to typed events, keeping the named columns.
+
+    The line is split once into a column of items that every field then reads.
+    """
+    return lines.select(*keep, split_items(text).alias("_items")).select(
+        *keep, *event_columns_from_items(F.col("_items"))
+    )
 
 
 def decode_flight_lines(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -38,13 +52,7 @@ def decode_flight_lines(messages: DataFrame, keep: tuple[str, ...] = ("partition
     One row per message, null values included (all fields null). `keep` names message
     columns carried in front of the event fields.
     """
-    text = F.col("value").cast("string")
-    return messages.select(*keep, *event_columns_from_text(text))
-
-
-def decode_text_lines(lines: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """A table of text lines (not bytes) to typed events, keeping the named columns."""
-    return lines.select(*keep, *event_columns_from_text(F.col(column)))
+    return decode_text_lines(messages, F.col("value").cast("string"), keep)
 
 
 # How JSON event fields are first parsed: int and flag fields with their own type (a
