@@ -80,7 +80,11 @@ def dedup_snapshots(stored: DataFrame) -> DataFrame:
     Running totals only grow, so the kept row has the greatest (departure_count,
     arrival_count, total_departure_delay, total_arrival_delay), null lowest.
     """
-    order = F.struct("departure_count", "arrival_count", "total_departure_delay", "total_arrival_delay")
+    ranked = ["departure_count", "arrival_count", "total_departure_delay", "total_arrival_delay"]
+    keys = []
+    for i, c in enumerate(ranked):
+        keys += [F.col(c).isNotNull().alias(f"_k{i}"), F.col(c).alias(f"_v{i}")]
+    order = F.struct(*keys, *[F.col(c) for c in ROLLUP_MEASURES])
     return (
         stored.where(F.col("day").isNotNull())
         .groupBy("day", "state")

@@ -35,10 +35,11 @@ def latest_airport_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATEST_AIRPORT_RECORDS_SQL = """
-WITH d AS (SELECT * FROM ({decoded}) WHERE IATA IS NOT NULL)
-SELECT arg_max(COLUMNS(* EXCLUDE (partition, "offset", "timestamp")), ("timestamp", partition, "offset")),
-  timezone('UTC', max("timestamp")) AS updated_at
-FROM d GROUP BY IATA
+WITH d AS (SELECT * FROM ({decoded}) WHERE IATA IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY IATA ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn FROM d)
+SELECT airportID, name, city, country, IATA, ICAO, latitude, longitude, altitude, timezone, DST, timezoneName, type, state,
+  "timestamp" AS updated_at
+FROM r WHERE rn = 1
 """
 
 

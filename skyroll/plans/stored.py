@@ -65,13 +65,14 @@ def delays_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DELAYS_DEDUP_SQL = """
-SELECT timezone('UTC', day) AS day, state,
-  arg_max(departure_count, (coalesce(departure_count IS NOT NULL, false), departure_count, arrival_count IS NOT NULL, arrival_count, total_departure_delay IS NOT NULL, total_departure_delay, total_arrival_delay IS NOT NULL, total_arrival_delay)) AS departure_count,
-  arg_max(total_departure_delay, (departure_count IS NOT NULL, departure_count, arrival_count IS NOT NULL, arrival_count, total_departure_delay IS NOT NULL, total_departure_delay, total_arrival_delay IS NOT NULL, total_arrival_delay)) AS total_departure_delay,
-  arg_max(arrival_count, (departure_count IS NOT NULL, departure_count, arrival_count IS NOT NULL, arrival_count, total_departure_delay IS NOT NULL, total_departure_delay, total_arrival_delay IS NOT NULL, total_arrival_delay)) AS arrival_count,
-  arg_max(total_arrival_delay, (departure_count IS NOT NULL, departure_count, arrival_count IS NOT NULL, arrival_count, total_departure_delay IS NOT NULL, total_departure_delay, total_arrival_delay IS NOT NULL, total_arrival_delay)) AS total_arrival_delay,
-  CAST(count(*) AS BIGINT) AS copies
-FROM delays WHERE day IS NOT NULL GROUP BY day, state
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY day, state ORDER BY departure_count DESC NULLS LAST, arrival_count DESC NULLS LAST,
+    total_departure_delay DESC NULLS LAST, total_arrival_delay DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY day, state) AS copies
+  FROM delays WHERE day IS NOT NULL)
+SELECT timezone('UTC', day) AS day, state, departure_count, total_departure_delay, arrival_count, total_arrival_delay,
+  CAST(copies AS BIGINT) AS copies
+FROM r WHERE rn = 1
 """
 
 
@@ -201,15 +202,14 @@ FROM c FULL OUTER JOIN s ON c.day IS NOT DISTINCT FROM s.day AND c.state IS NOT
 ALERT_DEDUP_SQL = f"""
 WITH d AS (
   SELECT x.*, m."timestamp" FROM ({DECODE_ALERT_MESSAGES_SQL}) x
-  JOIN alert_messages m ON m.partition = x.partition AND m."offset" = x."offset" AND m.topic IS NOT NULL)
-SELECT window_start,
-  arg_max(window_end, ("timestamp", partition, "offset")) AS window_end, destAirport,
-  arg_max(filteredIncomingFlightsCount, ("timestamp", partition, "offset")) AS filteredIncomingFlightsCount,
-  arg_max(totalIncomingFlightsCount, ("timestamp", partition, "offset")) AS totalIncomingFlightsCount,
-  arg_max(IATA, ("timestamp", partition, "offset")) AS IATA,
-  arg_max(state, ("timestamp", partition, "offset")) AS state,
-  CAST(count(*) AS BIGINT) AS copies
-FROM d WHERE window_start IS NOT NULL GROUP BY window_start, destAirport
+  JOIN alert_messages m ON m.partition = x.partition AND m."offset" = x."offset"),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY window_start, destAirport ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn,
+    count(*) OVER (PARTITION BY window_start, destAirport) AS copies
+  FROM d WHERE window_start IS NOT NULL)
+SELECT window_start, window_end, destAirport, filteredIncomingFlightsCount, totalIncomingFlightsCount, IATA, state,
+  CAST(copies AS BIGINT) AS copies
+FROM r WHERE rn = 1
 """
 
 ALERT_COUNTS_PER_AIRPORT_SQL = f"""
