@@ -1,0 +1,115 @@
+"""A side output for rows the watermarked streams drop as too late.
+
+Spark drops a row from a windowed aggregate, silently, when the window's end is at or
+before the watermark in force for the row's micro-batch; the watermark is the largest
+event time seen in earlier batches minus the allowed lateness. This tap runs beside the
+rollup and alert queries on the same input, applies the same rule per window, and
+writes each affected row with the watermark it missed and how many of its windows it
+missed. Per-batch event-time maxima are kept in a small table so the tap restarts
+exactly where it stopped.
+
+The rollup's watermark follows every event; the alert branch's follows arrivals only,
+since arrivals are selected before its watermark is declared.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyroll.schemas import ARRIVAL, EVENT_TIME, KIND
+from skyroll.streaming.changes import write_batch
+
+_MICROS = {"minute": 60_000_000, "day": 86_400_000_000}
+
+
+def _window_end_micros(t_micros, size_micros: int, slide_micros: int, last: bool):
+    """End of the first or last epoch-aligned window holding the time."""
+    latest_start = F.floor(t_micros / F.lit(slide_micros)) * F.lit(slide_micros)
+    if last:
+        return latest_start + F.lit(size_micros)
+    return latest_start - F.lit(size_micros - slide_micros) + F.lit(size_micros)
+
+
+def _prior_maxima(spark: SparkSession, state_path: str, batch_id: int) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(state_path)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return None, None
+    row = spark.read.parquet(state_path).where(F.col("batch") < batch_id).agg(
+        F.max("all_max").alias("a"), F.max("arrival_max").alias("r")
+    ).first()
+    return row.a, row.r
+
+
+def late_rows(events: DataFrame, rollup_watermark, alert_watermark) -> DataFrame:
+    """Rows of one batch that miss at least one window under the given watermarks (timestamps or None)."""
+    t = F.unix_micros(F.col(EVENT_TIME))
+    day = _MICROS["day"]
+    five, ten = 5 * _MICROS["minute"], 10 * _MICROS["minute"]
+    parts = []
+    base = events.where(F.col(EVENT_TIME).isNotNull())
+    if rollup_watermark is not None:
+        wm = F.unix_micros(F.lit(rollup_watermark))
+        parts.append(
+            base.where(_window_end_micros(t, day, day, True) <= wm).select(
+                "*", F.lit("rollup").alias("stream"), F.lit(rollup_watermark).alias("watermark"),
+                F.lit(1).alias("windows_missed"),
+            )
+        )
+    if alert_watermark is not None:
+        wm = F.unix_micros(F.lit(alert_watermark))
+        first_end = _window_end_micros(t, ten, five, False)
+        last_end = _window_end_micros(t, ten, five, True)
+        missed = F.when(last_end <= wm, F.lit(2)).when(first_end <= wm, F.lit(1)).otherwise(F.lit(0))
+        parts.append(
+            base.where(F.col(KIND) == ARRIVAL).select(
+                "*", F.lit("alerts").alias("stream"), F.lit(alert_watermark).alias("watermark"),
+                missed.alias("windows_missed"),
+            ).where(F.col("windows_missed") > 0)
+        )
+    if not parts:
+        return base.limit(0).select("*", F.lit("").alias("stream"), F.lit(None).cast("timestamp").alias("watermark"),
+                                    F.lit(0).alias("windows_missed"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def start_late_row_tap(
+    spark: SparkSession,
+    events: DataFrame,
+    *,
+    checkpoint: str,
+    out_path: str,
+    state_path: str,
+    rollup_lateness_seconds: int = 86_400,
+    alert_lateness_seconds: int = 300,
+    trigger: dict | None = None,
+    keep: tuple[str, ...] = ("partition", "offset"),
+) -> StreamingQuery:
+    """Run the tap over a stream of typed events carrying `keep` columns."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*keep, EVENT_TIME, KIND).persist()
+        try:
+            all_max, arrival_max = _prior_maxima(spark, state_path, batch_id)
+            rollup_wm = all_max - dt.timedelta(seconds=rollup_lateness_seconds) if all_max else None
+            alert_wm = arrival_max - dt.timedelta(seconds=alert_lateness_seconds) if arrival_max else None
+            write_batch(late_rows(batch, rollup_wm, alert_wm), batch_id, out_path)
+            maxima = batch.agg(
+                F.max(EVENT_TIME).alias("all_max"),
+                F.max(F.when(F.col(KIND) == ARRIVAL, F.col(EVENT_TIME))).alias("arrival_max"),
+            )
+            write_batch(maxima, batch_id, state_path)
+        finally:
+            batch.unpersist()
+
+    return (
+        events.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "30 seconds"}))
+        .start()
+    )
