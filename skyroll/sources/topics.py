@@ -22,12 +22,14 @@ def read_topic(
     stream: bool = False,
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
+    file_filter: str | None = None,
 ) -> DataFrame:
     """Messages of a topic as key, value, topic, partition, offset, timestamp, timestampType.
 
     kafka: options for the Kafka source, e.g. {"kafka.bootstrap.servers": ..., "subscribe": ...};
       headers are not requested. `starting` sets startingOffsets.
-    path: a captured topic in Parquet (file, folder or glob) when no broker is used.
+    path: a captured topic in Parquet when no broker is used: a folder (streams need a
+      folder), optionally narrowed to file names matching `file_filter`.
     """
     if kafka:
         reader = spark.readStream if stream else spark.read
@@ -38,8 +40,13 @@ def read_topic(
     if path is None:
         raise ValueError("give either kafka options or the path of a captured topic")
     if not stream:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+        reader = spark.read.schema(MESSAGE_SCHEMA)
+        if file_filter:
+            reader = reader.option("pathGlobFilter", file_filter)
+        return reader.parquet(path)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
