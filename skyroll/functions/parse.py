@@ -33,9 +33,11 @@ def event_item(items: Column, index: int) -> Column:
 def lenient_int(text: Column) -> Column:
     """Text to a 32-bit int: white space ignored, a trailing fraction dropped ('12.7' gives 12).
 
-    Anything else, including values outside 32 bits, gives null.
+    Anything else, including values outside 32 bits, gives null. The shape is checked
+    first, so the cast only ever sees well-formed digits: a failing cast is far more
+    expensive than a pattern match, and blank items are common in the feeds.
     """
-    return F.regexp_extract(text, _INT_TEXT, 1).try_cast("int")
+    return F.when(text.rlike(_INT_TEXT), F.regexp_extract(text, _INT_TEXT, 1).try_cast("int"))
 
 
 def utc_time(text: Column) -> Column:

@@ -38,20 +38,13 @@ def event_date_text(text: Column) -> Column:
 
 
 def java_string_hash(text: Column) -> Column:
-    """Java's String.hashCode of the text as signed decimal text.
+    """Java's String.hashCode of the text as signed decimal text (null for null text).
 
-    h = 31 * h + u over the UTF-16 code units u, wrapped to 32 bits. The text is encoded
-    as UTF-16BE and folded over its 4-hex-digit units, so characters beyond U+FFFF count
-    as their two surrogate units. Runs as a JVM-side higher-order function.
+    h = 31 * h + u over the UTF-16 code units u, wrapped to 32 bits, so characters beyond
+    U+FFFF count as their two surrogate units. Evaluated in the JVM by the built-in
+    `reflect` call on java.util.Objects.hashCode, which is String.hashCode for text.
     """
-    units = F.regexp_extract_all(F.hex(F.encode(text, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("long"),
-        lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("long"), F.lit(4294967296)),
-    )
-    signed = F.when(folded >= F.lit(2147483648), folded - F.lit(4294967296)).otherwise(folded)
-    return signed.cast("string")
+    return F.when(text.isNotNull(), F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), text))
 
 
 def report_line(day: Column, state: Column, dep_delay: Column, dep_count: Column,

@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyroll.functions.parse import event_item, split_items
-from skyroll.operators.decode import event_columns_from_json, event_columns_from_text, is_event_header
+from skyroll.operators.decode import (
+    event_columns_from_items,
+    event_columns_from_json,
+    event_columns_from_text,
+    is_event_header,
+)
 from skyroll.operators.dimension import bounded_broadcast
 from skyroll.schemas import EVENT_FIELDS
 
@@ -29,21 +34,27 @@ def decode_problems(messages: DataFrame) -> DataFrame:
     order, each int, time or flag field whose item is present and not blank yet decodes
     to null. Only messages with at least one problem are returned.
     """
-    text = F.col("value").cast("string")
-    items = split_items(text)
-    decoded = event_columns_from_text(text)
+    items = F.col("_items")
+    decoded = event_columns_from_items(items)
     n = F.size(items)
     checks: list[Column] = [F.when(n != EXPECTED_ITEMS, F.lit("field_count"))]
     for i, ((name, kind), col) in enumerate(zip(EVENT_FIELDS, decoded)):
         if kind == "str":
             continue
         item = event_item(items, i)
-        bad = item.isNotNull() & ~item.rlike(r"^\s*$") & col.isNull()
+        bad = col.isNull() & item.rlike(r"\S")
         checks.append(F.when(bad, F.lit(name)))
-    problems = F.filter(F.array(*checks), lambda p: p.isNotNull())
+    problems = F.array_compact(F.array(*checks))
+    # The row is wrapped in a one-element generator before filtering: a filter on
+    # generated columns stays above the generator, so each line is split once instead
+    # of once per field inside a pushed-down filter.
+    report = F.struct(
+        F.col("partition"), F.col("offset"), n.cast("int").alias("field_count"), problems.alias("problems")
+    )
     return (
         messages.where(F.col("value").isNotNull())
-        .select("partition", "offset", n.cast("int").alias("field_count"), problems.alias("problems"))
+        .select("partition", "offset", split_items(F.col("value").cast("string")).alias("_items"))
+        .select(F.inline(F.array(report)))
         .where(F.size("problems") > 0)
     )
 

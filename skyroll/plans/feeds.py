@@ -25,9 +25,9 @@ from skyroll.sources.topics import payload_text
 HEADER_LINES = 1
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     use_utc(spark)
-    return load_table(spark, tables_dir, name)
+    return load_table(spark, tables_dir, name, spread_rows)
 
 
 def flight_payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ FLIGHT_PAYLOAD_TEXT_SQL = 'SELECT partition, "offset", decode(value) AS value FR
 
 def decode_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each CSV-topic message decoded by position into the 25 typed event fields; nothing rejected."""
-    return line_events(_table(spark, tables_dir, "flight_messages"))
+    return line_events(_table(spark, tables_dir, "flight_messages", spread_rows=True))
 
 
 # DuckDB expressions mirroring the lenient rules, for the statements below.
@@ -71,7 +71,7 @@ FROM m
 
 def decode_flight_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each JSON-topic message decoded by field name into the 25 typed event fields."""
-    return json_events(_table(spark, tables_dir, "flight_json"))
+    return json_events(_table(spark, tables_dir, "flight_json", spread_rows=True))
 
 
 def _json_fields_sql() -> str:
@@ -178,13 +178,13 @@ FROM flight_file_lines WHERE line_no >= {HEADER_LINES}
 
 def line_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed line's message key: its 32-bit Java text hash as signed decimal text."""
-    lines = _table(spark, tables_dir, "flight_file_lines")
+    lines = _table(spark, tables_dir, "flight_file_lines", spread_rows=True)
     return lines.select("file_path", "line_no", java_string_hash(F.col("line")).alias("key"))
 
 
 def file_ingest_job(spark: SparkSession, tables_dir: str, header_lines: int = HEADER_LINES) -> DataFrame:
     """Landed event files as keyed input messages: header dropped per file, key = text hash of the line."""
-    lines = file_lines_without_header(_table(spark, tables_dir, "flight_file_lines"), header_lines)
+    lines = file_lines_without_header(_table(spark, tables_dir, "flight_file_lines", spread_rows=True), header_lines)
     return lines.select("file_path", "line_no", java_string_hash(F.col("value")).alias("key"), "value")
 
 
@@ -209,7 +209,7 @@ FROM m
 
 def decode_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV message: its item count and the fields whose text could not be decoded."""
-    return decode_problems(_table(spark, tables_dir, "flight_messages"))
+    return decode_problems(_table(spark, tables_dir, "flight_messages", spread_rows=True))
 
 
 def _problems_sql() -> str:
@@ -234,7 +234,7 @@ SELECT * FROM p WHERE len(problems) > 0
 
 def json_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON event messages that cannot feed event-time jobs, with the first reason that applies."""
-    return json_quarantine(_table(spark, tables_dir, "flight_json")).drop("value")
+    return json_quarantine(_table(spark, tables_dir, "flight_json", spread_rows=True)).drop("value")
 
 
 JSON_EVENT_QUARANTINE_SQL = (

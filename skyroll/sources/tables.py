@@ -10,9 +10,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one named table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Read one named table; Catalyst prunes columns and pushes filters into the scan.
+
+    spread_rows: for row-heavy work (decoding, hashing), spread an input that arrives in
+    fewer partitions than the session has cores; see `spread`.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin an input over the session's parallelism when it is thinner than that.
+
+    A small file with one row group is read by a single task; CPU-heavy per-row work
+    after it would then use one core. Inputs that already arrive in enough partitions
+    (any large, multi-file table) are returned unchanged, so no shuffle is added at scale.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
