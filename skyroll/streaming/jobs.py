@@ -66,6 +66,8 @@ def start_daily_delay_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if mode == "upsert" and batch.isEmpty():
+                return
             if console:
                 _show(batch, batch_id, "daily delays", CONSOLE_ROWS)
             if changes_path:
