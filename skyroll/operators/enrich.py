@@ -45,7 +45,7 @@ def enrich_either_endpoint(
     followed by `columns` of the airport row.
     """
     by_code = airports_by_code(airports, columns)
-    by_code = bounded_broadcast(by_code) if max_broadcast_rows is None else bounded_broadcast(by_code, max_broadcast_rows)
+    by_code = bounded_broadcast(by_code, max_broadcast_rows)
     origin = by_code.select(F.col("code").alias("_o_code"), F.col("rows").alias("_o_rows"))
     dest = by_code.select(F.col("code").alias("_d_code"), F.col("rows").alias("_d_rows"))
     event_cols = events.columns
