@@ -58,3 +58,28 @@ def daily_movement_counts(events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("events"))
         .select("day", F.date_format(utc_date(F.col("day")), "yyyy-MM-dd").alias("day_text"), "events")
     )
+
+
+def route_daily_punctuality(events: DataFrame) -> DataFrame:
+    """Per UTC day, airline and route (startAirport, destAirport): movements and delays.
+
+    Each event counts once (no airport join). departures and arrivals count kinds exactly
+    'D' and 'A'; the delay totals are absolute seconds; avg_arrival_delay is the mean over
+    arrivals with both arrival times. Partial aggregation keeps the busiest route from
+    concentrating raw rows in one task.
+    """
+    rows = with_delays(events.where(F.col(EVENT_TIME).isNotNull()))
+    is_arr = (F.col(KIND) == ARRIVAL) & F.col("arrivalDelay").isNotNull()
+    return (
+        rows.groupBy(
+            F.window(EVENT_TIME, "1 day").start.alias("day"), "airline", "startAirport", "destAirport"
+        )
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col(KIND) == DEPARTURE).alias("departures"),
+            F.count_if(F.col(KIND) == ARRIVAL).alias("arrivals"),
+            F.sum(F.when(F.col(KIND) == DEPARTURE, F.col("departureDelay"))).alias("total_departure_delay"),
+            F.sum(F.when(F.col(KIND) == ARRIVAL, F.col("arrivalDelay"))).alias("total_arrival_delay"),
+            F.avg(F.when(is_arr, F.col("arrivalDelay").cast("double"))).alias("avg_arrival_delay"),
+        )
+    )

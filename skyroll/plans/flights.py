@@ -9,6 +9,7 @@ from skyroll.operators.alerts import alert_messages, surge_alerts as surge_alert
 from skyroll.operators.enrich import either_endpoint_multiplicity, enrich_either_endpoint as either_endpoint
 from skyroll.operators.rollup import daily_movement_counts as movement_counts
 from skyroll.operators.rollup import daily_rollup, with_delays
+from skyroll.operators.rollup import route_daily_punctuality as route_punctuality
 from skyroll.operators.windows import arrivals, destination_window_counts as dest_window_counts
 from skyroll.operators.windows import inbound_counts, with_time_to_arrive
 from skyroll.session import use_utc
@@ -204,3 +205,29 @@ SELECT timezone('UTC', time_bucket(INTERVAL 1 DAY, orderColumn, TIMESTAMPTZ '197
   strftime(timezone('UTC', orderColumn), '%Y-%m-%d') AS day_text, CAST(count(*) AS BIGINT) AS events
 FROM flight_events WHERE infoType IN ('A', 'D') AND orderColumn IS NOT NULL GROUP BY 1, 2
 """
+
+
+def route_daily_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, airline and route: events, departures, arrivals, delay totals and mean arrival delay."""
+    ev = _events(spark, tables_dir).select(
+        "airline", "startAirport", "destAirport", "orderColumn", "infoType",
+        "departureTime", "scheduledDepartureTime", "arrivalTime", "scheduledArrivalTime",
+    )
+    return route_punctuality(ev)
+
+
+ROUTE_DAILY_PUNCTUALITY_SQL = """
+WITH d AS (
+  SELECT *,
+    CAST(abs(epoch(date_trunc('second', departureTime)) - epoch(date_trunc('second', scheduledDepartureTime))) AS INTEGER) AS dd,
+    CAST(abs(epoch(date_trunc('second', arrivalTime)) - epoch(date_trunc('second', scheduledArrivalTime))) AS INTEGER) AS ad
+  FROM flight_events WHERE orderColumn IS NOT NULL)
+SELECT timezone('UTC', time_bucket(INTERVAL 1 DAY, orderColumn, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS day,
+  airline, startAirport, destAirport, CAST(count(*) AS BIGINT) AS events,
+  CAST(count(*) FILTER (WHERE infoType = 'D') AS BIGINT) AS departures,
+  CAST(count(*) FILTER (WHERE infoType = 'A') AS BIGINT) AS arrivals,
+  CAST(sum(dd) FILTER (WHERE infoType = 'D') AS BIGINT) AS total_departure_delay,
+  CAST(sum(ad) FILTER (WHERE infoType = 'A') AS BIGINT) AS total_arrival_delay,
+  avg(CAST(ad AS DOUBLE)) FILTER (WHERE infoType = 'A' AND ad IS NOT NULL) AS avg_arrival_delay
+FROM d GROUP BY 1, 2, 3, 4
+"""

@@ -23,11 +23,13 @@ def read_topic(
     starting: str = "earliest",
     max_files_per_trigger: int | None = None,
     file_filter: str | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Messages of a topic as key, value, topic, partition, offset, timestamp, timestampType.
 
     kafka: options for the Kafka source, e.g. {"kafka.bootstrap.servers": ..., "subscribe": ...};
-      headers are not requested. `starting` sets startingOffsets.
+      headers are not requested. `starting` sets startingOffsets. `min_partitions` lets
+      Spark split a topic with few Kafka partitions over more tasks.
     path: a captured topic in Parquet when no broker is used: a folder (streams need a
       folder), optionally narrowed to file names matching `file_filter`.
     """
@@ -36,6 +38,8 @@ def read_topic(
         opts = dict(kafka)
         opts.setdefault("includeHeaders", "false")
         opts.setdefault("startingOffsets", starting)
+        if min_partitions:
+            opts.setdefault("minPartitions", str(min_partitions))
         return reader.format("kafka").options(**opts).load()
     if path is None:
         raise ValueError("give either kafka options or the path of a captured topic")
