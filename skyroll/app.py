@@ -18,13 +18,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyroll.operators.decode import decode_flight_lines
-from skyroll.schemas import EVENT_COLUMNS
 from skyroll.session import use_utc
 from skyroll.sinks.delay_table import FileDelayTable, JdbcDelayTable
 from skyroll.sources.airports import read_airports_csv
 from skyroll.sources.topics import read_topic
-from skyroll.streaming.jobs import start_daily_delay_job, start_surge_alert_job
+from skyroll.streaming.jobs import decoded_event_stream, start_daily_delay_job, start_surge_alert_job
 
 INPUT_TOPIC = "flights-input"
 
@@ -122,9 +120,10 @@ def start_app(spark: SparkSession, cfg: AppConfig, trigger: dict | None = None,
     else:
         messages = read_topic(spark, path=cfg.input_path, stream=True, file_filter=input_filter)
         kafka_out = None
-    events = decode_flight_lines(messages, keep=()).select(*EVENT_COLUMNS)
+    events = decoded_event_stream(messages)
     if cfg.jdbc_url:
-        table = JdbcDelayTable(spark, cfg.jdbc_url, cfg.jdbc_table, cfg.jdbc_properties)
+        table = JdbcDelayTable(spark, cfg.jdbc_url, cfg.jdbc_table, cfg.jdbc_properties,
+                               rejects_path=f"{cfg.checkpoint_root}/delays-rejects")
     else:
         table = FileDelayTable(spark, cfg.delays_path)
     rollup = start_daily_delay_job(

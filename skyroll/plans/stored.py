@@ -16,7 +16,7 @@ from skyroll.operators.delays import (
 )
 from skyroll.plans.feeds import DECODE_ALERT_MESSAGES_SQL
 from skyroll.plans.flights import DAILY_STATE_ROLLUP_SQL, daily_state_rollup
-from skyroll.schemas import ROLLUP_COLUMNS, ROLLUP_MEASURES
+from skyroll.schemas import ROLLUP_MEASURES
 from skyroll.session import run_dir, use_utc
 from skyroll.sinks.delay_table import FileDelayTable
 from skyroll.sources.tables import load_table

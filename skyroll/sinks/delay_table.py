@@ -10,7 +10,8 @@ Two stores offer the same operations:
   staging table, then merged (or swapped) into the target in one transaction.
 
 Both check the table's rules first; rows that break them go to the reject output with
-the rule they break, and never reach the table.
+the rule they break, and never reach the table. Rejects are written under a label per
+write (the streaming jobs use the batch number), so a replayed batch replaces its own.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ class FileDelayTable:
 
     def _rejects(self, rows: DataFrame, label: str) -> DataFrame:
         bad = row_rule_violations(rows)
-        bad.write.mode("append").parquet(f"{self.path}/_rejects/{label}")
+        bad.write.mode("overwrite").parquet(f"{self.path}/_rejects/{label}")
         return bad
 
     def load(self, rows: DataFrame) -> None:
@@ -111,12 +112,14 @@ class JdbcDelayTable:
     quoted as the table declares them.
     """
 
-    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str]):
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                 rejects_path: str | None = None):
         self.spark = spark
         self.url = url
         self.table = table
         self.staging = f"{table}_staging"
         self.properties = dict(properties)
+        self.rejects_path = rejects_path
 
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
@@ -142,7 +145,13 @@ class JdbcDelayTable:
         finally:
             conn.close()
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def _rejects(self, rows: DataFrame, label: str) -> DataFrame:
+        bad = row_rule_violations(rows)
+        if self.rejects_path:
+            bad.write.mode("overwrite").parquet(f"{self.rejects_path}/{label}")
+        return bad
+
+    def upsert(self, rows: DataFrame, label: str = "upsert") -> DataFrame:
         """Stage the rule-keeping rows, then delete matching keys and insert them in one transaction."""
         self._stage(keeps_row_rules(rows))
         t, s = self.table, self.staging
@@ -151,11 +160,11 @@ class JdbcDelayTable:
             f'DELETE FROM {t} WHERE EXISTS (SELECT 1 FROM {s} WHERE {s}."day" = {t}."day" AND {s}."state" = {t}."state")',
             f"INSERT INTO {t} ({cols}) SELECT {cols} FROM {s}",
         ])
-        return row_rule_violations(rows)
+        return self._rejects(rows, label)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "replace") -> DataFrame:
         """Stage the rule-keeping rows, then swap the table's contents in one transaction."""
         self._stage(keeps_row_rules(rows))
         cols = ", ".join(f'"{c}"' for c in ROLLUP_COLUMNS)
         self._transaction([f"DELETE FROM {self.table}", f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {self.staging}"])
-        return row_rule_violations(rows)
+        return self._rejects(rows, label)
