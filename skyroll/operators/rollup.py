@@ -50,9 +50,19 @@ def daily_rollup(rows: DataFrame, group: str = "state", day_size: str = "1 day")
     )
 
 
+def movements(events: DataFrame) -> DataFrame:
+    """Events of kind exactly 'A' or 'D' (case-sensitive, untrimmed)."""
+    return events.where(F.col(KIND).isin(ARRIVAL, DEPARTURE))
+
+
+def delay_columns(events: DataFrame) -> DataFrame:
+    """Only the two per-event delay measures, arrivalDelay and departureDelay."""
+    return with_delays(events).select("arrivalDelay", "departureDelay")
+
+
 def daily_movement_counts(events: DataFrame) -> DataFrame:
     """Per UTC day: number of events of kind exactly 'A' or 'D' (day, day_text, events)."""
-    moves = events.where(F.col(KIND).isin(ARRIVAL, DEPARTURE) & F.col(EVENT_TIME).isNotNull())
+    moves = movements(events).where(F.col(EVENT_TIME).isNotNull())
     return (
         moves.groupBy(utc_day_start(F.col(EVENT_TIME)).alias("day"))
         .agg(F.count(F.lit(1)).alias("events"))
