@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from skyroll.operators.decode import decode_airport_json, decode_flight_json, decode_flight_lines
-from skyroll.schemas import EVENT_COLUMNS, EVENT_HEADER
+from skyroll.schemas import AIRPORT_SCHEMA, EVENT_COLUMNS, EVENT_HEADER
 from skyroll.sources.airports import parse_airport_lines
 
+AIRPORT_FIELDS = AIRPORT_SCHEMA.fields
 GOOD = "XF,5166,N86327EL,MVG,GDI,2025-06-01 00:00:00,7,85,2025-06-01 01:25:00,2025-05-31 23:56:00,35,454,,,false,false,,,,,,,,2025-05-31 23:56:00,D"
 
 
@@ -85,3 +86,28 @@ def test_airport_lines(spark):
     assert rows[2].timezone is None and rows[2].altitude == 100
     assert rows[3].airportID == 3 and rows[3].name == "Charlie" and rows[3].IATA is None
     assert rows[5].state == "NY"
+
+
+def _brute_airport_row(line: str):
+    import csv
+    import re
+
+    fields = next(csv.reader([line]))
+    fields += [None] * (14 - len(fields))
+    out = []
+    for f, value in zip(AIRPORT_FIELDS, fields[:14]):
+        if value == "":
+            value = None
+        if value is not None and f.dataType.simpleString() == "int":
+            value = int(value) if re.fullmatch(r"[+-]?[0-9]+", value) and -2**31 <= int(value) < 2**31 else None
+        elif value is not None and f.dataType.simpleString() == "double":
+            value = float(value) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", value) else None
+        out.append(value)
+    return tuple(out)
+
+
+def test_airport_lines_match_python_csv(spark, sf01):
+    lines = spark.read.parquet(f"{sf01}/airport_lines.parquet")
+    got = {r.line_no: tuple(r)[1:] for r in parse_airport_lines(lines).collect()}
+    want = {r.line_no: _brute_airport_row(r.line) for r in lines.collect() if r.line != ""}
+    assert got == want
