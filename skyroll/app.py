@@ -47,6 +47,7 @@ class AppConfig:
     jdbc_properties: dict = field(default_factory=dict)
     delays_path: str | None = None
     console: bool = True
+    state_partitions: int | None = None
 
     def validate(self) -> "AppConfig":
         problems = []
@@ -89,6 +90,7 @@ def parse_args(argv: list[str]) -> AppConfig:
     p.add_argument("--jdbc-password")
     p.add_argument("--delays-path")
     p.add_argument("--no-console", action="store_true")
+    p.add_argument("--state-partitions", type=int, help="partitions of the streaming state (fixed at first start)")
     a = p.parse_args(argv)
     props = {k: v for k, v in (("user", a.jdbc_user), ("password", a.jdbc_password)) if v}
     return AppConfig(
@@ -96,6 +98,7 @@ def parse_args(argv: list[str]) -> AppConfig:
         checkpoint_root=a.checkpoint_root, kafka_servers=a.kafka_servers, input_topic=a.input_topic,
         alert_topic=a.alert_topic, input_path=a.input_path, alert_path=a.alert_path, jdbc_url=a.jdbc_url,
         jdbc_table=a.jdbc_table, jdbc_properties=props, delays_path=a.delays_path, console=not a.no_console,
+        state_partitions=a.state_partitions,
     ).validate()
 
 
@@ -128,11 +131,12 @@ def start_app(spark: SparkSession, cfg: AppConfig, trigger: dict | None = None,
         table = FileDelayTable(spark, cfg.delays_path)
     rollup = start_daily_delay_job(
         events, airports, table, checkpoint=f"{cfg.checkpoint_root}/delays-{cfg.sink_mode}", mode=cfg.sink_mode,
-        trigger=trigger, console=cfg.console,
+        trigger=trigger, console=cfg.console, state_partitions=cfg.state_partitions,
     )
     alerts = start_surge_alert_job(
         events, airports, checkpoint=f"{cfg.checkpoint_root}/alerts", band_minutes=cfg.band_minutes,
         min_count=cfg.min_count, kafka=kafka_out, path=cfg.alert_path, trigger=trigger,
+        state_partitions=cfg.state_partitions,
     )
     return [rollup, alerts]
 

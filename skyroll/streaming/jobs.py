@@ -30,6 +30,26 @@ CONSOLE_ROWS = 20
 SINK_MODES = {"upsert": "update", "replace": "complete"}
 
 
+def start_with_state_partitions(writer, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """Start a query whose stateful operators use `partitions` partitions.
+
+    A new checkpoint fixes the state partitioning from spark.sql.shuffle.partitions at the
+    query's first start (later restarts keep it). The rollup's state is one row per day
+    and state, and the alerts' state a few windows per destination, so they need far
+    fewer partitions than the input's shuffles; the setting is pinned only while the
+    query starts, since the running query works on its own copy of the session settings.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _show(batch: DataFrame, batch_id: int, title: str, rows: int) -> None:
     print(f"-------------------------------------------\n{title}: batch {batch_id}\n"
           "-------------------------------------------")
@@ -48,6 +68,7 @@ def start_daily_delay_job(
     console: bool = True,
     changes_path: str | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream typed events into the daily per-state rollup and keep the delays table current.
 
@@ -87,7 +108,7 @@ def start_daily_delay_job(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
 
 
 def start_rollup_stream(
@@ -99,6 +120,7 @@ def start_rollup_stream(
     log_path: str,
     lateness: str | None = ROLLUP_LATENESS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The daily rollup as a stream in the given output mode, each batch's output logged.
 
@@ -106,13 +128,13 @@ def start_rollup_stream(
     append: each (day, state) once, when the watermark passes the day's end.
     """
     rollup = rollup_pipeline(events, airports, lateness)
-    return (
+    writer = (
         rollup.writeStream.outputMode(output_mode)
         .foreachBatch(lambda b, i: write_batch(b, i, log_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or ROLLUP_TRIGGER))
-        .start()
     )
+    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
 
 
 def start_surge_alert_job(
@@ -127,6 +149,7 @@ def start_surge_alert_job(
     path: str | None = None,
     trigger: dict | None = None,
     as_messages: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream arrivals into sliding-window surge alerts and publish each closed window once.
 
@@ -137,7 +160,8 @@ def start_surge_alert_job(
     alerts = alert_pipeline(events, airports, band_minutes, min_count, lateness)
     out = alert_messages(alerts) if as_messages else alerts
     writer = topic_stream_writer(out, checkpoint=checkpoint, kafka=kafka, path=path)
-    return writer.outputMode("append").trigger(**(trigger or ALERT_TRIGGER)).start()
+    writer = writer.outputMode("append").trigger(**(trigger or ALERT_TRIGGER))
+    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
 
 
 def start_json_event_monitor(
