@@ -8,6 +8,8 @@ rollup never share state.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -216,10 +218,15 @@ def start_landing_job(
     Lines that are empty, the header, or shorter than 25 items go to the quarantine
     table with their position and reason. The highest landed offset per partition is
     kept in a small positions table; a message at or below it was landed before and is
-    skipped, so landing the same topic again, or replaying a batch, adds nothing twice.
+    skipped, so landing the same topic again (under another checkpoint), or replaying a
+    batch, adds nothing twice. Output folders are keyed by the checkpoint and the batch
+    number: a replayed batch replaces its own output, other runs keep theirs.
     """
+    run = run_key(checkpoint)
+    table_path, quarantine_path = f"{table_path}/run={run}", f"{quarantine_path}/run={run}"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _landed_positions(spark, positions_path, batch_id)
+        seen = _landed_positions(spark, positions_path, run, batch_id)
         text = F.col("value").cast("string")
         fresh = batch.join(F.broadcast(seen), ["topic", "partition"], "left").where(
             F.col("_landed").isNull() | (F.col("offset") > F.col("_landed"))
@@ -233,7 +240,7 @@ def start_landing_job(
             )
             write_batch(bad, batch_id, quarantine_path)
             pos = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-            write_batch(pos, batch_id, positions_path)
+            write_batch(pos, batch_id, f"{positions_path}/run={run}")
         finally:
             fresh.unpersist()
 
@@ -245,15 +252,20 @@ def start_landing_job(
     )
 
 
-def _landed_positions(spark: SparkSession, positions_path: str, batch_id: int) -> DataFrame:
-    """Highest landed offset per (topic, partition) from batches before `batch_id`."""
+def run_key(checkpoint: str) -> str:
+    """A stable name for one streaming query: the same for every restart on its checkpoint."""
+    return "q" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
+def _landed_positions(spark: SparkSession, positions_path: str, run: str, batch_id: int) -> DataFrame:
+    """Highest landed offset per (topic, partition) from other runs and this run's earlier batches."""
     schema = "topic string, partition int, _landed long"
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(positions_path)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
-    pos = spark.read.parquet(positions_path).where(F.col("batch") < batch_id)
+    pos = spark.read.parquet(positions_path).where((F.col("run") != run) | (F.col("batch") < batch_id))
     return pos.groupBy("topic", "partition").agg(F.max("offset").alias("_landed"))
 
 

@@ -123,3 +123,23 @@ def test_restart_resumes_without_double_counting(spark):
                             log_path=f"{work}/log", trigger=ONCE).awaitTermination()
     result = last_per_key(read_log(spark, f"{work}/log"), ROLLUP_KEY).select(*ROLLUP_COLUMNS)
     assert {tuple(r) for r in result.collect()} == golden.ROLLUP
+
+
+def test_landing_twice_adds_nothing(spark, sf001):
+    from skyroll.sources.tables import table_stream
+    from skyroll.schemas import MESSAGE_SCHEMA
+    from skyroll.streaming.jobs import start_landing_job
+
+    work = tempfile.mkdtemp(prefix="land-")
+    for run in range(2):
+        messages = table_stream(spark, sf001, "flight_messages", MESSAGE_SCHEMA)
+        start_landing_job(spark, messages, checkpoint=f"{work}/checkpoint-{run}", table_path=f"{work}/events",
+                          quarantine_path=f"{work}/quarantine", positions_path=f"{work}/positions",
+                          trigger=ONCE).awaitTermination()
+    landed = read_log(spark, f"{work}/events")
+    assert landed.select("partition", "offset").distinct().count() == landed.count()
+    assert landed.select("run").distinct().count() == 1          # the second run landed nothing
+    assert _same(landed.select(*streams.LANDED_COLUMNS), streams.land_flight_messages(spark, sf001))
+    quarantined = read_log(spark, f"{work}/quarantine")
+    assert quarantined.select("partition", "offset").distinct().count() == quarantined.count()
+    assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {"empty", "header", "short"}
