@@ -10,22 +10,35 @@ from skyroll.operators.dimension import bounded_broadcast
 from skyroll.schemas import AIRPORT_COLUMNS
 
 
-def latest_airport_records(decoded: DataFrame) -> DataFrame:
-    """One row per IATA code from decoded airport-topic messages: the latest record wins.
+POSITION_COLUMNS = ["timestamp", "partition", "offset"]
+
 
-    Latest means greatest message timestamp, then partition, then offset. Fields missing
-    in that record stay null (no filling from older records). updated_at is the winning
-    message's timestamp. Partial aggregation keeps the reduction map-side.
+def latest_by_position(decoded: DataFrame) -> DataFrame:
+    """One row per non-null IATA: the record with the greatest (timestamp, partition, offset).
+
+    Keeps the 14 airport fields and the three position columns, so the result can be
+    merged again with newer records by the same rule. Fields missing in the winning
+    record stay null (no filling from older records). Partial aggregation keeps the
+    reduction map-side.
     """
-    latest = F.max(F.struct("timestamp", "partition", "offset", *AIRPORT_COLUMNS)).alias("r")
+    latest = F.max(F.struct(*POSITION_COLUMNS, *AIRPORT_COLUMNS)).alias("r")
     return (
         decoded.where(F.col("IATA").isNotNull())
         .groupBy("IATA")
         .agg(latest)
-        .select(*[F.col(f"r.{c}").alias(c) for c in AIRPORT_COLUMNS], F.col("r.timestamp").alias("updated_at"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in AIRPORT_COLUMNS + POSITION_COLUMNS])
     )
 
 
+def latest_airport_records(decoded: DataFrame) -> DataFrame:
+    """One row per IATA code from decoded airport-topic messages: the latest record wins.
+
+    Latest means greatest message timestamp, then partition, then offset. updated_at is
+    the winning message's timestamp.
+    """
+    return latest_by_position(decoded).select(*AIRPORT_COLUMNS, F.col("timestamp").alias("updated_at"))
+
+
 def unknown_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Endpoint codes no airport row carries, with how often each is an origin and a destination.
 

@@ -81,6 +81,17 @@ AIRPORT_SCHEMA = T.StructType(
 AIRPORT_COLUMNS: list[str] = AIRPORT_SCHEMA.fieldNames()
 AIRPORT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in AIRPORT_SCHEMA.fields)
 
+# The current airport record per code, kept from the airport topic with the position of
+# the message it came from.
+AIRPORT_RECORD_SCHEMA = T.StructType(
+    AIRPORT_SCHEMA.fields
+    + [
+        T.StructField("timestamp", T.TimestampType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+    ]
+)
+
 # A topic message as a Kafka source returns it (without headers).
 MESSAGE_SCHEMA = T.StructType(
     [

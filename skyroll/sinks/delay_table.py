@@ -16,67 +16,27 @@ write (the streaming jobs use the batch number), so a replayed batch replaces it
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroll.operators.delays import keeps_row_rules, merge_rollup, row_rule_violations
 from skyroll.schemas import ROLLUP_COLUMNS, STORED_ROLLUP_SCHEMA
+from skyroll.sinks.snapshots import SnapshotTable
 
 
 class FileDelayTable:
     """Delays table as Parquet snapshots with an atomically swapped pointer file."""
 
-    POINTER = "_CURRENT"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    # -- pointer handling -------------------------------------------------
-    def _current(self) -> str | None:
-        p = self._Path(f"{self.path}/{self.POINTER}")
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return reader.readLine()
-        finally:
-            stream.close()
+        self._snapshots = SnapshotTable(spark, self.path, STORED_ROLLUP_SCHEMA)
 
-    def _publish(self, snapshot: str) -> None:
-        tmp = self._Path(f"{self.path}/.{self.POINTER}-{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(snapshot.encode("utf-8")))
-        finally:
-            out.close()
-        target = self._Path(f"{self.path}/{self.POINTER}")
-        # rename onto an existing file fails on HDFS, so use the FileContext rename with OVERWRITE.
-        fc = self.spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            self._fs.getUri(), self.spark._jsc.hadoopConfiguration()
-        )
-        opts = self.spark._jvm.org.apache.hadoop.fs.Options.Rename
-        overwrite = self.spark.sparkContext._gateway.new_array(opts, 1)
-        overwrite[0] = opts.OVERWRITE
-        fc.rename(tmp, target, overwrite)
-
-    # -- operations ---------------------------------------------------------
     def read(self) -> DataFrame:
         """The current contents (empty before the first write)."""
-        snap = self._current()
-        if snap is None:
-            return self.spark.createDataFrame([], STORED_ROLLUP_SCHEMA)
-        return self.spark.read.schema(STORED_ROLLUP_SCHEMA).parquet(f"{self.path}/{snap}")
+        return self._snapshots.read()
 
     def _write_snapshot(self, rows: DataFrame) -> None:
-        snap = f"snapshot-{uuid.uuid4().hex}"
-        rows.select(*ROLLUP_COLUMNS).write.mode("errorifexists").parquet(f"{self.path}/{snap}")
-        self._publish(snap)
+        self._snapshots.publish(rows)
 
     def _rejects(self, rows: DataFrame, label: str) -> DataFrame:
         bad = row_rule_violations(rows)

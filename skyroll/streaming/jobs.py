@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyroll.functions.text import java_string_hash
 from skyroll.operators.alerts import alert_messages
-from skyroll.operators.decode import decode_flight_json, decode_flight_lines
+from skyroll.operators.airports import latest_by_position
+from skyroll.operators.decode import decode_airport_json, decode_flight_json, decode_flight_lines
+from skyroll.operators.enrich import enrich_origin
 from skyroll.operators.quality import json_quarantine_reason, line_quarantine_reason
 from skyroll.schemas import EVENT_COLUMNS
 from skyroll.sinks.topics import topic_stream_writer
@@ -311,3 +313,56 @@ def start_file_ingest(
 def decoded_event_stream(messages: DataFrame) -> DataFrame:
     """Typed events from CSV-topic messages, in the 25-field layout."""
     return decode_flight_lines(messages, keep=()).select(*EVENT_COLUMNS)
+
+
+def start_airport_table_job(
+    messages: DataFrame,
+    table,
+    *,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the latest airport record per code from the airport topic in a snapshot table.
+
+    Each batch's records are reduced to the latest per code and merged with the table's
+    current contents by the same rule (timestamp, then partition, then offset), and the
+    result is published atomically. Replaying a batch gives the same table. `table` is a
+    sinks.snapshots.SnapshotTable with schemas.AIRPORT_RECORD_SCHEMA.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = latest_by_position(decode_airport_json(batch))
+        table.publish(latest_by_position(table.read().unionByName(fresh)))
+
+    return (
+        messages.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or ALERT_TRIGGER))
+        .start()
+    )
+
+
+def start_origin_enrichment(
+    events: DataFrame,
+    table,
+    *,
+    checkpoint: str,
+    out_path: str,
+    trigger: dict | None = None,
+    columns: tuple[str, ...] = ("airportID", "name", "city", "state"),
+) -> StreamingQuery:
+    """Enrich a stream of events with the current airport record of their origin.
+
+    Airports carry no event time, so a stream-stream join cannot be bounded; instead
+    every batch joins against the airport table's snapshot at that moment (kept current
+    by start_airport_table_job). Events without a record keep null airport columns.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(enrich_origin(batch, table.read(), columns), batch_id, out_path)
+
+    return (
+        events.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or ALERT_TRIGGER))
+        .start()
+    )
+

@@ -143,3 +143,24 @@ def test_landing_twice_adds_nothing(spark, sf001):
     quarantined = read_log(spark, f"{work}/quarantine")
     assert quarantined.select("partition", "offset").distinct().count() == quarantined.count()
     assert set(r.reason for r in quarantined.select("reason").distinct().collect()) <= {"empty", "header", "short"}
+
+
+def test_origin_enrichment_against_airport_topic_table(spark, sf001):
+    from skyroll.plans import dimension
+    from skyroll.schemas import AIRPORT_RECORD_SCHEMA, MESSAGE_SCHEMA
+    from skyroll.sinks.snapshots import SnapshotTable
+    from skyroll.sources.tables import table_stream
+    from skyroll.streaming.jobs import start_airport_table_job, start_origin_enrichment
+
+    work = tempfile.mkdtemp(prefix="origin-")
+    table = SnapshotTable(spark, f"{work}/airports", AIRPORT_RECORD_SCHEMA)
+    updates = table_stream(spark, sf001, "airport_updates", MESSAGE_SCHEMA, max_files_per_trigger=1)
+    start_airport_table_job(updates, table, checkpoint=f"{work}/ck-airports", trigger=ONCE).awaitTermination()
+    latest = table.read().select(*dimension.latest_airport_records(spark, sf001).columns[:-1])
+    assert _same(latest, dimension.latest_airport_records(spark, sf001).drop("updated_at"))
+    events = table_stream(spark, sf001, "flight_events", EVENT_SCHEMA).select(
+        "airline", "flightNumber", "tailNumber", "startAirport", "destAirport", "orderColumn", "infoType")
+    start_origin_enrichment(events, table, checkpoint=f"{work}/ck-events", out_path=f"{work}/enriched",
+                            trigger=ONCE).awaitTermination()
+    got = read_log(spark, f"{work}/enriched").drop("batch")
+    assert _same(got, dimension.enrich_origin_airport(spark, sf001))
