@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyroll.functions.text import java_string_hash
@@ -21,6 +22,7 @@ from skyroll.operators.decode import decode_airport_json, decode_flight_json, de
 from skyroll.operators.enrich import enrich_origin
 from skyroll.operators.quality import json_quarantine_reason, line_quarantine_reason
 from skyroll.schemas import EVENT_COLUMNS
+from skyroll.sinks.snapshots import SnapshotTable
 from skyroll.sinks.topics import topic_stream_writer
 from skyroll.streaming.changes import write_batch
 from skyroll.streaming.pipelines import ALERT_LATENESS, ROLLUP_LATENESS, alert_pipeline, rollup_pipeline
@@ -205,6 +207,20 @@ def start_json_event_monitor(
     )
 
 
+# Landing progress: per topic partition, the highest offset landed before the last batch
+# that touched it, and that batch (run and number) with the highest offset it landed.
+LANDING_POSITIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("before_last", T.LongType(), True),
+        T.StructField("last_offset", T.LongType(), True),
+        T.StructField("last_run", T.StringType(), True),
+        T.StructField("last_batch", T.LongType(), True),
+    ]
+)
+
+
 def start_landing_job(
     spark: SparkSession,
     messages: DataFrame,
@@ -218,21 +234,29 @@ def start_landing_job(
     """Land the CSV topic as a typed event table keyed by (topic, partition, offset).
 
     Lines that are empty, the header, or shorter than 25 items go to the quarantine
-    table with their position and reason. The highest landed offset per partition is
-    kept in a small positions table; a message at or below it was landed before and is
-    skipped, so landing the same topic again (under another checkpoint), or replaying a
-    batch, adds nothing twice. Output folders are keyed by the checkpoint and the batch
-    number: a replayed batch replaces its own output, other runs keep theirs.
+    table with their position and reason. A small positions table (one row per topic
+    partition) records the highest landed offset; a message at or below it was landed
+    before and is skipped, so landing the same topic again under another checkpoint adds
+    nothing twice. The positions row also keeps the offset from before the last batch, so
+    a replayed batch sees what its first attempt saw and rewrites the same rows. Output
+    folders are keyed by the checkpoint and the batch number: a replayed batch replaces
+    its own output, other runs keep theirs.
     """
     run = run_key(checkpoint)
     table_path, quarantine_path = f"{table_path}/run={run}", f"{quarantine_path}/run={run}"
+    positions = SnapshotTable(spark, positions_path, LANDING_POSITIONS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _landed_positions(spark, positions_path, run, batch_id)
+        current = positions.read()
+        replay = (F.col("last_run") == run) & (F.col("last_batch") >= batch_id)
+        before = current.select(
+            "topic", "partition",
+            F.when(replay, F.col("before_last")).otherwise(F.col("last_offset")).alias("_landed"),
+        )
         text = F.col("value").cast("string")
-        fresh = batch.join(F.broadcast(seen), ["topic", "partition"], "left").where(
+        fresh = batch.join(F.broadcast(before), ["topic", "partition"], "left").where(
             F.col("_landed").isNull() | (F.col("offset") > F.col("_landed"))
-        ).drop("_landed")
+        )
         fresh = fresh.withColumn("_reason", line_quarantine_reason(text)).persist()
         try:
             good = decode_flight_lines(fresh.where(F.col("_reason").isNull()), keep=("topic", "partition", "offset"))
@@ -241,8 +265,12 @@ def start_landing_job(
                 "topic", "partition", "offset", F.col("_reason").alias("reason"), text.alias("value")
             )
             write_batch(bad, batch_id, quarantine_path)
-            pos = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-            write_batch(pos, batch_id, f"{positions_path}/run={run}")
+            touched = fresh.groupBy("topic", "partition").agg(
+                F.max("offset").alias("last_offset"), F.max("_landed").alias("before_last")
+            ).select("topic", "partition", "before_last", "last_offset",
+                     F.lit(run).alias("last_run"), F.lit(batch_id).cast("long").alias("last_batch"))
+            untouched = current.join(touched.select("topic", "partition"), ["topic", "partition"], "left_anti")
+            positions.publish(untouched.unionByName(touched))
         finally:
             fresh.unpersist()
 
@@ -259,18 +287,6 @@ def run_key(checkpoint: str) -> str:
     return "q" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
-def _landed_positions(spark: SparkSession, positions_path: str, run: str, batch_id: int) -> DataFrame:
-    """Highest landed offset per (topic, partition) from other runs and this run's earlier batches."""
-    schema = "topic string, partition int, _landed long"
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(positions_path)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return spark.createDataFrame([], schema)
-    pos = spark.read.parquet(positions_path).where((F.col("run") != run) | (F.col("batch") < batch_id))
-    return pos.groupBy("topic", "partition").agg(F.max("offset").alias("_landed"))
-
-
 def start_file_ingest(
     lines: DataFrame,
     *,
