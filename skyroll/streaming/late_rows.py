@@ -5,8 +5,8 @@ before the watermark in force for the row's micro-batch; the watermark is the la
 event time seen in earlier batches minus the allowed lateness. This tap runs beside the
 rollup and alert queries on the same input, applies the same rule per window, and
 writes each affected row with the watermark it missed and how many of its windows it
-missed. Per-batch event-time maxima are kept in a small table so the tap restarts
-exactly where it stopped.
+missed. The largest event times seen so far are kept in a one-row table, so the tap
+restarts exactly where it stopped.
 
 The rollup's watermark follows every event; the alert branch's follows arrivals only,
 since arrivals are selected before its watermark is declared.
@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skyroll.schemas import ARRIVAL, EVENT_TIME, KIND
@@ -34,16 +35,6 @@ def _window_end_micros(t_micros, size_micros: int, slide_micros: int, last: bool
     return latest_start - F.lit(size_micros - slide_micros) + F.lit(size_micros)
 
 
-def _prior_maxima(spark: SparkSession, state_path: str, batch_id: int) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(state_path)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return None, None
-    row = spark.read.parquet(state_path).where(F.col("batch") < batch_id).agg(
-        F.max("all_max").alias("a"), F.max("arrival_max").alias("r")
-    ).first()
-    return row.a, row.r
-
-
 def late_rows(events: DataFrame, rollup_watermark, alert_watermark) -> DataFrame:
     """Rows of one batch that miss at least one window under the given watermarks (timestamps or None)."""
     t = F.unix_micros(F.col(EVENT_TIME))
@@ -79,6 +70,20 @@ def late_rows(events: DataFrame, rollup_watermark, alert_watermark) -> DataFrame
     return out
 
 
+# Tap progress, one row: the largest event times (all events; arrivals) seen before the
+# last batch, the same after it, and which batch (run and number) that was.
+TAP_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("all_before", T.TimestampType(), True),
+        T.StructField("arrival_before", T.TimestampType(), True),
+        T.StructField("all_after", T.TimestampType(), True),
+        T.StructField("arrival_after", T.TimestampType(), True),
+        T.StructField("last_run", T.StringType(), True),
+        T.StructField("last_batch", T.LongType(), True),
+    ]
+)
+
+
 def start_late_row_tap(
     spark: SparkSession,
     events: DataFrame,
@@ -91,19 +96,43 @@ def start_late_row_tap(
     trigger: dict | None = None,
     keep: tuple[str, ...] = ("partition", "offset"),
 ) -> StreamingQuery:
-    """Run the tap over a stream of typed events carrying `keep` columns."""
+    """Run the tap over a stream of typed events carrying `keep` columns.
+
+    The event-time maxima live in a one-row snapshot table at `state_path`; it also keeps
+    the maxima from before the last batch, so a replayed batch is judged against the same
+    watermarks as its first attempt.
+    """
+    from skyroll.sinks.snapshots import SnapshotTable
+    from skyroll.streaming.jobs import run_key
+
+    run = run_key(checkpoint)
+    state = SnapshotTable(spark, state_path, TAP_STATE_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*keep, EVENT_TIME, KIND).persist()
         try:
-            all_max, arrival_max = _prior_maxima(spark, state_path, batch_id)
+            prior = state.read().first()
+            if prior is None:
+                all_max = arrival_max = None
+            elif prior.last_run == run and prior.last_batch >= batch_id:
+                all_max, arrival_max = prior.all_before, prior.arrival_before
+            else:
+                all_max, arrival_max = prior.all_after, prior.arrival_after
             rollup_wm = all_max - dt.timedelta(seconds=rollup_lateness_seconds) if all_max else None
             alert_wm = arrival_max - dt.timedelta(seconds=alert_lateness_seconds) if arrival_max else None
             write_batch(late_rows(batch, rollup_wm, alert_wm), batch_id, out_path)
-            maxima = batch.agg(
-                F.max(EVENT_TIME).alias("all_max"),
-                F.max(F.when(F.col(KIND) == ARRIVAL, F.col(EVENT_TIME))).alias("arrival_max"),
+            seen = batch.agg(
+                F.max(EVENT_TIME).alias("a"),
+                F.max(F.when(F.col(KIND) == ARRIVAL, F.col(EVENT_TIME))).alias("r"),
             )
-            write_batch(maxima, batch_id, state_path)
+            state.publish(seen.select(
+                F.lit(all_max).cast("timestamp").alias("all_before"),
+                F.lit(arrival_max).cast("timestamp").alias("arrival_before"),
+                F.greatest(F.lit(all_max).cast("timestamp"), F.col("a")).alias("all_after"),
+                F.greatest(F.lit(arrival_max).cast("timestamp"), F.col("r")).alias("arrival_after"),
+                F.lit(run).alias("last_run"),
+                F.lit(batch_id).cast("long").alias("last_batch"),
+            ))
         finally:
             batch.unpersist()
 
