@@ -44,17 +44,9 @@ def enrich_either_endpoint(
     nothing gives one row with null airport columns. Event columns are kept unchanged,
     followed by `columns` of the airport row.
     """
-    by_code = airports_by_code(airports, columns)
-    by_code = bounded_broadcast(by_code, max_broadcast_rows)
-    origin = by_code.select(F.col("code").alias("_o_code"), F.col("rows").alias("_o_rows"))
-    dest = by_code.select(F.col("code").alias("_d_code"), F.col("rows").alias("_d_rows"))
+    by_code = bounded_broadcast(airports_by_code(airports, columns), max_broadcast_rows)
     event_cols = events.columns
-    joined = events.join(origin, F.col("startAirport") == F.col("_o_code"), "left")
-    joined = joined.join(
-        dest,
-        (F.col("destAirport") == F.col("_d_code")) & ~F.col("destAirport").eqNullSafe(F.col("startAirport")),
-        "left",
-    )
+    joined = _join_both_endpoints(events, by_code, "rows")
     matches = F.flatten(F.filter(F.array("_o_rows", "_d_rows"), lambda a: a.isNotNull()))
     return (
         joined.select(*event_cols, F.explode_outer(matches).alias("_a"))
@@ -62,6 +54,28 @@ def enrich_either_endpoint(
     )
 
 
+def _join_both_endpoints(events: DataFrame, by_code: DataFrame, value: str) -> DataFrame:
+    """Left-join `by_code` (code, value) on the origin, then on the destination when it differs.
+
+    Both joins use the very same build side, so Spark broadcasts it once and reuses the
+    exchange. The destination key is null when it equals the origin, so that side adds
+    nothing for flights that start and end at one airport. Adds _o_<value> and _d_<value>.
+    """
+    dest_key = F.when(~F.col("destAirport").eqNullSafe(F.col("startAirport")), F.col("destAirport"))
+    first = (
+        events.withColumn("code", F.col("startAirport"))
+        .join(by_code, "code", "left")
+        .withColumnRenamed(value, f"_o_{value}")
+        .drop("code")
+    )
+    return (
+        first.withColumn("code", dest_key)
+        .join(by_code, "code", "left")
+        .withColumnRenamed(value, f"_d_{value}")
+        .drop("code")
+    )
+
+
 def airport_row_counts(airports: DataFrame) -> DataFrame:
     """Number of airport rows per non-null IATA code: (code, n)."""
     return airports.where(F.col("IATA").isNotNull()).groupBy(F.col("IATA").alias("code")).agg(
@@ -78,14 +92,8 @@ def either_endpoint_multiplicity(events: DataFrame, airports: DataFrame) -> Data
     airport columns themselves are not needed.
     """
     counts = bounded_broadcast(airport_row_counts(airports))
-    origin = counts.select(F.col("code").alias("_o_code"), F.col("n").alias("_o_n"))
-    dest = counts.select(F.col("code").alias("_d_code"), F.col("n").alias("_d_n"))
     cols = events.columns
-    joined = events.join(origin, F.col("startAirport") == F.col("_o_code"), "left").join(
-        dest,
-        (F.col("destAirport") == F.col("_d_code")) & ~F.col("destAirport").eqNullSafe(F.col("startAirport")),
-        "left",
-    )
+    joined = _join_both_endpoints(events, counts, "n")
     n = F.coalesce(F.col("_o_n"), F.lit(0)) + F.coalesce(F.col("_d_n"), F.lit(0))
     return joined.select(*cols, F.greatest(n, F.lit(1)).alias("pairs"))
 

@@ -34,3 +34,10 @@ def test_decoders_stay_in_the_jvm(spark, sf01):
     for df in (feeds.decode_flight_lines(spark, sf01), feeds.decode_flight_json(spark, sf01),
                feeds.line_hash_key(spark, sf01), dimension.latest_airport_records(spark, sf01)):
         assert "EvalPython" not in _plan(df)
+
+
+def test_dimension_broadcast_once_for_both_endpoints(spark, sf01):
+    df = flights.daily_state_rollup(spark, sf01)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
