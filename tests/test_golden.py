@@ -54,3 +54,29 @@ def test_either_endpoint_pairs(spark):
     assert per_flight[105] == ["CCC"]          # unknown origin: one row
     assert per_flight[107] == [None]           # both unknown: one null row
     assert per_flight[108] == ["CCC"]          # equal endpoints: one row
+
+
+def test_alert_messages_match_python_json(spark, sf01):
+    import json
+
+    from skyroll.plans import flights
+
+    alerts = flights.surge_alerts(spark, sf01, min_count=1)
+    rows = alerts
+    got = {}
+    for r in alert_messages(alerts).collect():
+        got.setdefault((r.key, r.value), 0)
+        got[(r.key, r.value)] += 1
+    want = {}
+    for r in rows.collect():
+        body = {
+            "window": {"start": r.window_start.strftime("%Y-%m-%dT%H:%M:%S.000Z"),
+                       "end": r.window_end.strftime("%Y-%m-%dT%H:%M:%S.000Z")},
+            "destAirport": r.destAirport,
+            "filteredIncomingFlightsCount": r.filteredIncomingFlightsCount,
+            "totalIncomingFlightsCount": r.totalIncomingFlightsCount,
+            "name": r.name, "IATA": r.IATA, "city": r.city, "state": r.state,
+        }
+        value = json.dumps({k: v for k, v in body.items() if v is not None}, separators=(",", ":"), ensure_ascii=False)
+        want[(r.IATA, value)] = want.get((r.IATA, value), 0) + 1
+    assert got == want
