@@ -39,9 +39,9 @@ class FileDelayTable:
         self._snapshots.publish(rows)
 
     def _rejects(self, rows: DataFrame, label: str) -> DataFrame:
-        bad = row_rule_violations(rows)
-        bad.write.mode("overwrite").parquet(f"{self.path}/_rejects/{label}")
-        return bad
+        path = f"{self.path}/_rejects/{label}"
+        row_rule_violations(rows).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def load(self, rows: DataFrame) -> None:
         """Initialise the table with rows as they are (e.g. migrated from another store)."""
@@ -52,13 +52,21 @@ class FileDelayTable:
 
         Returns the rejected rows. Applying the same rows again changes nothing.
         """
-        self._write_snapshot(merge_rollup(self.read(), keeps_row_rules(rows)))
-        return self._rejects(rows, label)
+        rows = rows.persist()
+        try:
+            self._write_snapshot(merge_rollup(self.read(), keeps_row_rules(rows)))
+            return self._rejects(rows, label)
+        finally:
+            rows.unpersist()
 
     def replace(self, rows: DataFrame, label: str = "replace") -> DataFrame:
         """Replace the whole contents with the rows that keep the rules. Returns the rejected rows."""
-        self._write_snapshot(keeps_row_rules(rows))
-        return self._rejects(rows, label)
+        rows = rows.persist()
+        try:
+            self._write_snapshot(keeps_row_rules(rows))
+            return self._rejects(rows, label)
+        finally:
+            rows.unpersist()
 
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/_rejects/*")
