@@ -56,7 +56,9 @@ def unknown_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
     per_code = ends.groupBy("code").agg(
         F.sum("o").cast("long").alias("as_origin"), F.sum("d").cast("long").alias("as_destination")
     )
-    known = bounded_broadcast(airports.where(F.col("IATA").isNotNull()).select(F.col("IATA").alias("code")).distinct())
+    known = bounded_broadcast(
+        airports.where(F.col("IATA").isNotNull()).select(F.col("IATA").alias("code")).distinct(), bound=airports
+    )
     return per_code.join(known, "code", "left_anti")
 
 

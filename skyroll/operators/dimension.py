@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int | None = None, bound: DataFrame | None = None) -> DataFrame:
     """`dim` with a broadcast hint when it has at most `max_rows` rows (default
     MAX_BROADCAST_ROWS), else unchanged. The check stops counting after `max_rows + 1` rows.
+
+    bound: a DataFrame with at least as many rows as `dim` (e.g. the table `dim` is
+    grouped from) to count instead, which spares running the grouping just for the check.
     """
     max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    n = dim.limit(max_rows + 1).count()
+    n = (dim if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

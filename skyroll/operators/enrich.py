@@ -44,7 +44,7 @@ def enrich_either_endpoint(
     nothing gives one row with null airport columns. Event columns are kept unchanged,
     followed by `columns` of the airport row.
     """
-    by_code = bounded_broadcast(airports_by_code(airports, columns), max_broadcast_rows)
+    by_code = bounded_broadcast(airports_by_code(airports, columns), max_broadcast_rows, bound=airports)
     event_cols = events.columns
     joined = _join_both_endpoints(events, by_code, "rows")
     matches = F.flatten(F.filter(F.array("_o_rows", "_d_rows"), lambda a: a.isNotNull()))
@@ -91,7 +91,7 @@ def either_endpoint_multiplicity(events: DataFrame, airports: DataFrame) -> Data
     numbers as counting enriched rows, without materialising them; used where the
     airport columns themselves are not needed.
     """
-    counts = bounded_broadcast(airport_row_counts(airports))
+    counts = bounded_broadcast(airport_row_counts(airports), bound=airports)
     cols = events.columns
     joined = _join_both_endpoints(events, counts, "n")
     n = F.coalesce(F.col("_o_n"), F.lit(0)) + F.coalesce(F.col("_d_n"), F.lit(0))

@@ -31,7 +31,7 @@ def one_airport_per_code(airports: DataFrame) -> DataFrame:
 
 def with_airport_features(rows: DataFrame, airports: DataFrame) -> DataFrame:
     """Add origin (o_*) and destination (d_*) airport attributes by exact code."""
-    dim = bounded_broadcast(one_airport_per_code(airports))
+    dim = bounded_broadcast(one_airport_per_code(airports), bound=airports)
     o = dim.select(F.col("IATA").alias("_o"), *[F.col(c).alias(f"o_{c}") for c in _AIRPORT_FEATURES])
     d = dim.select(F.col("IATA").alias("_d"), *[F.col(c).alias(f"d_{c}") for c in _AIRPORT_FEATURES])
     return (
