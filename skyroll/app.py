@@ -145,7 +145,13 @@ def main(argv: list[str] | None = None) -> None:
     import sys
 
     cfg = parse_args(sys.argv[1:] if argv is None else argv)
-    spark = SparkSession.builder.appName("skyroll-flight-app").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("skyroll-flight-app")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
     start_app(spark, cfg)
     spark.streams.awaitAnyTermination()
 
