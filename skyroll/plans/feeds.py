@@ -45,9 +45,12 @@ def decode_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB expressions mirroring the lenient rules, for the statements below.
 _SQL_INT = "TRY_CAST(regexp_extract({x}, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS INTEGER)"
+# Zone-less text is read as UTC whatever the DuckDB session zone; text with a zone keeps it.
 _SQL_TIME = (
     "timezone('UTC', CASE WHEN regexp_matches({x}, '^\\s*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}"
-    "(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?\\s*$') THEN TRY_CAST(trim({x}) AS TIMESTAMPTZ) END)"
+    "(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?\\s*$') THEN "
+    "CASE WHEN regexp_matches({x}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)\\s*$') THEN TRY_CAST(trim({x}) AS TIMESTAMPTZ) "
+    "ELSE timezone('UTC', TRY_CAST(trim({x}) AS TIMESTAMP)) END END)"
 )
 _SQL_FLAG = "CASE lower({x}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 _SQL_TEXT_DECODER = {"str": "{x}", "int": _SQL_INT, "time": _SQL_TIME, "flag": _SQL_FLAG}

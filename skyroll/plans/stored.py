@@ -94,9 +94,10 @@ def delay_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_lines(_delays(spark, tables_dir))
 
 
-def _report_line_sql(src: str) -> str:
+def _report_line_sql(src: str, day_is_utc_text: bool = False) -> str:
+    day = f"{src}day" if day_is_utc_text else f"timezone('UTC', {src}day)"
     items = [
-        f"strftime(timezone('UTC', {src}day), '%Y-%m-%d')",
+        f"strftime({day}, '%Y-%m-%d')",
         f"{src}state",
         f"CAST({src}total_departure_delay AS VARCHAR)",
         f"CAST({src}departure_count AS VARCHAR)",
@@ -117,7 +118,7 @@ def latest_delay_report_job(spark: SparkSession, tables_dir: str, k: int = REPOR
 
 LATEST_DELAY_REPORT_JOB_SQL = f"""
 WITH t AS ({LATEST_DELAY_ROWS_SQL})
-SELECT rank, {_report_line_sql('t.')} AS line FROM t
+SELECT rank, {_report_line_sql('t.', day_is_utc_text=True)} AS line FROM t
 """
 
 
