@@ -45,10 +45,11 @@ def arrival_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     examples = schedule_features(with_airport_features(arrival_examples(events), airports))
     train = examples.where(F.col("scheduledDepartureTime") < _cutoff())
     scored = examples.where(F.col("scheduledDepartureTime") >= _cutoff())
+    columns = ["airline", "flightNumber", "startAirport", "destAirport", "scheduledDepartureTime", "label"]
+    if train.isEmpty():
+        return scored.select(*columns, F.lit(None).cast("double").alias("prediction"))
     model = DelayModel().fit(train)
-    return model.transform(scored).select(
-        "airline", "flightNumber", "startAirport", "destAirport", "scheduledDepartureTime", "label", "prediction"
-    )
+    return model.transform(scored).select(*columns, "prediction")
 
 
 def surge_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 3) -> DataFrame:
@@ -66,11 +67,16 @@ def surge_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 3)
     examples = surge_examples(hourly_arrivals(events, BAND_MINUTES), hourly_alerts(alerts), horizon_hours)
     train = examples.where(F.col("hour_start") < _cutoff())
     scored = examples.where(F.col("hour_start") >= _cutoff())
+    followed = (F.col("label") > 0.5).alias("alert_followed")
+    if train.select("label").distinct().count() < 2:
+        # Nothing to learn from (no history, or only one outcome): no probability is given.
+        return scored.select("destAirport", "hour_start", F.lit(None).cast("double").alias("alert_probability"),
+                             F.lit(None).cast("boolean").alias("alert_expected"), followed)
     model = surge_model_pipeline().fit(train)
     return model.transform(scored).select(
         "destAirport",
         "hour_start",
         vector_to_array("probability")[1].alias("alert_probability"),
         (F.col("prediction") > 0.5).alias("alert_expected"),
-        (F.col("label") > 0.5).alias("alert_followed"),
+        followed,
     )

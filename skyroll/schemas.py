@@ -154,6 +154,24 @@ ALERT_COLUMNS = [
     "state",
 ]
 
+# Alert rows as computed, and as published messages.
+ALERT_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType(), True),
+        T.StructField("window_end", T.TimestampType(), True),
+        T.StructField("destAirport", T.StringType(), True),
+        T.StructField("filteredIncomingFlightsCount", T.LongType(), True),
+        T.StructField("totalIncomingFlightsCount", T.LongType(), True),
+        T.StructField("name", T.StringType(), True),
+        T.StructField("IATA", T.StringType(), True),
+        T.StructField("city", T.StringType(), True),
+        T.StructField("state", T.StringType(), True),
+    ]
+)
+ALERT_MESSAGE_SCHEMA = T.StructType(
+    [T.StructField("key", T.StringType(), True), T.StructField("value", T.StringType(), True)]
+)
+
 # The JSON body of an alert message.
 ALERT_VALUE_SCHEMA = T.StructType(
     [
