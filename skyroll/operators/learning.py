@@ -1,7 +1,9 @@
 """Learning on flight events with Spark ML: arrival-delay regression and surge forecasting.
 
 Features are built with DataFrame expressions, models are Spark ML pipelines trained
-on executors, and scoring is a distributed transform; nothing is collected.
+on executors, and scoring is a distributed transform; nothing is collected. The tree
+ensembles checkpoint their intermediate state every CHECKPOINT_INTERVAL iterations into
+the session's checkpoint folder, so lineage stays short however many trees are grown.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from skyroll.operators.dimension import bounded_broadcast
 
 SEED = 7
+CHECKPOINT_INTERVAL = 10
 
 # Airport attributes usable as inputs, looked up for origin and destination.
 _AIRPORT_FEATURES = ("latitude", "longitude", "altitude", "timezone", "state")
@@ -76,7 +79,7 @@ def delay_model_pipeline(max_iter: int = 30, max_depth: int = 4) -> Pipeline:
     )
     gbt = GBTRegressor(featuresCol="features", labelCol="_residual", predictionCol="_fit", lossType="squared",
                        maxIter=max_iter, maxDepth=max_depth, maxBins=256, seed=SEED, stepSize=0.1,
-                       subsamplingRate=0.8, minInstancesPerNode=50)
+                       subsamplingRate=0.8, minInstancesPerNode=50, checkpointInterval=CHECKPOINT_INTERVAL)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
@@ -166,5 +169,6 @@ _SURGE_FEATURES = ["arrivals", "in_band", "alerts_now", "alerts_past", "arrivals
 
 def surge_model_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=_SURGE_FEATURES, outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=SEED)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=SEED,
+                        checkpointInterval=CHECKPOINT_INTERVAL)
     return Pipeline(stages=[assembler, gbt])

@@ -20,7 +20,7 @@ from skyroll.operators.learning import (
     surge_model_pipeline,
     with_airport_features,
 )
-from skyroll.session import use_utc
+from skyroll.session import shared_dir, use_utc
 from skyroll.sources.tables import load_table
 
 # Examples scheduled before this instant train the models; later ones are scored.
@@ -40,6 +40,7 @@ def arrival_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     in minutes.
     """
     use_utc(spark)
+    shared_dir(spark)
     events = load_table(spark, tables_dir, "flight_events")
     airports = load_table(spark, tables_dir, "airports")
     examples = schedule_features(with_airport_features(arrival_examples(events), airports))
@@ -60,6 +61,7 @@ def surge_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 3)
     the later ones. label says whether an alert did follow.
     """
     use_utc(spark)
+    shared_dir(spark)
     events = load_table(spark, tables_dir, "flight_events").select(
         "destAirport", "orderColumn", "infoType", "scheduledArrivalTime"
     )
