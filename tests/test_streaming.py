@@ -164,3 +164,15 @@ def test_origin_enrichment_against_airport_topic_table(spark, sf001):
                             trigger=ONCE).awaitTermination()
     got = read_log(spark, f"{work}/enriched").drop("batch")
     assert _same(got, dimension.enrich_origin_airport(spark, sf001))
+
+
+def test_delay_table_after_streaming_jobs(spark, sf001):
+    from skyroll.operators.delays import keeps_row_rules, merge_rollup
+
+    airports = spark.read.parquet(f"{sf001}/airports.parquet")
+    rollup = rollup_pipeline(_decoded_messages(spark, sf001), airports, lateness=None)
+    stored = spark.read.parquet(f"{sf001}/delays.parquet")
+    _, upserted = streams._daily_delay(spark, sf001, "upsert")
+    assert _same(upserted.read(), merge_rollup(stored, keeps_row_rules(rollup)))
+    _, replaced = streams._daily_delay(spark, sf001, "replace")
+    assert _same(replaced.read(), keeps_row_rules(rollup))
