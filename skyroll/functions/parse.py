@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns are anchored with \A and \z: Java's $ would also match before a final line
+# terminator. \s is ASCII white space (space, tab, LF, VT, FF, CR).
+
 # A decimal integer, optionally signed, optionally followed by a fraction that is dropped.
-_INT_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
+_INT_TEXT = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
 
 # ISO-8601 date-time: date, 'T' or space, hours and minutes, optional seconds and
 # fraction, optional zone ('Z' or an offset). Dates alone and bare numbers are rejected.
 _DATETIME_TEXT = (
-    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
-    r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*$"
+    r"\A\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+    r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*\z"
 )
 
 

@@ -9,7 +9,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 # Event-time text layout of the feeds, and its exact shape.
 EVENT_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-_EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EVENT_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Separator between report items: space, tab, space.
 REPORT_SEPARATOR = " \t "

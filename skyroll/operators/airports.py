@@ -85,10 +85,10 @@ def airport_dimension_issues(airports: DataFrame) -> DataFrame:
     )
     issues = F.array(
         F.when(F.col("IATA").isNull(), F.lit("null_code")),
-        F.when(F.col("IATA").isNotNull() & ~F.col("IATA").rlike("^[A-Z]{3}$"), F.lit("bad_code")),
+        F.when(F.col("IATA").isNotNull() & ~F.col("IATA").rlike(r"\A[A-Z]{3}\z"), F.lit("bad_code")),
         F.when(F.col("_shared"), F.lit("shared_code")),
         F.when(F.col("_repeated"), F.lit("repeated_row")),
-        F.when(F.col("name").rlike(r"^\s|\s$"), F.lit("padded_name")),
+        F.when(F.col("name").rlike(r"\A\s|\s\z"), F.lit("padded_name")),
         F.when(F.col("state").isNull(), F.lit("no_state")),
     )
     return flagged.select("airportID", "IATA", "name", F.explode(issues).alias("issue")).where(

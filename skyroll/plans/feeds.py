@@ -44,13 +44,17 @@ def decode_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB expressions mirroring the lenient rules, for the statements below.
-_SQL_INT = "TRY_CAST(regexp_extract({x}, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1) AS INTEGER)"
+# ASCII white space as the Spark side reads it (RE2's \\s lacks the vertical tab).
+_WS = "[ \\t\\n\\v\\f\\r]"
+_WS_CHARS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+_SQL_INT = "TRY_CAST(regexp_extract({x}, '^" + _WS + "*([+-]?[0-9]+)(\\.[0-9]*)?" + _WS + "*$', 1) AS INTEGER)"
 # Zone-less text is read as UTC whatever the DuckDB session zone; text with a zone keeps it.
 _SQL_TIME = (
-    "timezone('UTC', CASE WHEN regexp_matches({x}, '^\\s*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}"
-    "(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?\\s*$') THEN "
-    "CASE WHEN regexp_matches({x}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)\\s*$') THEN TRY_CAST(trim({x}) AS TIMESTAMPTZ) "
-    "ELSE timezone('UTC', TRY_CAST(trim({x}) AS TIMESTAMP)) END END)"
+    "timezone('UTC', CASE WHEN regexp_matches({x}, '^" + _WS + "*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}"
+    "(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?" + _WS + "*$') THEN "
+    "CASE WHEN regexp_matches({x}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)" + _WS + "*$') "
+    "THEN TRY_CAST(trim({x}, " + _WS_CHARS + ") AS TIMESTAMPTZ) "
+    "ELSE timezone('UTC', TRY_CAST(trim({x}, " + _WS_CHARS + ") AS TIMESTAMP)) END END)"
 )
 _SQL_FLAG = "CASE lower({x}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 _SQL_TEXT_DECODER = {"str": "{x}", "int": _SQL_INT, "time": _SQL_TIME, "flag": _SQL_FLAG}
@@ -223,7 +227,7 @@ def _problems_sql() -> str:
         item = f"items[{i + 1}]"
         decoded = _SQL_TEXT_DECODER[kind].format(x=item)
         checks.append(
-            f"CASE WHEN {item} IS NOT NULL AND NOT regexp_matches({item}, '^\\s*$') AND ({decoded}) IS NULL THEN '{name}' END"
+            f"CASE WHEN {item} IS NOT NULL AND regexp_matches({item}, '[^ \\t\\n\\v\\f\\r]') AND ({decoded}) IS NULL THEN '{name}' END"
         )
     return "list_filter([" + ",\n    ".join(checks) + "], lambda p: p IS NOT NULL)"
 
