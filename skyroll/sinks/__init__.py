@@ -1,6 +1,7 @@
-"""Where results go: the stored delays table, topics, and the console."""
+"""Where results go: the stored delays table, snapshot tables, topic writers."""
 
 from skyroll.sinks.delay_table import FileDelayTable, JdbcDelayTable
-from skyroll.sinks.topics import write_topic
+from skyroll.sinks.snapshots import SnapshotTable
+from skyroll.sinks.topics import topic_stream_writer, write_topic
 
-__all__ = ["FileDelayTable", "JdbcDelayTable", "write_topic"]
+__all__ = ["FileDelayTable", "JdbcDelayTable", "SnapshotTable", "topic_stream_writer", "write_topic"]
