@@ -231,3 +231,25 @@ SELECT timezone('UTC', time_bucket(INTERVAL 1 DAY, orderColumn, TIMESTAMPTZ '197
   avg(CAST(ad AS DOUBLE)) FILTER (WHERE infoType = 'A' AND ad IS NOT NULL) AS avg_arrival_delay
 FROM d GROUP BY 1, 2, 3, 4
 """
+
+
+def _json_member(name: str, value_sql: str) -> str:
+    """A ',"name":value' fragment, empty when the value is null (null members are omitted)."""
+    return f"""CASE WHEN {value_sql} IS NULL THEN '' ELSE ',"{name}":' || {value_sql} END"""
+
+
+ALERT_JSON_SQL = f"""
+WITH a AS ({_alerts_sql(1)})
+SELECT IATA AS key,
+  '{{"window":{{"start":"' || strftime(window_start, '%Y-%m-%dT%H:%M:%S.%gZ') || '","end":"'
+    || strftime(window_end, '%Y-%m-%dT%H:%M:%S.%gZ') || '"}}'
+    || {_json_member("destAirport", "to_json(destAirport)")}
+    || {_json_member("filteredIncomingFlightsCount", "CAST(filteredIncomingFlightsCount AS VARCHAR)")}
+    || {_json_member("totalIncomingFlightsCount", "CAST(totalIncomingFlightsCount AS VARCHAR)")}
+    || {_json_member("name", "to_json(name)")}
+    || {_json_member("IATA", "to_json(IATA)")}
+    || {_json_member("city", "to_json(city)")}
+    || {_json_member("state", "to_json(state)")}
+    || '}}' AS value
+FROM a
+"""
