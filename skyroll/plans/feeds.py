@@ -270,3 +270,25 @@ SELECT partition, "offset", t AS orderColumn, prior_max, late_seconds,
   late_seconds > 86400 AS beyond_rollup_allowance, late_seconds > 300 AS beyond_alert_allowance
 FROM l
 """
+
+
+def _java_hash_sql(text: str) -> str:
+    """Java's String.hashCode of a text column in DuckDB: UTF-16 units (astral characters as
+    surrogate pairs) folded with h = 31 * h + u modulo 2^32, then read as signed."""
+    units = (
+        f"flatten(list_transform(string_split({text}, ''), lambda c: CASE WHEN unicode(c) >= 65536 "
+        "THEN [55296 + ((unicode(c) - 65536) >> 10), 56320 + ((unicode(c) - 65536) & 1023)] "
+        "ELSE [unicode(c)] END))"
+    )
+    folded = f"list_reduce(list_prepend(CAST(0 AS BIGINT), {units}), lambda h, u: (h * 31 + u) % 4294967296)"
+    return f"CAST(CASE WHEN {folded} >= 2147483648 THEN {folded} - 4294967296 ELSE {folded} END AS VARCHAR)"
+
+
+LINE_HASH_KEY_SQL = f"""
+SELECT file_path, line_no, {_java_hash_sql('line')} AS key FROM flight_file_lines
+"""
+
+FILE_INGEST_JOB_SQL = f"""
+WITH l AS ({EVENT_FILE_LINES_SQL})
+SELECT file_path, line_no, {_java_hash_sql('value')} AS key, value FROM l
+"""
