@@ -292,3 +292,28 @@ FILE_INGEST_JOB_SQL = f"""
 WITH l AS ({EVENT_FILE_LINES_SQL})
 SELECT file_path, line_no, {_java_hash_sql('value')} AS key, value FROM l
 """
+
+
+def _airport_line_fields_sql() -> str:
+    cols = []
+    for i, f in enumerate(AIRPORT_SCHEMA.fields):
+        raw = f"f[{i + 1}]"
+        text = f"CASE WHEN {raw} = '' THEN NULL WHEN {raw} LIKE '\"%\"' THEN {raw}[2:-2] ELSE {raw} END"
+        kind = f.dataType.simpleString()
+        if kind == "int":
+            value = f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+        elif kind == "double":
+            value = f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST({text} AS DOUBLE) END"
+        else:
+            value = text
+        cols.append(f'{value} AS "{f.name}"')
+    return ",\n  ".join(cols)
+
+
+# Fields split on commas outside double quotes; an unquoted empty field is null.
+PARSE_AIRPORT_LINES_SQL = f"""
+WITH l AS (SELECT line_no, regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1) AS f FROM airport_lines WHERE line <> '')
+SELECT line_no,
+  {_airport_line_fields_sql()}
+FROM l
+"""
