@@ -238,9 +238,8 @@ def _json_member(name: str, value_sql: str) -> str:
     return f"""CASE WHEN {value_sql} IS NULL THEN '' ELSE ',"{name}":' || {value_sql} END"""
 
 
-ALERT_JSON_SQL = f"""
-WITH a AS ({_alerts_sql(1)})
-SELECT IATA AS key,
+# The alert message value of an alert row, as compact JSON without null members.
+ALERT_VALUE_SQL = f"""
   '{{"window":{{"start":"' || strftime(window_start, '%Y-%m-%dT%H:%M:%S.%gZ') || '","end":"'
     || strftime(window_end, '%Y-%m-%dT%H:%M:%S.%gZ') || '"}}'
     || {_json_member("destAirport", "to_json(destAirport)")}
@@ -250,6 +249,10 @@ SELECT IATA AS key,
     || {_json_member("IATA", "to_json(IATA)")}
     || {_json_member("city", "to_json(city)")}
     || {_json_member("state", "to_json(state)")}
-    || '}}' AS value
+    || '}}'"""
+
+ALERT_JSON_SQL = f"""
+WITH a AS ({_alerts_sql(1)})
+SELECT IATA AS key, {ALERT_VALUE_SQL} AS value
 FROM a
 """
