@@ -15,6 +15,7 @@ from skyroll.operators.decode import (
 )
 from skyroll.operators.dimension import bounded_broadcast
 from skyroll.schemas import EVENT_FIELDS
+from skyroll.session import shared_dir
 
 EXPECTED_ITEMS = len(EVENT_FIELDS)
 
@@ -97,12 +98,17 @@ def late_arrivals(messages: DataFrame, slice_size: int = OFFSET_SLICE) -> DataFr
     partition with a smaller offset. It is computed in two levels so that no task sorts a
     whole partition: maxima per slice of `slice_size` offsets, a running maximum over
     those slice maxima (a small table), then a running maximum inside each slice.
+
+    Both passes need only (topic, partition, offset, orderColumn), so that narrow
+    projection is decoded once and checkpointed to the session's shared folder; the
+    message text is read a single time.
     """
     t = event_columns_from_text(F.col("value").cast("string"))[23]
+    shared_dir(messages.sparkSession)
     msgs = messages.select(
         "topic", "partition", "offset", t.alias("orderColumn"),
         F.floor(F.col("offset") / F.lit(slice_size)).alias("_slice"),
-    )
+    ).checkpoint(eager=True)
     slice_max = msgs.groupBy("topic", "partition", "_slice").agg(F.max("orderColumn").alias("_smax"))
     before = Window.partitionBy("topic", "partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_prior = slice_max.select(

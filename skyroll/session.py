@@ -29,8 +29,11 @@ def shared_dir(spark: SparkSession) -> str:
     Read from the session. Only a local-mode session without the setting gets its own
     folder; a cluster session without it is refused rather than writing to one machine's disk.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
