@@ -48,6 +48,7 @@ class AppConfig:
     delays_path: str | None = None
     console: bool = True
     state_partitions: int | None = None
+    min_partitions: int | None = None
 
     def validate(self) -> "AppConfig":
         problems = []
@@ -91,6 +92,7 @@ def parse_args(argv: list[str]) -> AppConfig:
     p.add_argument("--delays-path")
     p.add_argument("--no-console", action="store_true")
     p.add_argument("--state-partitions", type=int, help="partitions of the streaming state (fixed at first start)")
+    p.add_argument("--min-partitions", type=int, help="split the Kafka input over at least this many tasks")
     a = p.parse_args(argv)
     props = {k: v for k, v in (("user", a.jdbc_user), ("password", a.jdbc_password)) if v}
     return AppConfig(
@@ -98,7 +100,7 @@ def parse_args(argv: list[str]) -> AppConfig:
         checkpoint_root=a.checkpoint_root, kafka_servers=a.kafka_servers, input_topic=a.input_topic,
         alert_topic=a.alert_topic, input_path=a.input_path, alert_path=a.alert_path, jdbc_url=a.jdbc_url,
         jdbc_table=a.jdbc_table, jdbc_properties=props, delays_path=a.delays_path, console=not a.no_console,
-        state_partitions=a.state_partitions,
+        state_partitions=a.state_partitions, min_partitions=a.min_partitions,
     ).validate()
 
 
@@ -118,7 +120,7 @@ def start_app(spark: SparkSession, cfg: AppConfig, trigger: dict | None = None,
     airports = load_airports(spark, cfg.airports)
     if cfg.kafka_servers:
         kafka_in = {"kafka.bootstrap.servers": cfg.kafka_servers, "subscribe": cfg.input_topic}
-        messages = read_topic(spark, kafka=kafka_in, stream=True, starting="latest")
+        messages = read_topic(spark, kafka=kafka_in, stream=True, starting="latest", min_partitions=cfg.min_partitions)
         kafka_out = {"kafka.bootstrap.servers": cfg.kafka_servers, "topic": cfg.alert_topic}
     else:
         messages = read_topic(spark, path=cfg.input_path, stream=True, file_filter=input_filter)
