@@ -176,3 +176,16 @@ def test_delay_table_after_streaming_jobs(spark, sf001):
     assert _same(upserted.read(), merge_rollup(stored, keeps_row_rules(rollup)))
     _, replaced = streams._daily_delay(spark, sf001, "replace")
     assert _same(replaced.read(), keeps_row_rules(rollup))
+
+
+def test_json_monitor_quarantine_matches_batch(spark, sf001):
+    from skyroll.schemas import MESSAGE_SCHEMA
+    from skyroll.sources.tables import table_stream
+    from skyroll.streaming.jobs import start_json_event_monitor
+
+    work = tempfile.mkdtemp(prefix="monitor-")
+    messages = table_stream(spark, sf001, "flight_json", MESSAGE_SCHEMA)
+    start_json_event_monitor(messages, checkpoint=f"{work}/ck", capture_path=f"{work}/events",
+                             quarantine_path=f"{work}/quarantine", console=False, trigger=ONCE).awaitTermination()
+    quarantined = read_log(spark, f"{work}/quarantine").select("partition", "offset", "reason")
+    assert _same(quarantined, feeds.json_event_quarantine(spark, sf001))
