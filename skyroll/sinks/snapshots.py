@@ -4,6 +4,9 @@ Each write goes to a new snapshot folder and becomes visible only when a small p
 file is renamed over the old one, so readers see the old or the new contents, never a
 mix, and a failed write leaves the table as it was. Suits small tables that are
 rewritten whole on every change (the delays table, the current airport records).
+
+The swap is an atomic rename on HDFS and local or network file systems. On object
+stores, where rename is a copy, use a table format with atomic commits instead.
 """
 
 from __future__ import annotations
