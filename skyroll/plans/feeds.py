@@ -31,8 +31,25 @@ def _table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool =
 
 
 def flight_payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """partition, offset and each CSV-topic message's value as text, unchanged."""
-    return payload_text(_table(spark, tables_dir, "flight_messages"))
+    """partition, offset and each CSV-topic message's value as text, unchanged.
+
+    The topic is subscribed to as a stream from its earliest message (no headers read)
+    and captured to a fresh folder, which is read back.
+    """
+    from skyroll.schemas import MESSAGE_SCHEMA
+    from skyroll.session import run_dir
+    from skyroll.sources.tables import table_stream
+    from skyroll.streaming.changes import read_log
+    from skyroll.streaming.jobs import start_payload_capture
+
+    use_utc(spark)
+    work = run_dir(spark, "payload-text")
+    messages = table_stream(spark, tables_dir, "flight_messages", MESSAGE_SCHEMA)
+    query = start_payload_capture(messages, checkpoint=f"{work}/checkpoint", out_path=f"{work}/payload",
+                                  trigger={"availableNow": True})
+    query.awaitTermination()
+    schema = payload_text(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return read_log(spark, f"{work}/payload", schema).select("partition", "offset", "value")
 
 
 FLIGHT_PAYLOAD_TEXT_SQL = 'SELECT partition, "offset", decode(value) AS value FROM flight_messages'

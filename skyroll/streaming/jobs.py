@@ -382,3 +382,21 @@ def start_origin_enrichment(
         .start()
     )
 
+
+
+def start_payload_capture(
+    messages: DataFrame,
+    *,
+    checkpoint: str,
+    out_path: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep each message's position and its value as text, batch by batch (the raw feed)."""
+    from skyroll.sources.topics import payload_text
+
+    return (
+        messages.writeStream.foreachBatch(lambda b, i: write_batch(payload_text(b), i, out_path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or ALERT_TRIGGER))
+        .start()
+    )
