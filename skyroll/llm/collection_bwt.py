@@ -1,0 +1,81 @@
+"""Suffix order of a collection of strings, built column by column.
+
+Each round inserts one symbol of every string, from the last to the first, into the
+collection's Burrows-Wheeler transform. Where a string's next suffix belongs follows from
+the symbols before its previous suffix, and the common prefix with its neighbours from the
+minima of the common prefixes so far, so no round compares texts: it passes over the
+transform once and merges the new entries in.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def sorted_suffixes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All suffixes in order: their strings, their lengths, and common prefixes with the one before.
+
+    symbols: bytes from 1 to 255; 0 stands for a string's end. Strings have 1 to 254 symbols.
+    """
+    count, ends = len(starts), starts + lengths
+    before = symbols[ends - 1]
+    common = np.zeros(count, np.uint8)
+    owner = np.arange(count, dtype=np.int32)
+    size = np.zeros(count, np.uint8)
+    string, place = np.arange(count), np.arange(count)
+    for column in range(1, int(lengths.max(initial=0)) + 1):
+        alive = lengths[string] >= column
+        string, place = string[alive], place[alive]
+        order = np.argsort(before, kind="stable")
+        ends_of = np.cumsum(np.bincount(before, minlength=256))
+        done = ends_of[0]
+        symbol = before[place].astype(np.int64)
+        rank = _rank(order, ends_of, symbol, place)
+        common = np.append(common, np.uint8(0))
+        left = _shared(common, order, ends_of, symbol, place, rank, -1)
+        right = _shared(common, order, ends_of, symbol, place, rank, 1)
+        target = rank - done + count
+        old = np.ones(len(before) + len(string), dtype=bool)
+        old[target] = False
+        more = lengths[string] > column
+        next_symbol = np.where(more, symbols[np.maximum(ends[string] - column - 1, 0)], 0)
+        before = _merge(before, old, target, next_symbol)
+        common = _merge(common[:-1], old, target, left)
+        inner = rank + 1 < ends_of[symbol]
+        common[target[inner] + 1] = right[inner]
+        owner = _merge(owner, old, target, string)
+        size = _merge(size, old, target, column)
+        by_place = np.argsort(target)
+        string, place = string[by_place], target[by_place]
+    return owner, size, common
+
+
+def _rank(order: np.ndarray, ends_of: np.ndarray, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Where each (symbol, place) stands among all places sorted by symbol; places rise."""
+    rank = np.empty(len(place), dtype=np.int64)
+    by_symbol = np.argsort(symbol.astype(np.uint8), kind="stable")
+    cuts = np.searchsorted(symbol[by_symbol], np.arange(257))
+    for c in np.flatnonzero(np.diff(cuts)):
+        some = by_symbol[cuts[c] : cuts[c + 1]]
+        begin = ends_of[c - 1] if c else 0
+        rank[some] = begin + np.searchsorted(order[begin : ends_of[c]], place[some])
+    return rank
+
+
+def _shared(common: np.ndarray, order: np.ndarray, ends_of: np.ndarray, symbol: np.ndarray, place: np.ndarray, rank: np.ndarray, side: int) -> np.ndarray:
+    """Common prefix of each new suffix with the neighbour on one side that starts alike, or 0."""
+    starts_of = np.concatenate(([0], ends_of[:-1]))
+    has = rank > starts_of[symbol] if side < 0 else rank + 1 < ends_of[symbol]
+    out = np.zeros(len(place), np.uint8)
+    if has.any():
+        other = order[rank[has] + side]
+        low, high = np.minimum(other, place[has]) + 1, np.maximum(other, place[has]) + 1
+        out[has] = np.minimum.reduceat(common, np.stack((low, high), axis=1).ravel())[::2] + 1
+    return out
+
+
+def _merge(values: np.ndarray, old: np.ndarray, target: np.ndarray, new: np.ndarray | int) -> np.ndarray:
+    out = np.empty(len(old), values.dtype)
+    out[old] = values
+    out[target] = new
+    return out

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroll.llm.substring_dedup import repeated_passages
+from skyroll.llm.suffix_dedup import repeated_substrings
 from skyroll.sources.tables import load_table
 
 
+def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document already has."""
+    found = repeated_substrings(load_table(spark, tables_dir, "documents"), width=50, with_text=False)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document already has."""
     found = repeated_passages(load_table(spark, tables_dir, "documents"), width=50, with_text=False)

@@ -82,6 +82,21 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * inverse[:n])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each span; the starts rise, and spans may overlap."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + SEGMENT, SEGMENT)))
+    for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
+        begin = starts[lo]
+        part = data[begin : ends[lo:hi].max()]
+        power, inverse = powers(len(part))
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(values[part] * power[: len(part)], out=sums[1:])
+        at = starts[lo:hi] - begin
+        out[lo:hi] = (sums[ends[lo:hi] - begin] - sums[at]) * inverse[at]
+    return mix(out)
+
+
 class Words:
     """The words of some texts: their places in the joined bytes, hashes, and texts."""
 
@@ -95,20 +110,7 @@ class Words:
         self.starts, self.ends = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)
-        self.hashes = self._hash(byte_values(lower))
-
-    def _hash(self, values: np.ndarray) -> np.ndarray:
-        out = np.empty(len(self.starts), dtype=np.uint64)
-        cuts = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.data) + SEGMENT, SEGMENT)))
-        for lo, hi in zip(cuts[:-1], cuts[1:], strict=True):
-            begin = self.starts[lo]
-            part = self.data[begin : self.ends[hi - 1]]
-            power, inverse = powers(len(part))
-            sums = np.zeros(len(part) + 1, dtype=np.uint64)
-            np.cumsum(values[part] * power[: len(part)], out=sums[1:])
-            at = self.starts[lo:hi] - begin
-            out[lo:hi] = (sums[self.ends[lo:hi] - begin] - sums[at]) * inverse[at]
-        return mix(out)
+        self.hashes = span_hashes(self.data, self.starts, self.ends, byte_values(lower))
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.counts)), self.counts)
