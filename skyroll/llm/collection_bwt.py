@@ -20,9 +20,9 @@ def sorted_suffixes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     count, ends = len(starts), starts + lengths
     before = symbols[ends - 1]
     common = np.zeros(count, np.uint8)
-    owner = np.arange(count, dtype=np.int32)
-    size = np.zeros(count, np.uint8)
+    entry = np.arange(count, dtype=np.int32)
     string, place = np.arange(count), np.arange(count)
+    owners, sizes = [string], [count]
     for column in range(1, int(lengths.max(initial=0)) + 1):
         alive = lengths[string] >= column
         string, place = string[alive], place[alive]
@@ -43,11 +43,13 @@ def sorted_suffixes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
         common = _merge(common[:-1], old, target, left)
         inner = rank + 1 < ends_of[symbol]
         common[target[inner] + 1] = right[inner]
-        owner = _merge(owner, old, target, string)
-        size = _merge(size, old, target, column)
+        entry = _merge(entry, old, target, np.arange(len(entry), len(old)))
+        owners.append(string)
+        sizes.append(len(string))
         by_place = np.argsort(target)
         string, place = string[by_place], target[by_place]
-    return owner, size, common
+    size = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes)
+    return np.concatenate(owners)[entry], size[entry], common
 
 
 def _rank(order: np.ndarray, ends_of: np.ndarray, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes in a part, and entries that meet in one task's range, on average.
-PART_BYTES = 12 << 20
-RANGE_ENTRIES = 2_000_000
+PART_BYTES = 8 << 20
+RANGE_ENTRIES = 1_000_000
 
 Asked = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 

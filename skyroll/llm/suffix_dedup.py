@@ -24,10 +24,8 @@ from skyroll.llm.wordhash import NO_ID, as_bytes, byte_values, ids_of, mix, slic
 
 #: Bytes of the grams under which strings are filed.
 GRAM = 24
-#: Neighbouring strings in one fragment, at most; fragments stay below 255 bytes.
-RUN = 100
-#: Fragment bytes that meet in one range, on average, if a third of the corpus repeats.
-RANGE_BYTES = 3 << 20
+#: Text bytes for each range of fragments.
+RANGE_BYTES = 2 << 20
 
 VALUES = byte_values()
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
@@ -186,8 +184,10 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
 def fragments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The joined texts, and the fragments in them: starts, ends, grams and texts' numbers.
 
-    A fragment covers up to RUN neighbouring strings of `width` bytes with the same smallest gram.
+    A fragment covers neighbouring strings of `width` bytes with the same smallest gram, and
+    no more of them than can share one gram, so all fragments stay short.
     """
+    most = width - GRAM + 1
     data = np.frombuffer(b"\n".join(texts), np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     offsets = np.cumsum(lengths + 1) - lengths - 1
@@ -218,12 +218,12 @@ def fragments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, n
     stop = np.minimum(np.append(starts[1:], len(data)), last + 1)
     valid = starts < stop
     starts, stop, grams, text = starts[valid], stop[valid], grams[valid], text[valid]
-    pieces = (stop - starts + RUN - 1) // RUN
+    pieces = (stop - starts + most - 1) // most
     if len(pieces) and pieces.max() > 1:
         nth = _spread(np.zeros(len(pieces), np.int64), pieces)
         starts, stop, grams, text = (np.repeat(x, pieces) for x in (starts, stop, grams, text))
-        starts = starts + nth * RUN
-        stop = np.minimum(stop, starts + RUN)
+        starts = starts + nth * most
+        stop = np.minimum(stop, starts + most)
     return data, starts, stop + width - 1, grams, text
 
 
