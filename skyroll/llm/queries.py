@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyroll.llm.decontamination import contaminated_spans
+from skyroll.llm.jaccard_join import near_duplicates
 from skyroll.llm.substring_dedup import repeated_passages
 from skyroll.llm.suffix_dedup import repeated_substrings
 from skyroll.sources.tables import load_table
@@ -15,6 +18,24 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document: 4-word shingles, similarity 0.85."""
+    return near_duplicates(load_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words and items of 10-word benchmark windows that occur in it."""
+    found = contaminated_spans(
+        load_table(spark, tables_dir, "documents").select("doc_id", "text"),
+        load_table(spark, tables_dir, "benchmark"),
+        width=10,
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document already has."""
     found = repeated_passages(load_table(spark, tables_dir, "documents"), width=50, with_text=False)

@@ -22,8 +22,8 @@ from skyroll.llm.exchange import (
 )
 from skyroll.llm.wordhash import NO_ID, as_bytes, byte_values, ids_of, mix, slices, span_hashes
 
-#: Bytes of the grams under which strings are filed.
-GRAM = 24
+#: Bytes of the grams under which strings are filed: 16 and a smaller power of two.
+GRAM = 20
 #: Text bytes for each range of fragments.
 RANGE_BYTES = 2 << 20
 
@@ -93,7 +93,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
             for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
                 at = order[a:b]
                 lengths = ends[at] - starts[at]
-                rows.append((int(place[at[0]]), part, data[_spread(starts[at], lengths)].tobytes(), lengths.astype(np.uint8).tobytes(), to_planes(marks[at]), to_planes(firsts[at])))
+                rows.append((int(place[at[0]]), part, pa.compress(data[_spread(starts[at], lengths)].tobytes(), "zstd", asbytes=True), lengths.astype(np.uint8).tobytes(), to_planes(marks[at]), to_planes(firsts[at])))
         return _table(rows, FRAGMENTS)
 
     def order_range(table: pa.Table) -> pa.Table:
@@ -102,7 +102,9 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
         firsts = np.concatenate([from_planes(x, np.int64) for x in table.column("firsts").to_pylist()])
         lengths = np.frombuffer(b"".join(table.column("lengths").to_pylist()), np.uint8).astype(np.int64)
         asking = np.repeat(table.column("part").to_numpy(), [len(x) for x in table.column("lengths").to_pylist()])
-        symbols = np.frombuffer(b"".join(table.column("texts").to_pylist()), np.uint8) + np.uint8(1)
+        sizes = [sum(x) for x in table.column("lengths").to_pylist()]
+        texts = [pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table.column("texts").to_pylist(), sizes, strict=True)]
+        symbols = np.frombuffer(b"".join(texts), np.uint8) + np.uint8(1)
         starts = np.cumsum(lengths) - lengths
         order, first, counts = grouped(marks)
         pick = order[first]
@@ -229,14 +231,15 @@ def fragments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, n
 
 def _least_grams(data: np.ndarray, width: int) -> np.ndarray:
     """The smallest hash among the grams of each string of `width` bytes."""
-    hashes, span = VALUES[data], 1
+    hashes, span, tail = VALUES[data], 1, GRAM % 16
     base = 0x9E3779B97F4A7C15
     while span < 16:
+        if span == tail:
+            rest = hashes
         hashes = hashes[:-span] * np.uint64(pow(base, span, 1 << 64)) + hashes[span:]
-        if span == 4:
-            eight = hashes
         span *= 2
-    hashes = hashes[: len(data) - GRAM + 1] * np.uint64(pow(base, 8, 1 << 64)) + eight[16 : len(data) - GRAM + 17]
+    n = len(data) - GRAM + 1
+    hashes = hashes[:n] * np.uint64(pow(base, tail, 1 << 64)) + rest[16 : n + 16]
     least, span, wanted = mix(hashes), 1, width - GRAM + 1
     while span * 2 <= wanted:
         least = np.minimum(least[:-span], least[span:])
