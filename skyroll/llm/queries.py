@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.decontamination import contaminated_spans
 from skyroll.llm.jaccard_join import near_duplicates
 from skyroll.llm.substring_dedup import repeated_passages
@@ -12,6 +15,20 @@ from skyroll.llm.suffix_dedup import repeated_substrings
 from skyroll.sources.tables import load_table
 
 
+def ranks_path() -> str:
+    """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of what they decode to."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, ranks_path()).select("doc_id", "n_tokens", "token_ids")
+    return decode_tokens(encoded, ranks_path()).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document already has."""
     found = repeated_substrings(load_table(spark, tables_dir, "documents"), width=50, with_text=False)
