@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyroll.session import shared_dir
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node that each node of the edges reaches.
@@ -15,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     most, and group by mergeable minima, so a node with very many neighbours is no hot spot:
     its edges are joined with one row that Spark can split or copy.
     """
+    shared_dir(edges.sparkSession)
     links = _oriented(edges.select("a", "b")).checkpoint()
     while True:
         links = _oriented(_to_least(links, larger=True))

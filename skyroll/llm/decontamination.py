@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroll.llm.wordhash import as_bytes
+from skyroll.session import shared_dir
 
 #: Item words in one automaton. Larger benchmarks take several passes over the documents,
 #: so what is broadcast at a time stays bounded (one item is never split).
@@ -158,6 +159,7 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, width: int = 10, most_
         last = i + 1 == len(blocks)
         marked = _mark(marked, block, width, most_coverage if last else None, added)
         if not last:
+            shared_dir(docs.sparkSession)
             marked = marked.checkpoint()
     return marked
 

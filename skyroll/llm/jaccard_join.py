@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyroll.llm.components import connected_components
 from skyroll.llm.exchange import answers_of, ask, grouped, in_parts, look_up, text_bytes
 from skyroll.llm.wordhash import NO_ID, Words, as_bytes, ids_of, mix, slices
+from skyroll.session import shared_dir
 
 #: Documents that one task compares; larger groups are compared block by block.
 BLOCK_DOCS = 8_000
@@ -43,6 +44,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     nothing; rows that share an id are one node of the graph; rows without an id link with
     nothing and have no component. An empty table gives an empty result.
     """
+    shared_dir(docs.sparkSession)
     size = text_bytes(docs)
     parts = in_parts(docs, size)
 

@@ -10,11 +10,36 @@ from pyspark.sql import functions as F
 from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.decontamination import contaminated_spans
 from skyroll.llm.jaccard_join import near_duplicates
+from skyroll.llm.language_model import language_scores
+from skyroll.llm.quality import quality_rules
 from skyroll.llm.substring_dedup import repeated_passages
 from skyroll.llm.suffix_dedup import repeated_substrings
 from skyroll.sources.tables import load_table
 
 
+def held_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all documents under a model of six sevenths of them, by a hash of the id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return language_scores(docs, docs.where(~F.col("held_out"))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def trusted_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts of the documents that are labelled good and not toxic."""
+    good = load_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    return load_table(spark, tables_dir, "documents").join(good, "doc_id").select("text")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether the quality rules keep it."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality_rules(docs, trusted_texts(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
 def ranks_path() -> str:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
