@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: How the 50k vocabulary splits a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: What a worker remembers of encoded matches, in characters (each match counts 50 more).
+KNOWN_CHARACTERS = 20_000_000
+
 #: Text bytes that are encoded at a time; bounds what the library's results take.
 BATCH_BYTES = 2 << 20
 
@@ -69,27 +73,45 @@ class ByteBpe:
             vocab={spell[t]: rank for t, rank in ranks.items()},
             merges=[(spell[a], spell[b]) for a, b in merges_of(ranks)],
         )
+        self.matches = Tokenizer(model)  # for texts that are split already
+        self.matches.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer = Tokenizer(model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(pattern), behavior="isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
         ])
+        self.pattern = regex.compile(pattern)
+        self.known: dict[str, bytes] = {}
+        self.known_size = 0
         byte_of = {c: b for b, c in enumerate(spelled)}
         vocab = self.tokenizer.get_vocab()
         self.tokens = [b""] * (max(vocab.values()) + 1)
         for text, rank in vocab.items():
             self.tokens[rank] = bytes(byte_of[c] for c in text)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, dtype=np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_with_offsets(self, texts: list[str]) -> list[tuple[np.ndarray, list[tuple[int, int]]]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        Merging never crosses the pattern's matches, so each distinct match is encoded once.
+        """
+        matches = [self.pattern.findall(text) for text in texts]
+        if self.known_size > KNOWN_CHARACTERS:
+            self.known, self.known_size = {}, 0
+        new = [match for match in set().union(*matches) if match not in self.known]
+        self.known_size += sum(map(len, new)) + 50 * len(new)
+        found = self.matches.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))).tolist()
+        self.known.update((match, ids[4 * a : 4 * b]) for match, a, b in zip(new, [0, *ends], ends, strict=False))
+        return [b"".join(map(self.known.__getitem__, own)) for own in matches]
+
+    def encode_with_offsets(self, texts: list[str]) -> list[tuple[bytes, list[tuple[int, int]]]]:
         """Ids, and the half-open character interval of the text that each token touches."""
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [(np.array(x.ids, dtype=np.uint32), x.offsets) for x in found]
+        return [(np.array(x.ids, "<u4").tobytes(), x.offsets) for x in found]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -126,7 +148,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, offsets: bool = False) -> Dat
                         places.append([{"start": a, "stop": b} for a, b in spans])
                 else:
                     ids += coder.encode(texts)
-            columns = [*batch.columns, pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+            columns = [*batch.columns, pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
             if offsets:
                 columns.append(pa.array(places, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))))
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *added])
@@ -146,7 +168,7 @@ def decode_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = load(name)
         for batch in batches:
-            texts = [None if x is None else coder.decode(np.frombuffer(x, "<u4")) for x in batch.column("token_ids").to_pylist()]
+            texts = [None if x is None else coder.decode(x) for x in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(decode, _schema(kept, {"decoded": "binary"}))

@@ -10,7 +10,7 @@ and compresses far better than a row per feature.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,14 @@ def text_bytes(docs: DataFrame, text: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def in_parts(docs: DataFrame, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(part, id, text): documents dealt into parts of about PART_BYTES of the `size` bytes."""
+def in_parts(docs: DataFrame, size: int, key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """(part, id, text, carry...): documents dealt into parts of about PART_BYTES of the `size` bytes."""
     parts = size // PART_BYTES + 1
     return docs.select(
         F.pmod(F.xxhash64(key, text), F.lit(parts)).cast("int").alias("part"),
         F.col(key).cast("long").alias("id"),
         F.col(text).alias("text"),
+        *[F.col(f"`{c}`").alias(f"carried_{i}") for i, c in enumerate(carry)],
     )
 
 

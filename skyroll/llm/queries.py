@@ -11,11 +11,32 @@ from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.decontamination import contaminated_spans
 from skyroll.llm.jaccard_join import near_duplicates
 from skyroll.llm.language_model import language_scores
+from skyroll.llm.page_text import page_texts
 from skyroll.llm.quality import quality_rules
 from skyroll.llm.substring_dedup import repeated_passages
 from skyroll.llm.suffix_dedup import repeated_substrings
+from skyroll.llm.warc import mark_revisits, read_archives, write_archives
+from skyroll.session import run_dir
 from skyroll.sources.tables import load_table
 
+#: Labelled documents that the quality rules learn from, at most; their ids are broadcast.
+TRUSTED_DOCUMENTS = 20_000
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to web archives and read back, equal ones stored once."""
+    marked = mark_revisits(load_table(spark, tables_dir, "pages"), least_bytes=1000)
+    archives = write_archives(marked, run_dir(spark, "archives")).checkpoint()
+    return read_archives(archives, with_payload=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def extracted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_texts(load_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
 
 def held_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents under a model of six sevenths of them, by a hash of the id."""
@@ -27,9 +48,10 @@ def held_out_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts of the documents that are labelled good and not toxic."""
+    """Texts of up to TRUSTED_DOCUMENTS documents that are labelled good and not toxic, by a hash."""
     good = load_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return load_table(spark, tables_dir, "documents").join(good, "doc_id").select("text")
+    some = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    return load_table(spark, tables_dir, "documents").join(F.broadcast(some), "doc_id").select("text")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

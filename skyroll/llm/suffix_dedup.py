@@ -11,6 +11,7 @@ document id among them owns the string.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,11 @@ FRAGMENTS = "range int, part int, texts binary, lengths binary, marks binary, fi
 OWNERS = "part int, marks binary, begins binary, ends binary, firsts binary"
 
 
-def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True) -> DataFrame:
+def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Per document: what remains without the bytes of repeated strings of `width` bytes.
 
-    docs: doc_id (whole number), text; other columns are ignored. Texts count as UTF-8 bytes
+    docs: doc_id (whole number), text; of other columns, those named in `carry` are kept and
+    must not be named as a result column. Texts count as UTF-8 bytes
     and a null text is empty; strings never cross documents. A byte goes if a string of
     `width` bytes that covers it also starts in a document with a smaller id, as judged on the
     input. `n_spans` counts maximal removed runs; `kept` holds the remaining bytes (null
@@ -47,7 +49,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
     if not 32 <= width <= 150:
         raise ValueError("width must be from 32 to 150")
     size = text_bytes(docs)
-    parts = in_parts(docs, size)
+    parts = in_parts(docs, size, carry=carry)
     ranges = size // RANGE_BYTES + 1
 
     def grams_in(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -175,12 +177,16 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
                 kept = b"".join([*pieces, data[last:end]]) if spans else text
                 rows.append((None if i == NO_ID else i, len(text), len(text) - len(kept), spans, kept if with_text else None, hashlib.sha256(kept).hexdigest()))
                 begin = end + 1
-        return _table(rows, RESULT)
+        made = _table(rows, RESULT)
+        for i, name in enumerate(carry):
+            made = made.append_column(name, docs.column(f"carried_{i}"))
+        return made
 
     shared = ask(parts, grams_in, np.add, size // 12)
     asked = parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(shared_fragments, FRAGMENTS)
     owners = asked.groupBy("range").applyInArrow(order_range, OWNERS)
-    return parts.groupBy("part").cogroup(owners.groupBy("part")).applyInArrow(remove, RESULT)
+    result = ", ".join([RESULT, *(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)])
+    return parts.groupBy("part").cogroup(owners.groupBy("part")).applyInArrow(remove, result)
 
 
 def fragments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
