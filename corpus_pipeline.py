@@ -39,9 +39,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     Where a removed string cuts a character, the rest of the character goes too.
     """
     kept = repeated_substrings(docs, width=50, carry=["lang", "source"])
-    text = F.expr("replace(decode(kept, 'UTF-8'), '�', '')")
-    whole = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
-    return _documents(kept.withColumn("text", whole).where("text <> ''"))
+    return _documents(kept.withColumn("text", F.col("kept")).where("text <> ''"))
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

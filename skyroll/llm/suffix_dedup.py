@@ -29,7 +29,7 @@ GRAM = 20
 RANGE_BYTES = 2 << 20
 
 VALUES = byte_values()
-RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept string, kept_sha256 string"
 FRAGMENTS = "range int, part int, texts binary, lengths binary, marks binary, firsts binary"
 OWNERS = "part int, marks binary, begins binary, ends binary, firsts binary"
 
@@ -41,9 +41,9 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
     must not be named as a result column. Texts count as UTF-8 bytes
     and a null text is empty; strings never cross documents. A byte goes if a string of
     `width` bytes that covers it also starts in a document with a smaller id, as judged on the
-    input. `n_spans` counts maximal removed runs; `kept` holds the remaining bytes (null
-    unless `with_text`; they may cut a character) and `kept_sha256` their lower-case hex
-    digest. Rows that share an id count as one document; rows without an id come after all
+    input. `n_spans` counts maximal removed runs; `kept` holds the remaining text (null
+    unless `with_text`; without characters that a removed string cuts) and `kept_sha256` the
+    lower-case hex digest of all remaining bytes. Rows that share an id count as one document; rows without an id come after all
     others. An empty table gives an empty result. width: from 32 to 150.
     """
     if not 32 <= width <= 150:
@@ -175,7 +175,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
                     pieces.append(data[last : cuts[at][0]])
                     last, at, spans = cuts[at][1], at + 1, spans + 1
                 kept = b"".join([*pieces, data[last:end]]) if spans else text
-                rows.append((None if i == NO_ID else i, len(text), len(text) - len(kept), spans, kept if with_text else None, hashlib.sha256(kept).hexdigest()))
+                rows.append((None if i == NO_ID else i, len(text), len(text) - len(kept), spans, kept.decode(errors="ignore") if with_text else None, hashlib.sha256(kept).hexdigest()))
                 begin = end + 1
         made = _table(rows, RESULT)
         for i, name in enumerate(carry):
