@@ -36,7 +36,18 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A named table's files as a streaming source (new files are picked up as they land)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    folder, name_filter = stream_files(spark, tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(folder)
+
+
+def stream_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a named table from, and the file name to look for if it is one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), None
+    return tables_dir, f"{name}.parquet"

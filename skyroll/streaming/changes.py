@@ -32,7 +32,7 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A sink folder's rows, or an empty frame of `schema` when nothing was written yet."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -22,9 +22,8 @@ from skyroll.operators.decode import decode_airport_json, decode_flight_json, de
 from skyroll.operators.enrich import enrich_origin
 from skyroll.operators.quality import json_quarantine_reason, line_quarantine_reason
 from skyroll.schemas import EVENT_COLUMNS
-from skyroll.sinks.snapshots import SnapshotTable
 from skyroll.sinks.topics import topic_stream_writer
-from skyroll.streaming.changes import write_batch
+from skyroll.streaming.changes import read_output, write_batch
 from skyroll.streaming.pipelines import ALERT_LATENESS, ROLLUP_LATENESS, alert_pipeline, rollup_pipeline
 
 ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
@@ -209,16 +208,7 @@ def start_json_event_monitor(
 
 # Landing progress: per topic partition, the highest offset landed before the last batch
 # that touched it, and that batch (run and number) with the highest offset it landed.
-LANDING_POSITIONS_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType(), True),
-        T.StructField("partition", T.IntegerType(), True),
-        T.StructField("before_last", T.LongType(), True),
-        T.StructField("last_offset", T.LongType(), True),
-        T.StructField("last_run", T.StringType(), True),
-        T.StructField("last_batch", T.LongType(), True),
-    ]
-)
+POSITION_SCHEMA = "topic string, partition int, offset long"
 
 
 def start_landing_job(
@@ -228,35 +218,31 @@ def start_landing_job(
     checkpoint: str,
     table_path: str,
     quarantine_path: str,
-    positions_path: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Land the CSV topic as a typed event table keyed by (topic, partition, offset).
 
     Lines that are empty, the header, or shorter than 25 items go to the quarantine
-    table with their position and reason. A small positions table (one row per topic
-    partition) records the highest landed offset; a message at or below it was landed
-    before and is skipped, so landing the same topic again under another checkpoint adds
-    nothing twice. The positions row also keeps the offset from before the last batch, so
-    a replayed batch sees what its first attempt saw and rewrites the same rows. Output
-    folders are keyed by the checkpoint and the batch number: a replayed batch replaces
-    its own output, other runs keep theirs.
+    table with their position and reason. A message whose position is in either table was
+    landed before and is skipped, whatever the order in which its file arrived, so landing
+    the same topic again under another checkpoint adds nothing twice. What a batch's own
+    earlier attempt wrote does not count, as the repeated batch replaces it. Output folders
+    are keyed by the checkpoint and the batch number; other runs keep theirs.
     """
     run = run_key(checkpoint)
+    tables = (table_path, quarantine_path)
     table_path, quarantine_path = f"{table_path}/run={run}", f"{quarantine_path}/run={run}"
-    positions = SnapshotTable(spark, positions_path, LANDING_POSITIONS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = positions.read()
-        replay = (F.col("last_run") == run) & (F.col("last_batch") >= batch_id)
-        before = current.select(
-            "topic", "partition",
-            F.when(replay, F.col("before_last")).otherwise(F.col("last_offset")).alias("_landed"),
-        )
+        keys = ["topic", "partition", "offset"]
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        fresh = batch
+        for path in tables:
+            landed = read_output(spark, path, T.StructType.fromDDL(POSITION_SCHEMA))
+            if "run" in landed.columns:
+                landed = landed.where((F.col("run") != run) | (F.col("batch") < batch_id))
+            fresh = fresh.join(landed.where(F.col("offset").between(low, high)).select(*keys), keys, "left_anti")
         text = F.col("value").cast("string")
-        fresh = batch.join(F.broadcast(before), ["topic", "partition"], "left").where(
-            F.col("_landed").isNull() | (F.col("offset") > F.col("_landed"))
-        )
         fresh = fresh.withColumn("_reason", line_quarantine_reason(text)).persist()
         try:
             good = decode_flight_lines(fresh.where(F.col("_reason").isNull()), keep=("topic", "partition", "offset"))
@@ -265,12 +251,6 @@ def start_landing_job(
                 "topic", "partition", "offset", F.col("_reason").alias("reason"), text.alias("value")
             )
             write_batch(bad, batch_id, quarantine_path)
-            touched = fresh.groupBy("topic", "partition").agg(
-                F.max("offset").alias("last_offset"), F.max("_landed").alias("before_last")
-            ).select("topic", "partition", "before_last", "last_offset",
-                     F.lit(run).alias("last_run"), F.lit(batch_id).cast("long").alias("last_batch"))
-            untouched = current.join(touched.select("topic", "partition"), ["topic", "partition"], "left_anti")
-            positions.publish(untouched.unionByName(touched))
         finally:
             fresh.unpersist()
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skyroll.operators.alerts import surge_alerts
 from skyroll.operators.enrich import either_endpoint_multiplicity, enrich_either_endpoint
 from skyroll.operators.rollup import daily_rollup, with_delays
-from skyroll.operators.windows import arrivals, inbound_counts
-from skyroll.schemas import EVENT_TIME
+from skyroll.operators.windows import inbound_counts
+from skyroll.schemas import ARRIVAL, EVENT_TIME, KIND
 
 ROLLUP_LATENESS = "1 day"
 ALERT_LATENESS = "5 minutes"
@@ -37,10 +37,15 @@ def rollup_pipeline(events: DataFrame, airports: DataFrame, lateness: str | None
 
 def alert_pipeline(events: DataFrame, airports: DataFrame, band_minutes: int, min_count: int,
                    lateness: str | None = ALERT_LATENESS) -> DataFrame:
-    """Surge alerts from arrivals; the watermark is declared on this branch only."""
-    arr = arrivals(events.select(*_ALERT_INPUT))
+    """Surge alerts from arrivals; the watermark is declared on this branch only.
+
+    Events of every kind advance the watermark. The choice of arrivals also reads the event
+    time, which keeps Spark from moving it below the watermark.
+    """
+    arr = events.select(*_ALERT_INPUT)
     if lateness:
         arr = arr.withWatermark(EVENT_TIME, lateness)
+    arr = arr.where(F.when(F.col(EVENT_TIME).isNotNull(), F.col(KIND) == ARRIVAL))
     weighted = either_endpoint_multiplicity(arr, airports)
     counts = inbound_counts(weighted, band_minutes, weight=F.col("pairs"))
     return surge_alerts(counts, airports, min_count)

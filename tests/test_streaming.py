@@ -134,8 +134,7 @@ def test_landing_twice_adds_nothing(spark, sf001):
     for run in range(2):
         messages = table_stream(spark, sf001, "flight_messages", MESSAGE_SCHEMA)
         start_landing_job(spark, messages, checkpoint=f"{work}/checkpoint-{run}", table_path=f"{work}/events",
-                          quarantine_path=f"{work}/quarantine", positions_path=f"{work}/positions",
-                          trigger=ONCE).awaitTermination()
+                          quarantine_path=f"{work}/quarantine", trigger=ONCE).awaitTermination()
     landed = read_log(spark, f"{work}/events")
     assert landed.select("partition", "offset").distinct().count() == landed.count()
     assert landed.select("run").distinct().count() == 1          # the second run landed nothing
@@ -189,3 +188,47 @@ def test_json_monitor_quarantine_matches_batch(spark, sf001):
                              quarantine_path=f"{work}/quarantine", console=False, trigger=ONCE).awaitTermination()
     quarantined = read_log(spark, f"{work}/quarantine").select("partition", "offset", "reason")
     assert _same(quarantined, feeds.json_event_quarantine(spark, sf001))
+
+
+def test_tables_stored_as_folders_stream_whole(spark, sf001):
+    """The streaming queries read every part file of a table that Spark has written."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("flight_messages", "flight_events", "airports", "delays"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert _same(streams.stream_daily_rollup_update(spark, folder), flights.daily_state_rollup(spark, sf001))
+    assert _same(streams.land_flight_messages(spark, folder), streams.land_flight_messages(spark, sf001))
+
+
+def test_landing_takes_files_in_any_offset_order(spark, sf001):
+    from skyroll.schemas import MESSAGE_SCHEMA
+    from skyroll.streaming.jobs import start_landing_job
+
+    work = tempfile.mkdtemp(prefix="order-")
+    messages = spark.read.parquet(f"{sf001}/flight_messages.parquet")
+    middle = messages.agg(F.expr("percentile(offset, 0.5)")).first()[0]
+    for part in (F.col("offset") > middle, F.col("offset") <= middle):
+        messages.where(part).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{work}/in")
+        start_landing_job(spark, stream, checkpoint=f"{work}/checkpoint", table_path=f"{work}/events",
+                          quarantine_path=f"{work}/quarantine", trigger=ONCE).awaitTermination()
+    landed = read_log(spark, f"{work}/events").select(*streams.LANDED_COLUMNS)
+    assert _same(landed, streams.land_flight_messages(spark, sf001))
+
+
+def test_departures_close_alert_windows(spark):
+    """Two made-up arrivals are due as soon as a later departure has passed."""
+    work = tempfile.mkdtemp(prefix="closing-")
+    noon = dt.datetime(2015, 1, 1, 12)
+    rows = []
+    for kind, when in (("A", noon), ("A", noon), ("D", noon + dt.timedelta(hours=2))):
+        rec = {f.name: None for f in EVENT_SCHEMA.fields}
+        rec.update(startAirport="AAA", destAirport="AAA", infoType=kind, orderColumn=when, flightNumber=1,
+                   scheduledArrivalTime=when + dt.timedelta(minutes=45))
+        rows.append(tuple(rec[f.name] for f in EVENT_SCHEMA.fields))
+    events = spark.createDataFrame(rows, EVENT_SCHEMA)
+    events.coalesce(1).write.parquet(f"{work}/in")
+    stream = alert_pipeline(spark.readStream.schema(EVENT_SCHEMA).parquet(f"{work}/in"), golden.airports(spark), 60, 1)
+    stream.writeStream.format("parquet").option("checkpointLocation", f"{work}/ck").trigger(**ONCE).start(f"{work}/out").awaitTermination()
+    expected = alert_pipeline(events, golden.airports(spark), 60, 1, lateness=None)
+    assert expected.count() > 0
+    assert spark.read.parquet(f"{work}/out").count() == expected.count()
