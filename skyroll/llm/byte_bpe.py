@@ -25,7 +25,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: What a worker remembers of encoded matches, in characters (each match counts 50 more).
-KNOWN_CHARACTERS = 20_000_000
+KNOWN_CHARACTERS = 8_000_000
 
 #: Text bytes that are encoded at a time; bounds what the library's results take.
 BATCH_BYTES = 2 << 20

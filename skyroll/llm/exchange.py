@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Text bytes in a part, and entries that meet in one task's range, on average.
 PART_BYTES = 8 << 20
-RANGE_ENTRIES = 1_000_000
+RANGE_ENTRIES = 500_000
 
 Asked = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 

@@ -133,7 +133,7 @@ def ids_of(column: pa.ChunkedArray) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(NO_ID).to_numpy()
 
 
-def slices(texts: list[bytes], most: int = 4 << 20) -> Iterator[slice]:
+def slices(texts: list[bytes], most: int = 2 << 20) -> Iterator[slice]:
     """Runs of texts of at most `most` bytes, or of one longer text."""
     begin = size = 0
     for i, text in enumerate(texts):
