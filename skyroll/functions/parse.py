@@ -52,6 +52,30 @@ def utc_time(text: Column) -> Column:
     return F.when(text.rlike(_DATETIME_TEXT), text.try_cast("timestamp"))
 
 
+def decimal_number(text: Column, kind: str) -> Column:
+    """Plain decimal text to an int or double; 'NaN', '1.5f', '0x1p3', exponents and other text give null."""
+    shape = r"\A[+-]?[0-9]+\z" if kind == "int" else r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+    return F.when(text.rlike(shape), text.try_cast(kind))
+
+
+# JSON as the standard has it: no single quotes, no bare NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object_text(text: Column) -> Column:
+    """The text if it is one whole JSON object and nothing else, otherwise null.
+
+    Spark's JSON readers stop at the end of the first value and ignore what follows. Here
+    the text is read as the first item of an array that ends with the text's length, so
+    anything after the object either breaks the array or hides that last item. Repeated
+    names are allowed.
+    """
+    size = F.length(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), size, F.lit("]")), "array<string>", STRICT_JSON)
+    whole = (F.size(items) == 2) & (F.get(items, 1) == size)
+    return F.when(text.rlike(r"\A\s*\{") & whole, text)
+
+
 def lenient_flag(text: Column) -> Column:
     """'true' or 'false' in any letter case to a boolean, anything else to null."""
     lowered = F.lower(text)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyroll.functions.parse import event_item, lenient_flag, lenient_int, split_items, utc_time
+from skyroll.functions.parse import STRICT_JSON, event_item, json_object_text, lenient_flag, lenient_int, split_items, utc_time
 from skyroll.schemas import AIRPORT_SCHEMA, EVENT_FIELDS, EVENT_HEADER
 
 # Per-kind decoders for one text item.
@@ -81,7 +81,7 @@ def event_columns_from_json(text: Column) -> list[Column]:
     other ints need JSON integers within 32 bits; flags need JSON booleans; times and
     strings need JSON strings. A value that is not a JSON object gives all nulls.
     """
-    parsed = F.from_json(text, _json_event_schema(), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(json_object_text(text), _json_event_schema(), STRICT_JSON)
     cols = []
     for name, kind in EVENT_FIELDS:
         field = parsed.getField(name)
@@ -116,7 +116,7 @@ def decode_airport_json(messages: DataFrame, keep: tuple[str, ...] = ("partition
     Ints need JSON integers within 32 bits, doubles JSON numbers, strings JSON strings;
     a wrong type nulls that field only. A value that is not a JSON object gives all nulls.
     """
-    parsed = F.from_json(F.col("value").cast("string"), _json_airport_schema(), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(json_object_text(F.col("value").cast("string")), _json_airport_schema(), STRICT_JSON)
     cols = []
     for f in AIRPORT_SCHEMA.fields:
         field = parsed.getField(f.name)
@@ -137,7 +137,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
 
     A value that is not a complete JSON object gives all decoded fields null.
     """
-    body = F.from_json(F.col("value").cast("string"), _ALERT_JSON_SCHEMA, {"mode": "PERMISSIVE"}).alias("b")
+    body = F.from_json(json_object_text(F.col("value").cast("string")), _ALERT_JSON_SCHEMA, STRICT_JSON).alias("b")
     return messages.select(
         "partition", "offset", F.col("key").cast("string").alias("key"), F.col("timestamp"), body
     ).select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyroll.functions.parse import event_item, split_items
+from skyroll.functions.parse import event_item, json_object_text, split_items
 from skyroll.operators.decode import (
     event_columns_from_items,
     event_columns_from_json,
@@ -62,12 +62,10 @@ def decode_problems(messages: DataFrame) -> DataFrame:
 
 def json_quarantine_reason(text: Column) -> Column:
     """Why a JSON event cannot feed event-time jobs: 'not_object', 'no_event_time', 'no_kind', or null."""
-    as_variant = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(as_variant).startswith("OBJECT"), F.lit(False))
     decoded = event_columns_from_json(text)
     by_name = dict(zip([name for name, _ in EVENT_FIELDS], decoded))
     return (
-        F.when(text.isNull() | ~is_object, F.lit("not_object"))
+        F.when(json_object_text(text).isNull(), F.lit("not_object"))
         .when(by_name["orderColumn"].isNull(), F.lit("no_event_time"))
         .when(by_name["infoType"].isNull(), F.lit("no_kind"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyroll.operators.decode import decode_airport_json, decode_flight_json, decode_flight_lines
 from skyroll.schemas import AIRPORT_SCHEMA, EVENT_COLUMNS, EVENT_HEADER
-from skyroll.sources.airports import parse_airport_lines
+from skyroll.sources.airports import parse_airport_lines, read_airports_csv
 
 AIRPORT_FIELDS = AIRPORT_SCHEMA.fields
 GOOD = "XF,5166,N86327EL,MVG,GDI,2025-06-01 00:00:00,7,85,2025-06-01 01:25:00,2025-05-31 23:56:00,35,454,,,false,false,,,,,,,,2025-05-31 23:56:00,D"
@@ -111,3 +111,32 @@ def test_airport_lines_match_python_csv(spark, sf01):
     got = {r.line_no: tuple(r)[1:] for r in parse_airport_lines(lines).collect()}
     want = {r.line_no: _brute_airport_row(r.line) for r in lines.collect() if r.line != ""}
     assert got == want
+
+
+def test_json_must_be_one_whole_object(spark):
+    """Made-up values that start like an object; the quarantine and the decoders agree on each."""
+    from skyroll.operators.decode import decode_alert_messages
+    from skyroll.operators.quality import json_quarantine
+
+    body = '{"infoType":"A","orderColumn":"2025-06-01 10:00:00","IATA":"AAA","latitude":"NaN","longitude":1.5}'
+    good = [body, f" {body}\n", body.replace('"A"', '"D","infoType":"A"', 1)]
+    bad = [body + " junk", body + "}", body + "] [", body + ",0] [", body + body, body.replace('"', "'"),
+           body.replace("1.5", "NaN"), body[:-1], f"[{body}]", f'"{{}}"']
+    df = _lines(spark, good + bad).withColumn("timestamp", F.current_timestamp()).withColumn("key", F.lit(None).cast("binary"))
+    objects = set(range(len(good)))
+    assert {r.offset for r in decode_flight_json(df).where("infoType = 'A'").collect()} == objects
+    assert {r.offset for r in decode_alert_messages(df).where("IATA = 'AAA'").collect()} == objects
+    airports = decode_airport_json(df).where("longitude = 1.5 or IATA = 'AAA'").collect()
+    assert {r.offset for r in airports} == objects and all(r.latitude is None for r in airports)
+    assert {r.offset for r in json_quarantine(df).where("reason = 'not_object'").collect()} == set(range(len(good), len(df.collect())))
+
+
+def test_airport_numbers_and_quotes(spark, tmp_path):
+    """Made-up lines with numbers that only programs would write, and quotes inside a quoted field."""
+    values = ["1.5f", "1d", "0x1p3", "NaN", "Infinity", "1e3", "-1.5"]
+    lines = [f'{i},"Big ""Al"" Field",C,O,AAA,KAAA,{v},1,2,3,A,T,airport,CA' for i, v in enumerate(values)]
+    (tmp_path / "airports.csv").write_text("\n".join(lines))
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file_path string, line_no int, line string")
+    for rows in (parse_airport_lines(df).collect(), read_airports_csv(spark, str(tmp_path / "airports.csv")).collect()):
+        assert {r.airportID: r.latitude for r in rows} == {**dict.fromkeys(range(6)), 6: -1.5}
+        assert {r.name for r in rows} == {'Big "Al" Field'}
