@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,24 +63,27 @@ def schedule_features(rows: DataFrame) -> DataFrame:
     )
 
 
-# Low-cardinality codes as categories; airports enter through their numeric attributes,
-# since thousands of codes would exceed the trees' category bins.
+# Codes enter as the mean residual of their training rows, so any number of them will do.
 _CATEGORICAL = ["airline", "o_state", "d_state"]
 _NUMERIC = ["dep_hour", "dep_minute_of_day", "dow", "dist", "o_latitude", "o_longitude", "o_altitude", "o_timezone",
             "d_latitude", "d_longitude", "d_altitude", "d_timezone"]
 
 
 def delay_model_pipeline(max_iter: int = 30, max_depth: int = 4) -> Pipeline:
-    """Categorical codes indexed (unseen values kept as their own bucket) and a
+    """Codes encoded by their mean residual (unseen ones by the overall mean) and a
     gradient-boosted tree regressor on the clipped residual from the training median."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
+    means = TargetEncoder(inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_mean" for c in _CATEGORICAL],
+                          labelCol="_residual", targetType="continuous", smoothing=100.0, handleInvalid="keep")
+    # The means still carry the codes' metadata, by which trees would take them for categories.
+    plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_mean + 0 AS {c}_level" for c in _CATEGORICAL) + " FROM __THIS__")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_ix" for c in _CATEGORICAL] + _NUMERIC, outputCol="features", handleInvalid="keep"
+        inputCols=[f"{c}_level" for c in _CATEGORICAL] + _NUMERIC, outputCol="features", handleInvalid="keep"
     )
     gbt = GBTRegressor(featuresCol="features", labelCol="_residual", predictionCol="_fit", lossType="squared",
-                       maxIter=max_iter, maxDepth=max_depth, maxBins=256, seed=SEED, stepSize=0.1,
+                       maxIter=max_iter, maxDepth=max_depth, seed=SEED, stepSize=0.1,
                        subsamplingRate=0.8, minInstancesPerNode=50, checkpointInterval=CHECKPOINT_INTERVAL)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[*indexers, means, plain, assembler, gbt])
 
 
 def _numeric_filled(rows: DataFrame) -> DataFrame:
@@ -92,8 +95,8 @@ class DelayModel:
 
     Heavy tails dominate a squared loss, so residuals are clipped symmetrically to
     +-`clip_iqr` times the training interquartile range before fitting (a Huber-like
-    loss); the median anchor keeps the absolute error close to that of a constant
-    prediction when the inputs carry little signal.
+    loss). One training row in five, by a hash, is held back from the trees: unless they beat the
+    median's absolute error there, the model predicts the median.
     """
 
     def __init__(self, clip_iqr: float = 0.5):
@@ -104,10 +107,17 @@ class DelayModel:
         span = (q3 - q1) * self.clip_iqr
         self.median, lo, hi = med, -span, span
         residual = F.least(F.greatest(F.col("label") - F.lit(med), F.lit(lo)), F.lit(hi))
-        self.model = delay_model_pipeline().fit(_numeric_filled(train).withColumn("_residual", residual))
+        rows = _numeric_filled(train).withColumn("_residual", residual)
+        held = F.pmod(F.xxhash64("flightNumber", "startAirport", "destAirport", "scheduledDepartureTime"), F.lit(5)) == 0
+        self.model = delay_model_pipeline().fit(rows.where(~held))
+        off = F.col("label") - F.lit(med)
+        trees, constant = self.model.transform(rows.where(held)).agg(F.avg(F.abs(off - F.col("_fit"))), F.avg(F.abs(off))).first()
+        self.beats_median = trees is not None and trees < constant
         return self
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        if not self.beats_median:
+            return rows.withColumn("prediction", F.lit(self.median))
         scored = self.model.transform(_numeric_filled(rows))
         return scored.withColumn("prediction", F.lit(self.median) + F.col("_fit"))
 
@@ -129,21 +139,26 @@ def hourly_arrivals(events: DataFrame, band_minutes: int) -> DataFrame:
 
 
 def hourly_alerts(alerts: DataFrame) -> DataFrame:
-    """Per destination and UTC hour: alert windows starting in that hour (deduplicated feed)."""
-    return alerts.where(F.col("window_start").isNotNull()).groupBy(
-        "destAirport", (F.floor(F.unix_seconds("window_start") / HOUR) * HOUR).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("alerts"))
+    """Per destination and UTC hour: alert windows that start in it (`alerts`) and that have closed by its end (`closed`)."""
+    started = F.floor(F.unix_seconds("window_start") / HOUR) * HOUR
+    closed = F.floor((F.unix_seconds("window_end") - 1) / HOUR) * HOUR
+    places = F.array(F.struct(started.alias("hour"), F.lit(1).alias("alerts"), F.lit(0).alias("closed")),
+                     F.struct(closed.alias("hour"), F.lit(0).alias("alerts"), F.lit(1).alias("closed")))
+    return alerts.select("destAirport", F.inline(places)).where(F.col("hour").isNotNull()).groupBy("destAirport", "hour").agg(
+        F.sum("alerts").alias("alerts"), F.sum("closed").alias("closed")
+    )
 
 
 def surge_examples(activity: DataFrame, alerts: DataFrame, horizon_hours: int = 3) -> DataFrame:
     """One row per (destination, hour) seen in events or alerts, with recent-history
-    features and the label: any alert in the next `horizon_hours` hours.
+    features and the label: any alert window that starts in the next `horizon_hours` hours.
+    Features see only windows closed by the end of the row's own hour.
 
     Windows run per destination over at most a few thousand hourly rows each.
     """
     from pyspark.sql import Window
 
-    rows = activity.join(alerts, ["destAirport", "hour"], "full").fillna(0, ["arrivals", "in_band", "alerts"])
+    rows = activity.join(alerts, ["destAirport", "hour"], "full").fillna(0, ["arrivals", "in_band", "alerts", "closed"])
     w = Window.partitionBy("destAirport").orderBy("hour")
     past = w.rangeBetween(-horizon_hours * HOUR, -1)
     ahead = w.rangeBetween(HOUR, horizon_hours * HOUR)
@@ -154,8 +169,8 @@ def surge_examples(activity: DataFrame, alerts: DataFrame, horizon_hours: int =
         "hour",
         F.col("arrivals").cast("double").alias("arrivals"),
         F.col("in_band").cast("double").alias("in_band"),
-        F.col("alerts").cast("double").alias("alerts_now"),
-        F.coalesce(F.sum("alerts").over(past), F.lit(0)).cast("double").alias("alerts_past"),
+        F.col("closed").cast("double").alias("alerts_now"),
+        F.coalesce(F.sum("closed").over(past), F.lit(0)).cast("double").alias("alerts_past"),
         F.coalesce(F.sum("arrivals").over(past), F.lit(0)).cast("double").alias("arrivals_past"),
         F.coalesce(F.sum("in_band").over(past), F.lit(0)).cast("double").alias("in_band_past"),
         F.hour(ts).cast("double").alias("hour_of_day"),

@@ -57,7 +57,7 @@ def surge_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 3)
     """Forecast, per destination and hour, whether an alert follows within `horizon_hours`.
 
     Features come from the destination's arrivals and its alert history in the alert
-    feed; a gradient-boosted classifier is trained on hours before the cutoff and scores
+    feed; a gradient-boosted classifier is trained on hours whose outcome is known before the cutoff and scores
     the later ones. label says whether an alert did follow.
     """
     use_utc(spark)
@@ -67,7 +67,8 @@ def surge_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 3)
     )
     alerts = latest_alert_per_window(decode_alert_messages(load_table(spark, tables_dir, "alert_messages")))
     examples = surge_examples(hourly_arrivals(events, BAND_MINUTES), hourly_alerts(alerts), horizon_hours)
-    train = examples.where(F.col("hour_start") < _cutoff())
+    # Labels look ahead: the last hours before the cutoff would learn from what comes after it.
+    train = examples.where(F.col("hour_start") < _cutoff() - F.make_dt_interval(hours=F.lit(horizon_hours)))
     scored = examples.where(F.col("hour_start") >= _cutoff())
     followed = (F.col("label") > 0.5).alias("alert_followed")
     if train.select("label").distinct().count() < 2:
