@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyroll.functions.delays import arrival_delay, departure_delay
 from skyroll.functions.text import utc_date, utc_day_start
-from skyroll.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, KIND
+from skyroll.schemas import ARRIVAL, DEPARTURE, EVENT_TIME, KIND, ROLLUP_MEASURES
 
 
 def with_delays(events: DataFrame) -> DataFrame:
@@ -22,17 +22,18 @@ def with_delays(events: DataFrame) -> DataFrame:
     return events.withColumn("departureDelay", departure_delay()).withColumn("arrivalDelay", arrival_delay())
 
 
-def daily_rollup(rows: DataFrame, group: str = "state", day_size: str = "1 day") -> DataFrame:
-    """Per UTC day and `group`: departure_count, total_departure_delay, arrival_count, total_arrival_delay.
+def daily_rollup(rows: DataFrame, *groups: str, day_size: str = "1 day") -> DataFrame:
+    """Per UTC day and `groups` (by default, state): departure_count, total_departure_delay, arrival_count, total_arrival_delay.
 
-    rows need orderColumn, infoType, departureDelay, arrivalDelay and `group`. Rows with
-    a null event time are in no day. A null `group` is a group of its own. Totals are
+    rows need orderColumn, infoType, departureDelay, arrivalDelay and `groups`. Rows with
+    a null event time are in no day. A null is a group of its own. Totals are
     null only when every delay in the group is null.
     """
     kind = F.col(KIND)
+    groups = groups or ("state",)
     return (
         rows.where(F.col(EVENT_TIME).isNotNull())
-        .groupBy(F.window(EVENT_TIME, day_size).alias("w"), F.col(group))
+        .groupBy(F.window(EVENT_TIME, day_size).alias("w"), *groups)
         .agg(
             F.count_if(kind == DEPARTURE).alias("departure_count"),
             F.sum("departureDelay").alias("total_departure_delay"),
@@ -41,7 +42,7 @@ def daily_rollup(rows: DataFrame, group: str = "state", day_size: str = "1 day")
         )
         .select(
             F.col("w.start").alias("day"),
-            F.col(group),
+            *groups,
             "departure_count",
             "total_departure_delay",
             "arrival_count",
@@ -50,6 +51,11 @@ def daily_rollup(rows: DataFrame, group: str = "state", day_size: str = "1 day")
     )
 
 
+def rollup_by_state(routes: DataFrame) -> DataFrame:
+    """Daily totals per route, paired with the states that each route touches, to totals per state."""
+    return routes.groupBy("day", "state").agg(*[F.sum(c).alias(c) for c in ROLLUP_MEASURES])
+
+
 def movements(events: DataFrame) -> DataFrame:
     """Events of kind exactly 'A' or 'D' (case-sensitive, untrimmed)."""
     return events.where(F.col(KIND).isin(ARRIVAL, DEPARTURE))

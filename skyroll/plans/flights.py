@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyroll.operators.alerts import alert_messages, surge_alerts as surge_alert_rows
 from skyroll.operators.enrich import either_endpoint_multiplicity, enrich_either_endpoint as either_endpoint
 from skyroll.operators.rollup import daily_movement_counts as movement_counts
-from skyroll.operators.rollup import daily_rollup, with_delays
+from skyroll.operators.rollup import daily_rollup, rollup_by_state, with_delays
 from skyroll.operators.rollup import route_daily_punctuality as route_punctuality
 from skyroll.operators.windows import arrivals, destination_window_counts as dest_window_counts
 from skyroll.operators.windows import inbound_counts, with_time_to_arrive
@@ -78,22 +78,15 @@ FROM flight_events e LEFT JOIN airports a ON a.IATA = e.startAirport OR a.IATA =
 """
 
 
-def _either_endpoint_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = _events(spark, tables_dir).select(
-        "startAirport", "destAirport", "orderColumn", "infoType",
-        "departureTime", "scheduledDepartureTime", "arrivalTime", "scheduledArrivalTime",
-    )
-    pairs = either_endpoint(with_delays(ev), _airports(spark, tables_dir), columns=("state",))
-    return pairs
-
-
 def daily_state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and airport state: departure and arrival counts and absolute delay totals.
 
     Events count in every state they touch (origin and destination), via the
-    either-endpoint enrichment.
+    either-endpoint enrichment. They are summed per route first, so that the enrichment
+    repeats routes and not events.
     """
-    return daily_rollup(_either_endpoint_delays(spark, tables_dir))
+    routes = daily_rollup(with_delays(_events(spark, tables_dir)), "startAirport", "destAirport")
+    return rollup_by_state(either_endpoint(routes, _airports(spark, tables_dir), columns=("state",)))
 
 
 _PAIRS_CTE = """
@@ -176,10 +169,17 @@ def alert_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def destination_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All enriched events per destination in 10-minute windows sliding by 1 minute."""
+    """All enriched events per destination in 10-minute windows sliding by 1 minute.
+
+    Events are counted per minute first, so that the ten windows of each minute repeat
+    counts and not events.
+    """
     ev = _events(spark, tables_dir).select("startAirport", "destAirport", "orderColumn")
     weighted = either_endpoint_multiplicity(ev, _airports(spark, tables_dir))
-    return dest_window_counts(weighted, weight=F.col("pairs"))
+    minutes = weighted.groupBy(F.date_trunc("minute", "orderColumn").alias("orderColumn"), "destAirport").agg(
+        F.sum("pairs").alias("events")
+    )
+    return dest_window_counts(minutes, weight=F.col("events"))
 
 
 DESTINATION_WINDOW_COUNTS_SQL = """
