@@ -16,7 +16,7 @@ from skyroll.operators.decode import (
 )
 from skyroll.operators.quality import decode_problems, json_quarantine, late_arrivals
 from skyroll.schemas import AIRPORT_SCHEMA, EVENT_FIELDS
-from skyroll.session import use_utc
+from skyroll.session import run_dir, use_utc
 from skyroll.sources.airports import parse_airport_lines as airport_line_rows
 from skyroll.sources.files import event_file_lines as file_lines_without_header
 from skyroll.sources.tables import load_table
@@ -37,7 +37,6 @@ def flight_payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     and captured to a fresh folder, which is read back.
     """
     from skyroll.schemas import MESSAGE_SCHEMA
-    from skyroll.session import run_dir
     from skyroll.sources.tables import table_stream
     from skyroll.streaming.changes import read_log
     from skyroll.streaming.jobs import start_payload_capture
@@ -206,12 +205,6 @@ def line_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("file_path", "line_no", java_string_hash(F.col("line")).alias("key"))
 
 
-def file_ingest_job(spark: SparkSession, tables_dir: str, header_lines: int = HEADER_LINES) -> DataFrame:
-    """Landed event files as keyed input messages: header dropped per file, key = text hash of the line."""
-    lines = file_lines_without_header(_table(spark, tables_dir, "flight_file_lines", spread_rows=True), header_lines)
-    return lines.select("file_path", "line_no", java_string_hash(F.col("value")).alias("key"), "value")
-
-
 def event_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each CSV message's event-time text (item 23) and its date text when it has the exact layout."""
     text = F.col("value").cast("string")
@@ -257,8 +250,13 @@ SELECT * FROM p WHERE len(problems) > 0
 
 
 def json_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON event messages that cannot feed event-time jobs, with the first reason that applies."""
-    return json_quarantine(_table(spark, tables_dir, "flight_json", spread_rows=True)).drop("value")
+    """JSON event messages that cannot feed event-time jobs, with the first reason that applies.
+
+    They are written with their raw value to a side table in a fresh folder, which is read back.
+    """
+    side_table = f"{run_dir(spark, 'json-quarantine')}/messages.parquet"
+    json_quarantine(_table(spark, tables_dir, "flight_json", spread_rows=True)).write.parquet(side_table)
+    return spark.read.parquet(side_table).drop("value")
 
 
 JSON_EVENT_QUARANTINE_SQL = (
@@ -289,7 +287,7 @@ FROM l
 """
 
 
-def _java_hash_sql(text: str) -> str:
+def java_hash_sql(text: str) -> str:
     """Java's String.hashCode of a text column in DuckDB: UTF-16 units (astral characters as
     surrogate pairs) folded with h = 31 * h + u modulo 2^32, then read as signed."""
     units = (
@@ -302,12 +300,7 @@ def _java_hash_sql(text: str) -> str:
 
 
 LINE_HASH_KEY_SQL = f"""
-SELECT file_path, line_no, {_java_hash_sql('line')} AS key FROM flight_file_lines
-"""
-
-FILE_INGEST_JOB_SQL = f"""
-WITH l AS ({EVENT_FILE_LINES_SQL})
-SELECT file_path, line_no, {_java_hash_sql('value')} AS key, value FROM l
+SELECT file_path, line_no, {java_hash_sql('line')} AS key FROM flight_file_lines
 """
 
 

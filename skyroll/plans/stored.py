@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,10 +113,22 @@ def _report_line_sql(src: str, day_is_utc_text: bool = False) -> str:
 DELAY_REPORT_LINES_SQL = f"SELECT timezone('UTC', day) AS day, state, {_report_line_sql('')} AS line FROM delays"
 
 
+def refresh_delay_report(read_delays: Callable[[], DataFrame], publish: Callable[[DataFrame], None],
+                         k: int = REPORT_ROWS, every_seconds: float = 10, times: int | None = None) -> None:
+    """Read the delays table again and publish its report every `every_seconds`, `times` times or for ever."""
+    done = 0
+    while times is None or done < times:
+        if done:
+            time.sleep(every_seconds)
+        publish(report_lines(latest_rows(read_delays(), k), keep=("rank",)).select("rank", "line"))
+        done += 1
+
+
 def latest_delay_report_job(spark: SparkSession, tables_dir: str, k: int = REPORT_ROWS) -> DataFrame:
-    """The report: the k latest stored rows as ranked, space-tab-space lines."""
-    top = latest_rows(_delays(spark, tables_dir), k)
-    return report_lines(top, keep=("rank",)).select("rank", "line")
+    """The report: the k latest stored rows as ranked, space-tab-space lines, refreshed once."""
+    path = f"{run_dir(spark, 'delay-report')}/lines.parquet"
+    refresh_delay_report(lambda: _delays(spark, tables_dir), lambda lines: lines.write.mode("overwrite").parquet(path), k, times=1)
+    return spark.read.parquet(path)
 
 
 LATEST_DELAY_REPORT_JOB_SQL = f"""

@@ -8,7 +8,6 @@ checkpoints or result tables put them under the cluster's shared checkpoint fold
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,6 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run of a job, under the shared folder."""
     path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Inputs that arrive in this many partitions are never dealt out again.
+SPREAD_PARTITIONS = 16
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -13,21 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one named table; Catalyst prunes columns and pushes filters into the scan.
 
-    spread_rows: for row-heavy work (decoding, hashing), spread an input that arrives in
-    fewer partitions than the session has cores; see `spread`.
+    spread_rows: for row-heavy work (decoding, hashing), deal out an input that arrives in
+    few partitions; see `spread`.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     return spread(df) if spread_rows else df
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin an input over the session's parallelism when it is thinner than that.
+    """Round-robin a thin input over `partitions`, at most SPREAD_PARTITIONS unless stated.
 
     A small file with one row group is read by a single task; CPU-heavy per-row work
-    after it would then use one core. Inputs that already arrive in enough partitions
-    (any large, multi-file table) are returned unchanged, so no shuffle is added at scale.
+    after it would then use one core. Inputs that already arrive in enough partitions are
+    returned unchanged, so what is shuffled stays small however large the cluster is.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

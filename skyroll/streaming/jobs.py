@@ -29,7 +29,6 @@ from skyroll.streaming.pipelines import ALERT_LATENESS, ROLLUP_LATENESS, alert_p
 ROLLUP_TRIGGER = {"processingTime": "30 seconds"}
 SNAPSHOT_TRIGGER = {"processingTime": "1 minute"}
 ALERT_TRIGGER = {"processingTime": "30 seconds"}
-CONSOLE_ROWS = 20
 
 # How each sink mode of the rollup writes to the delays table, and its output mode.
 SINK_MODES = {"upsert": "update", "replace": "complete"}
@@ -55,10 +54,12 @@ def start_with_state_partitions(writer, spark: SparkSession, partitions: int | N
         spark.conf.set(key, previous)
 
 
-def _show(batch: DataFrame, batch_id: int, title: str, rows: int) -> None:
-    print(f"-------------------------------------------\n{title}: batch {batch_id}\n"
+def _show(batch: DataFrame, batch_id: int, title: str, rows: int | None = None) -> None:
+    """Print a batch's number of rows and all of them, or the first `rows`."""
+    total = batch.count()
+    print(f"-------------------------------------------\n{title}: batch {batch_id}, {total} rows\n"
           "-------------------------------------------")
-    batch.show(rows, truncate=False)
+    batch.show(total if rows is None else rows, truncate=False)
 
 
 def start_daily_delay_job(
@@ -80,7 +81,7 @@ def start_daily_delay_job(
     mode "upsert": update output; every trigger merges the changed groups into the table on
     (day, state). mode "replace": complete output; every trigger replaces the table's
     contents with the whole rollup in one transaction. Rows that break the table rules go
-    to the table's reject output. Changed rows are printed untruncated when `console` is
+    to the table's reject output. All changed rows are printed untruncated when `console` is
     set, and logged per batch under `changes_path` when given.
     """
     if mode not in SINK_MODES:
@@ -95,7 +96,7 @@ def start_daily_delay_job(
             if mode == "upsert" and batch.isEmpty():
                 return
             if console:
-                _show(batch, batch_id, "daily delays", CONSOLE_ROWS)
+                _show(batch, batch_id, "daily delays")
             if changes_path:
                 write_batch(batch, batch_id, changes_path)
             if mode == "upsert":
@@ -176,10 +177,13 @@ def start_json_event_monitor(
     capture_path: str | None = None,
     quarantine_path: str | None = None,
     console: bool = True,
+    console_rows: int = 20,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Decode JSON event messages and print each batch; optionally capture rows and quarantine.
 
+    Of each batch, the number of rows and the first `console_rows` of them are printed.
+
     Messages that cannot feed event-time jobs (not an object, no event time, no kind) are
     written with their reason and raw value to `quarantine_path` when given.
     """
@@ -188,7 +192,7 @@ def start_json_event_monitor(
         try:
             decoded = decode_flight_json(batch, keep=())
             if console:
-                _show(decoded, batch_id, "flight events", CONSOLE_ROWS)
+                _show(decoded, batch_id, "flight events", console_rows)
             if capture_path:
                 write_batch(decoded, batch_id, capture_path)
             if quarantine_path:

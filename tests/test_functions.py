@@ -87,6 +87,3 @@ def test_line_keys_match_brute_force_on_every_line(spark, sf01):
     lines = {(r.file_path, r.line_no): r.line for r in spark.read.parquet(f"{sf01}/flight_file_lines.parquet").collect()}
     keys = {(r.file_path, r.line_no): r.key for r in feeds.line_hash_key(spark, sf01).collect()}
     assert keys == {k: str(java_hash(v)) for k, v in lines.items()}
-    ingest = {(r.file_path, r.line_no): (r.key, r.value) for r in feeds.file_ingest_job(spark, sf01).collect()}
-    for k, (key, value) in ingest.items():
-        assert value == (lines[k][:-1] if lines[k].endswith("\r") else lines[k]) and key == str(java_hash(value))

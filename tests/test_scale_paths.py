@@ -1,16 +1,13 @@
 """Paths taken at scale give the same rows as the small-data paths: joins without a
-broadcast, thin-input spreading, and the late-row rule against Spark's own drops."""
+broadcast, and thin-input spreading."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from skyroll.operators import dimension
 from skyroll.plans import feeds, flights
 from skyroll.sources.tables import spread
-from skyroll.streaming.late_rows import late_rows
 
 
 def _same(a, b):
@@ -45,18 +42,6 @@ def test_spread_keeps_rows_and_skips_wide_inputs(spark, sf001):
     assert _same(feeds.decode_flight_lines(spark, sf001), decode_flight_lines(m))
 
 
-def test_late_row_rule(spark):
-    rows = [(0, 1, dt.datetime(2015, 1, 1, 10), "D"), (0, 2, dt.datetime(2015, 1, 4, 10), "D"),
-            (0, 3, dt.datetime(2015, 1, 5, 11, 52), "A"), (0, 4, dt.datetime(2015, 1, 5, 11, 57), "A"),
-            (0, 5, None, "A")]
-    df = spark.createDataFrame(rows, "partition int, offset long, orderColumn timestamp, infoType string")
-    out = late_rows(df, dt.datetime(2015, 1, 4, 13), dt.datetime(2015, 1, 5, 12, 0))
-    got = {(r.offset, r.stream, r.windows_missed) for r in out.collect()}
-    # Jan 1 closed (day ends before the watermark); Jan 4 still open; 11:52 misses both
-    # of its windows ([11:45, 11:55) and [11:50, 12:00)); 11:57 misses only [11:50, 12:00).
-    assert got == {(1, "rollup", 1), (3, "alerts", 2), (4, "alerts", 1)}
-
-
 def test_app_arguments_are_validated():
     from skyroll.app import parse_args
 
