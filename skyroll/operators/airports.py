@@ -39,6 +39,27 @@ def latest_airport_records(decoded: DataFrame) -> DataFrame:
     return latest_by_position(decoded).select(*AIRPORT_COLUMNS, F.col("timestamp").alias("updated_at"))
 
 
+def airport_history(decoded: DataFrame) -> DataFrame:
+    """Versions of each code's record in the airport topic, numbered from 1, with validity times.
+
+    A record equal to the one before it (null equal to null) adds nothing. valid_to is the
+    next version's valid_from, null for the last. Repeats within a day are dropped first, so
+    that a code with very many messages is not ordered in one task.
+    """
+    fields = [c for c in AIRPORT_COLUMNS if c != "IATA"]
+
+    def changes(records: DataFrame, *by: str) -> DataFrame:
+        before = F.lag(F.struct(*fields)).over(Window.partitionBy("IATA", *by).orderBy(*POSITION_COLUMNS))
+        return records.withColumn("_before", before).where(~F.struct(*fields).eqNullSafe(F.col("_before"))).drop("_before")
+
+    records = decoded.where(F.col("IATA").isNotNull()).withColumn("_day", F.to_date("timestamp"))
+    in_order = Window.partitionBy("IATA").orderBy(*POSITION_COLUMNS)
+    return changes(changes(records, "_day")).select(
+        "IATA", F.row_number().over(in_order).alias("version"), *fields,
+        F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(in_order).alias("valid_to"),
+    )
+
+
 def unknown_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Endpoint codes no airport row carries, with how often each is an origin and a destination.
 

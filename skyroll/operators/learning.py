@@ -1,8 +1,8 @@
 """Learning on flight events with Spark ML: arrival-delay regression and surge forecasting.
 
 Features are built with DataFrame expressions, models are Spark ML pipelines trained
-on executors, and scoring is a distributed transform; nothing is collected. The tree
-ensembles checkpoint their intermediate state every CHECKPOINT_INTERVAL iterations into
+on executors, and scoring is a distributed transform; nothing is collected. The surge
+model's trees checkpoint their intermediate state every CHECKPOINT_INTERVAL iterations into
 the session's checkpoint folder, so lineage stays short however many trees are grown.
 """
 
@@ -10,39 +10,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroll.operators.dimension import bounded_broadcast
-
 SEED = 7
 CHECKPOINT_INTERVAL = 10
 
-# Airport attributes usable as inputs, looked up for origin and destination.
-_AIRPORT_FEATURES = ("latitude", "longitude", "altitude", "timezone", "state")
-
-
-def one_airport_per_code(airports: DataFrame) -> DataFrame:
-    """One airport row per IATA code (the smallest airportID wins) for attribute lookups."""
-    first = F.min(F.struct(F.col("airportID").isNull(), "airportID", *_AIRPORT_FEATURES)).alias("a")
-    return airports.where(F.col("IATA").isNotNull()).groupBy("IATA").agg(first).select(
-        "IATA", *[F.col(f"a.{c}").alias(c) for c in _AIRPORT_FEATURES]
-    )
-
-
-def with_airport_features(rows: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add origin (o_*) and destination (d_*) airport attributes by exact code."""
-    dim = bounded_broadcast(one_airport_per_code(airports), bound=airports)
-    o = dim.select(F.col("IATA").alias("_o"), *[F.col(c).alias(f"o_{c}") for c in _AIRPORT_FEATURES])
-    d = dim.select(F.col("IATA").alias("_d"), *[F.col(c).alias(f"d_{c}") for c in _AIRPORT_FEATURES])
-    return (
-        rows.join(o, F.col("startAirport") == F.col("_o"), "left")
-        .join(d, F.col("destAirport") == F.col("_d"), "left")
-        .drop("_o", "_d")
-    )
-
 
 def arrival_examples(events: DataFrame) -> DataFrame:
     """Arrivals with a signed arrival delay label in minutes (fraction kept)."""
@@ -53,73 +28,24 @@ def arrival_examples(events: DataFrame) -> DataFrame:
     return ev.withColumn("label", label)
 
 
-def schedule_features(rows: DataFrame) -> DataFrame:
-    """Inputs known at scheduling time: hour and minute of day (UTC), weekday, distance."""
-    t = F.col("scheduledDepartureTime")
-    return rows.withColumn("dep_hour", F.hour(t).cast("double")).withColumn(
-        "dep_minute_of_day", (F.hour(t) * 60 + F.minute(t)).cast("double")
-    ).withColumn("dow", F.coalesce(F.col("scheduledDepartureDayOfWeek"), F.lit(0)).cast("double")).withColumn(
-        "dist", F.coalesce(F.col("distance"), F.lit(-1)).cast("double")
-    )
-
+# What is known at take-off; a missing value enters as 0 with its flag set.
+_TAKEOFF_INPUTS = ["left_late", "taxi_minutes", "flight_minutes"]
 
-# Codes enter as the mean residual of their training rows, so any number of them will do.
-_CATEGORICAL = ["airline", "o_state", "d_state"]
-_NUMERIC = ["dep_hour", "dep_minute_of_day", "dow", "dist", "o_latitude", "o_longitude", "o_altitude", "o_timezone",
-            "d_latitude", "d_longitude", "d_altitude", "d_timezone"]
 
-
-def delay_model_pipeline(max_iter: int = 30, max_depth: int = 4) -> Pipeline:
-    """Codes encoded by their mean residual (unseen ones by the overall mean) and a
-    gradient-boosted tree regressor on the clipped residual from the training median."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORICAL]
-    means = TargetEncoder(inputCols=[f"{c}_ix" for c in _CATEGORICAL], outputCols=[f"{c}_mean" for c in _CATEGORICAL],
-                          labelCol="_residual", targetType="continuous", smoothing=100.0, handleInvalid="keep")
-    # The means still carry the codes' metadata, by which trees would take them for categories.
-    plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_mean + 0 AS {c}_level" for c in _CATEGORICAL) + " FROM __THIS__")
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_level" for c in _CATEGORICAL] + _NUMERIC, outputCol="features", handleInvalid="keep"
+def takeoff_features(rows: DataFrame) -> DataFrame:
+    """Add the inputs known at take-off: minutes late off the gate, taxi time and scheduled flight time."""
+    left_late = (F.unix_micros("departureTime") - F.unix_micros("scheduledDepartureTime")) / F.lit(60_000_000.0)
+    inputs = dict(zip(_TAKEOFF_INPUTS, [left_late, F.col("taxiOut"), F.col("scheduledFlightTime")], strict=True))
+    return rows.withColumns(
+        {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in inputs.items()}
+        | {f"no_{name}": value.isNull().cast("double") for name, value in inputs.items()}
     )
-    gbt = GBTRegressor(featuresCol="features", labelCol="_residual", predictionCol="_fit", lossType="squared",
-                       maxIter=max_iter, maxDepth=max_depth, seed=SEED, stepSize=0.1,
-                       subsamplingRate=0.8, minInstancesPerNode=50, checkpointInterval=CHECKPOINT_INTERVAL)
-    return Pipeline(stages=[*indexers, means, plain, assembler, gbt])
-
 
-def _numeric_filled(rows: DataFrame) -> DataFrame:
-    return rows.fillna({c: -999.0 for c in _NUMERIC}).fillna({c: "" for c in _CATEGORICAL})
-
-
-class DelayModel:
-    """Arrival-delay regressor: training median plus a tree ensemble on the clipped residual.
-
-    Heavy tails dominate a squared loss, so residuals are clipped symmetrically to
-    +-`clip_iqr` times the training interquartile range before fitting (a Huber-like
-    loss). One training row in five, by a hash, is held back from the trees: unless they beat the
-    median's absolute error there, the model predicts the median.
-    """
 
-    def __init__(self, clip_iqr: float = 0.5):
-        self.clip_iqr = clip_iqr
-
-    def fit(self, train: DataFrame) -> "DelayModel":
-        q1, med, q3 = train.approxQuantile("label", [0.25, 0.5, 0.75], 0.001)
-        span = (q3 - q1) * self.clip_iqr
-        self.median, lo, hi = med, -span, span
-        residual = F.least(F.greatest(F.col("label") - F.lit(med), F.lit(lo)), F.lit(hi))
-        rows = _numeric_filled(train).withColumn("_residual", residual)
-        held = F.pmod(F.xxhash64("flightNumber", "startAirport", "destAirport", "scheduledDepartureTime"), F.lit(5)) == 0
-        self.model = delay_model_pipeline().fit(rows.where(~held))
-        off = F.col("label") - F.lit(med)
-        trees, constant = self.model.transform(rows.where(held)).agg(F.avg(F.abs(off - F.col("_fit"))), F.avg(F.abs(off))).first()
-        self.beats_median = trees is not None and trees < constant
-        return self
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        if not self.beats_median:
-            return rows.withColumn("prediction", F.lit(self.median))
-        scored = self.model.transform(_numeric_filled(rows))
-        return scored.withColumn("prediction", F.lit(self.median) + F.col("_fit"))
+def delay_model_pipeline() -> Pipeline:
+    """A linear regression with Huber loss, which a few flights with extreme delays do not sway."""
+    assembler = VectorAssembler(inputCols=_TAKEOFF_INPUTS + [f"no_{name}" for name in _TAKEOFF_INPUTS], outputCol="features")
+    return Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.35)])
 
 
 HOUR = 3600

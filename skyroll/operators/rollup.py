@@ -99,3 +99,26 @@ def route_daily_punctuality(events: DataFrame) -> DataFrame:
             F.avg(F.when(is_arr, F.col("arrivalDelay").cast("double"))).alias("avg_arrival_delay"),
         )
     )
+
+
+CAUSE_COLUMNS = ["airSystemDelay", "securityDelay", "airlineDelay", "lateAircraftDelay", "weatherDelay"]
+
+
+def delay_causes(events: DataFrame) -> DataFrame:
+    """Arrivals, cancellations, diversions and delay minutes by cause, at three levels.
+
+    level 2 is per airline and origin, 1 per airline, 0 for everything; repeated events
+    count once. Subtotals add up the level-2 groups, not the events again.
+    """
+    arrived = F.col(KIND) == ARRIVAL
+    groups = events.distinct().groupBy("airline", "startAirport").agg(
+        F.count_if(arrived).alias("arrivals"),
+        F.count_if("cancelled").alias("cancelled"),
+        F.count_if(arrived & F.col("diverted")).alias("diverted"),
+        *[F.sum(F.when(arrived, F.col(c))).alias(c) for c in CAUSE_COLUMNS],
+    )
+    measures = ["arrivals", "cancelled", "diverted", *CAUSE_COLUMNS]
+    level = (F.lit(2) - F.grouping("airline") - F.grouping("startAirport")).cast("int").alias("level")
+    return groups.rollup("airline", "startAirport").agg(level, *[F.sum(c).alias(c) for c in measures]).select(
+        "level", "airline", "startAirport", *measures
+    )

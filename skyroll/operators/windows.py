@@ -73,3 +73,34 @@ def destination_window_counts(rows: DataFrame, size: str = "10 minutes", slide:
         .agg(F.sum(w).cast("long").alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "destAirport", "events")
     )
+
+
+def hub_congestion(events: DataFrame, band_minutes: int, hub_percent: int = 1) -> DataFrame:
+    """Per hub and sliding window: arrivals, those in the off-schedule band, and their share of normal load.
+
+    A hub takes at least `hub_percent` percent of all arrivals. Its normal load (`baseline`)
+    is its arrivals in the UTC hour of day in which the window starts, per day with any
+    arrivals; `share` is null where that is 0. Arrivals need a flight number and a destination.
+    Everything is derived from counts per destination and slide, which the events reduce to first.
+    """
+    band = F.coalesce(in_band(time_to_arrive(), band_minutes), F.lit(False))
+    known = arrivals(events).where(F.col("flightNumber").isNotNull() & F.col("destAirport").isNotNull())
+    slots = known.groupBy("destAirport", F.window(EVENT_TIME, ALERT_SLIDE)["start"].alias("slot")).agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count_if(band).alias("in_band")
+    )
+    whole = slots.select(F.sum("arrivals").alias("arrivals"), F.count_distinct(F.to_date("slot")).alias("days"))
+    # At most 100 / hub_percent destinations can be hubs, so both small tables may be broadcast.
+    hubs = slots.groupBy("destAirport").agg(F.sum("arrivals").alias("_all")).where(
+        F.col("_all") * 100 >= whole.select("arrivals").scalar() * hub_percent
+    ).select("destAirport")
+    at_hubs = slots.join(F.broadcast(hubs), "destAirport")
+    normal = at_hubs.groupBy("destAirport", F.hour("slot").alias("_hour")).agg(
+        (F.sum("arrivals") / whole.select("days").scalar()).alias("baseline")
+    )
+    windows = at_hubs.groupBy(F.window("slot", ALERT_WINDOW, ALERT_SLIDE).alias("w"), "destAirport").agg(
+        F.sum("arrivals").alias("arrivals"), F.sum("in_band").alias("in_band")
+    ).withColumn("_hour", F.hour("w.start"))
+    return windows.join(F.broadcast(normal), ["destAirport", "_hour"], "left").select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "destAirport", "arrivals", "in_band",
+        F.coalesce("baseline", F.lit(0.0)).alias("baseline"), (F.col("in_band") / F.col("baseline")).alias("share"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroll.operators.airports import (
+    airport_history as record_history,
     airport_dimension_issues as dimension_issues,
     airport_preview as preview,
     airport_source_conflicts as source_conflicts,
@@ -43,6 +44,23 @@ FROM r WHERE rn = 1
 """
 
 
+def airport_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each airport code's records over time, with validity times, to read past events with the data of their day."""
+    return record_history(decode_airport_json(_table(spark, tables_dir, "airport_updates")))
+
+
+AIRPORT_HISTORY_SQL = f"""
+WITH d AS (SELECT * FROM ({DECODE_AIRPORT_UPDATES_SQL}) WHERE IATA IS NOT NULL),
+f AS (SELECT *, row(airportID, name, city, country, ICAO, latitude, longitude, altitude, timezone, DST, timezoneName, type, state) AS fields FROM d),
+c AS (
+  SELECT *, lag(fields) OVER o IS DISTINCT FROM fields OR row_number() OVER o = 1 AS fresh FROM f
+  WINDOW o AS (PARTITION BY IATA ORDER BY "timestamp", partition, "offset"))
+SELECT IATA, CAST(row_number() OVER o AS INTEGER) AS version, airportID, name, city, country, ICAO, latitude, longitude, altitude,
+  timezone, DST, timezoneName, type, state, "timestamp" AS valid_from, lead("timestamp") OVER o AS valid_to
+FROM c WHERE fresh WINDOW o AS (PARTITION BY IATA ORDER BY "timestamp", partition, "offset")
+"""
+
+
 def enrich_origin_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event with the current airport-topic record of its origin, or nulls."""
     ev = _table(spark, tables_dir, "flight_events").select(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from skyroll.operators.alerts import alert_messages, surge_alerts as surge_alert_rows
 from skyroll.operators.enrich import either_endpoint_multiplicity, enrich_either_endpoint as either_endpoint
 from skyroll.operators.rollup import daily_movement_counts as movement_counts
-from skyroll.operators.rollup import daily_rollup, rollup_by_state, with_delays
+from skyroll.operators.rollup import daily_rollup, delay_causes, rollup_by_state, with_delays
 from skyroll.operators.rollup import route_daily_punctuality as route_punctuality
 from skyroll.operators.windows import arrivals, destination_window_counts as dest_window_counts
-from skyroll.operators.windows import inbound_counts, with_time_to_arrive
+from skyroll.operators.turnarounds import aircraft_turnarounds as turnarounds
+from skyroll.operators.windows import hub_congestion, inbound_counts, with_time_to_arrive
 from skyroll.session import use_utc
 from skyroll.sources.tables import load_table
 
@@ -85,8 +86,13 @@ def daily_state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     either-endpoint enrichment. They are summed per route first, so that the enrichment
     repeats routes and not events.
     """
-    routes = daily_rollup(with_delays(_events(spark, tables_dir)), "startAirport", "destAirport")
-    return rollup_by_state(either_endpoint(routes, _airports(spark, tables_dir), columns=("state",)))
+    return state_rollup(_events(spark, tables_dir), _airports(spark, tables_dir))
+
+
+def state_rollup(events: DataFrame, airports: DataFrame) -> DataFrame:
+    """The daily per-state rollup of any typed events."""
+    routes = daily_rollup(with_delays(events), "startAirport", "destAirport")
+    return rollup_by_state(either_endpoint(routes, airports, columns=("state",)))
 
 
 _PAIRS_CTE = """
@@ -112,10 +118,14 @@ FROM pairs GROUP BY 1, 2
 def inbound_window_counts(spark: SparkSession, tables_dir: str, band_minutes: int = BAND_MINUTES) -> DataFrame:
     """Per 10-minute window (every 5 minutes) and destination: arrivals with a flight number,
     in total and in the off-schedule band, counted once per matching airport row."""
-    ev = arrivals(_events(spark, tables_dir).select(
+    return arrival_window_counts(_events(spark, tables_dir), _airports(spark, tables_dir), band_minutes)
+
+
+def arrival_window_counts(events: DataFrame, airports: DataFrame, band_minutes: int) -> DataFrame:
+    """The inbound window counts of any typed events."""
+    ev = arrivals(events.select(
         "flightNumber", "startAirport", "destAirport", "orderColumn", "scheduledArrivalTime", "infoType"))
-    weighted = either_endpoint_multiplicity(ev, _airports(spark, tables_dir))
-    return inbound_counts(weighted, band_minutes, weight=F.col("pairs"))
+    return inbound_counts(either_endpoint_multiplicity(ev, airports), band_minutes, weight=F.col("pairs"))
 
 
 def _inbound_sql(pairs_source: str, band_minutes: int) -> str:
@@ -256,3 +266,64 @@ WITH a AS ({_alerts_sql(1)})
 SELECT IATA AS key, {ALERT_VALUE_SQL} AS value
 FROM a
 """
+
+
+def aircraft_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each departure with the same aircraft's previous arrival: time on the ground and lateness brought along."""
+    return turnarounds(_events(spark, tables_dir))
+
+
+AIRCRAFT_TURNAROUNDS_SQL = """
+WITH d AS MATERIALIZED (
+  SELECT *, row_number() OVER () AS id FROM (SELECT DISTINCT * FROM flight_events)
+  WHERE tailNumber IS NOT NULL AND infoType = 'D' AND departureTime IS NOT NULL),
+a AS (SELECT * FROM flight_events WHERE infoType = 'A' AND arrivalTime IS NOT NULL),
+p AS (SELECT d.id, max(a.arrivalTime) AS at FROM d JOIN a ON a.tailNumber = d.tailNumber AND a.arrivalTime <= d.departureTime GROUP BY 1),
+m AS (
+  SELECT d.id, p.at, max(epoch_us(a.arrivalTime) - epoch_us(a.scheduledArrivalTime)) / 60000000.0 AS late,
+    coalesce(bool_or(a.destAirport = d.startAirport), false) AS here
+  FROM p JOIN d ON d.id = p.id JOIN a ON a.tailNumber = d.tailNumber AND a.arrivalTime = p.at GROUP BY 1, 2)
+SELECT airline, flightNumber, tailNumber, startAirport, timezone('UTC', departureTime) AS departureTime,
+  timezone('UTC', m.at) AS previous_arrival, (epoch_us(departureTime) - epoch_us(m.at)) / 60000000.0 AS ground_minutes,
+  m.late AS inbound_delay_minutes, m.here AS same_airport
+FROM d LEFT JOIN m ON m.id = d.id
+"""
+
+
+def delay_cause_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals, cancellations, diversions and delay minutes by cause, per airline and origin with subtotals."""
+    return delay_causes(_events(spark, tables_dir))
+
+
+DELAY_CAUSE_REPORT_SQL = """
+SELECT CAST(2 - grouping(airline) - grouping(startAirport) AS INTEGER) AS level, airline, startAirport,
+  count(*) FILTER (WHERE infoType = 'A') AS arrivals, count(*) FILTER (WHERE cancelled) AS cancelled,
+  count(*) FILTER (WHERE infoType = 'A' AND diverted) AS diverted,
+  CAST(sum(airSystemDelay) FILTER (WHERE infoType = 'A') AS BIGINT) AS airSystemDelay,
+  CAST(sum(securityDelay) FILTER (WHERE infoType = 'A') AS BIGINT) AS securityDelay,
+  CAST(sum(airlineDelay) FILTER (WHERE infoType = 'A') AS BIGINT) AS airlineDelay,
+  CAST(sum(lateAircraftDelay) FILTER (WHERE infoType = 'A') AS BIGINT) AS lateAircraftDelay,
+  CAST(sum(weatherDelay) FILTER (WHERE infoType = 'A') AS BIGINT) AS weatherDelay
+FROM (SELECT DISTINCT * FROM flight_events) GROUP BY ROLLUP (airline, startAirport)
+"""
+
+
+def hub_congestion_windows(spark: SparkSession, tables_dir: str, band_minutes: int = BAND_MINUTES) -> DataFrame:
+    """Off-schedule arrivals per hub and window as a share of the hub's normal hourly arrivals."""
+    return hub_congestion(_events(spark, tables_dir), band_minutes)
+
+
+HUB_CONGESTION_WINDOWS_SQL = """
+WITH a AS (
+  SELECT destAirport, timezone('UTC', orderColumn) AS t, time_bucket(INTERVAL 5 MINUTE, timezone('UTC', orderColumn), TIMESTAMP '1970-01-01') AS b,
+    abs(epoch(date_trunc('second', orderColumn)) - epoch(date_trunc('second', scheduledArrivalTime))) / 60.0 AS tta
+  FROM flight_events WHERE infoType = 'A' AND orderColumn IS NOT NULL AND flightNumber IS NOT NULL AND destAirport IS NOT NULL),
+h AS (SELECT destAirport FROM a GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM a)),
+n AS (SELECT destAirport, hour(t) AS hr, count(*) / (SELECT count(DISTINCT CAST(t AS DATE)) FROM a) AS baseline FROM a GROUP BY 1, 2),
+w AS (
+  SELECT ws AS window_start, destAirport, count(*) AS arrivals, count(*) FILTER (WHERE tta > 30 AND tta <= 90) AS in_band
+  FROM (SELECT *, b AS ws FROM a UNION ALL SELECT *, b - INTERVAL 5 MINUTE FROM a) GROUP BY 1, 2)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, w.destAirport, arrivals, in_band,
+  coalesce(baseline, 0.0) AS baseline, in_band / baseline AS share
+FROM w JOIN h ON h.destAirport = w.destAirport LEFT JOIN n ON n.destAirport = w.destAirport AND n.hr = hour(window_start)
+"""

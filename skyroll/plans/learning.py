@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from skyroll.operators.alerts import latest_alert_per_window
 from skyroll.operators.decode import decode_alert_messages
 from skyroll.operators.learning import (
-    DelayModel,
     arrival_examples,
+    delay_model_pipeline,
     hourly_alerts,
     hourly_arrivals,
-    schedule_features,
     surge_examples,
     surge_model_pipeline,
-    with_airport_features,
+    takeoff_features,
 )
 from skyroll.session import shared_dir, use_utc
 from skyroll.sources.tables import load_table
@@ -35,22 +34,18 @@ def _cutoff():
 def arrival_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on arrivals scheduled before the cutoff, score the later ones.
 
-    Inputs: airline, the airports' attributes (state, position, altitude, zone),
-    scheduled departure hour and weekday, distance. label is the signed arrival delay
-    in minutes.
+    Inputs: how late the flight left the gate, its taxi time and its scheduled flight time.
+    label is the signed arrival delay in minutes. Without training rows, flights are
+    predicted to be on time.
     """
     use_utc(spark)
-    shared_dir(spark)
-    events = load_table(spark, tables_dir, "flight_events")
-    airports = load_table(spark, tables_dir, "airports")
-    examples = schedule_features(with_airport_features(arrival_examples(events), airports))
+    examples = takeoff_features(arrival_examples(load_table(spark, tables_dir, "flight_events")))
     train = examples.where(F.col("scheduledDepartureTime") < _cutoff())
     scored = examples.where(F.col("scheduledDepartureTime") >= _cutoff())
     columns = ["airline", "flightNumber", "startAirport", "destAirport", "scheduledDepartureTime", "label"]
     if train.isEmpty():
-        return scored.select(*columns, F.lit(None).cast("double").alias("prediction"))
-    model = DelayModel().fit(train)
-    return model.transform(scored).select(*columns, "prediction")
+        return scored.select(*columns, F.lit(0.0).alias("prediction"))
+    return delay_model_pipeline().fit(train).transform(scored).select(*columns, "prediction")
 
 
 def surge_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 3) -> DataFrame:

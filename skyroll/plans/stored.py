@@ -8,8 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroll.operators.alerts import alert_counts_per_airport as per_airport_day, latest_alert_per_window
-from skyroll.operators.decode import decode_alert_messages
+from skyroll.functions.delays import in_band, time_to_arrive
+from skyroll.operators.alerts import (
+    alert_counts_per_airport as per_airport_day,
+    alert_lead_times,
+    latest_alert_per_window,
+    reconcile_alerts,
+)
+from skyroll.operators.decode import decode_alert_messages, decode_text_lines
 from skyroll.operators.delays import (
     dedup_snapshots,
     latest_rows,
@@ -17,9 +23,19 @@ from skyroll.operators.delays import (
     report_lines,
     table_violations,
 )
-from skyroll.plans.feeds import DECODE_ALERT_MESSAGES_SQL
-from skyroll.plans.flights import DAILY_STATE_ROLLUP_SQL, daily_state_rollup
-from skyroll.schemas import ROLLUP_MEASURES
+from skyroll.operators.enrich import either_endpoint_multiplicity
+from skyroll.operators.windows import arrivals
+from skyroll.plans.feeds import DECODE_ALERT_MESSAGES_SQL, DECODE_FLIGHT_LINES_SQL, EVENT_FILE_LINES_SQL, event_file_lines
+from skyroll.plans.flights import (
+    BAND_MINUTES,
+    DAILY_STATE_ROLLUP_SQL,
+    INBOUND_WINDOW_COUNTS_SQL,
+    MIN_COUNT,
+    arrival_window_counts,
+    daily_state_rollup,
+    state_rollup,
+)
+from skyroll.schemas import EVENT_FIELDS, ROLLUP_MEASURES
 from skyroll.session import run_dir, use_utc
 from skyroll.sinks.delay_table import FileDelayTable
 from skyroll.sources.tables import load_table
@@ -179,6 +195,43 @@ def alert_counts_per_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_airport_day(alert_dedup(spark, tables_dir))
 
 
+def alert_lead_time(spark: SparkSession, tables_dir: str, band_minutes: int = BAND_MINUTES,
+                    min_count: int = MIN_COUNT) -> DataFrame:
+    """Per published alert, how long before its window closed the surge could have been flagged."""
+    late = arrivals(load_table(spark, tables_dir, "inbound_arrivals")).where(
+        F.col("flightNumber").isNotNull() & in_band(time_to_arrive(), band_minutes)
+    )
+    weighted = either_endpoint_multiplicity(late, load_table(spark, tables_dir, "airports"))
+    return alert_lead_times(alert_dedup(spark, tables_dir), weighted, min_count)
+
+
+def alert_reconciliation(spark: SparkSession, tables_dir: str, band_minutes: int = BAND_MINUTES,
+                         min_count: int = MIN_COUNT) -> DataFrame:
+    """Published alerts against those the arrivals call for: surges missed, invented or miscounted."""
+    published = alert_dedup(spark, tables_dir)
+    counts = arrival_window_counts(
+        load_table(spark, tables_dir, "inbound_arrivals"), load_table(spark, tables_dir, "airports"), band_minutes
+    )
+    return reconcile_alerts(counts.where(F.col("filteredIncomingFlightsCount") >= min_count), published)
+
+
+def delays_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that the delays table lacks, computed from the landed event files and added to it.
+
+    Works on a copy of the stored table under the session's shared folder, published whole or
+    not at all; rows that break the table rules go to its reject output. Returns the added rows.
+    """
+    table = _seeded_table(spark, tables_dir, "backfill-delays")
+    return backfill_delays(table, event_file_lines(spark, tables_dir), load_table(spark, tables_dir, "airports"))
+
+
+def backfill_delays(table: FileDelayTable, lines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the rollup of event-file lines to `table` for days it has no row of; a second run adds nothing."""
+    stored = table.read().select("day").distinct()
+    table.upsert(state_rollup(decode_text_lines(lines, F.col("value")), airports).join(stored, "day", "left_anti"), "backfill")
+    return table.read().where(F.col("day").isNotNull()).join(stored, "day", "left_anti")
+
+
 _VALID_INCOMING = """
 SELECT day, state, CAST(departure_count AS INTEGER) AS departure_count, CAST(total_departure_delay AS INTEGER) AS total_departure_delay,
   CAST(arrival_count AS INTEGER) AS arrival_count, CAST(total_arrival_delay AS INTEGER) AS total_arrival_delay
@@ -234,3 +287,43 @@ SELECT CAST(window_start AS DATE) AS day, destAirport, CAST(count(*) AS BIGINT)
   max(filteredIncomingFlightsCount) AS max_filtered, max(state) AS state
 FROM a GROUP BY 1, 2
 """
+
+ALERT_LEAD_TIME_SQL = f"""
+WITH a AS ({ALERT_DEDUP_SQL}),
+i AS (
+  SELECT e.destAirport, timezone('UTC', e.orderColumn) AS t,
+    abs(epoch(date_trunc('second', e.orderColumn)) - epoch(date_trunc('second', e.scheduledArrivalTime))) / 60.0 AS tta
+  FROM inbound_arrivals e LEFT JOIN airports p ON p.IATA = e.startAirport OR p.IATA = e.destAirport
+  WHERE e.infoType = 'A' AND e.flightNumber IS NOT NULL),
+r AS (
+  SELECT a.window_start, a.destAirport, i.t, count(*) OVER (PARTITION BY a.window_start, a.destAirport ORDER BY i.t) AS n
+  FROM a JOIN i ON i.destAirport IS NOT DISTINCT FROM a.destAirport AND i.t >= a.window_start AND i.t < a.window_end
+  WHERE i.tta > 30 AND i.tta <= 90),
+f AS (SELECT window_start, destAirport, min(t) AS reached_at FROM r WHERE n >= 2 GROUP BY 1, 2)
+SELECT a.window_start, a.window_end, a.destAirport, f.reached_at,
+  (epoch_us(a.window_end) - epoch_us(f.reached_at)) / 60000000.0 AS lead_minutes
+FROM a LEFT JOIN f ON f.window_start = a.window_start AND f.destAirport IS NOT DISTINCT FROM a.destAirport
+"""
+
+ALERT_RECONCILIATION_SQL = f"""
+WITH e AS (
+  SELECT * FROM ({INBOUND_WINDOW_COUNTS_SQL.replace('flight_events', 'inbound_arrivals')}) WHERE filteredIncomingFlightsCount >= 2),
+p AS ({ALERT_DEDUP_SQL})
+SELECT coalesce(e.window_start, p.window_start) AS window_start, coalesce(e.destAirport, p.destAirport) AS destAirport,
+  CASE WHEN p.window_start IS NULL THEN 'missing' WHEN e.window_start IS NULL THEN 'unfounded'
+    WHEN e.filteredIncomingFlightsCount IS NOT DISTINCT FROM p.filteredIncomingFlightsCount
+     AND e.totalIncomingFlightsCount IS NOT DISTINCT FROM p.totalIncomingFlightsCount THEN 'match' ELSE 'differs' END AS status,
+  e.filteredIncomingFlightsCount AS expected_filtered, p.filteredIncomingFlightsCount AS published_filtered,
+  e.totalIncomingFlightsCount AS expected_total, p.totalIncomingFlightsCount AS published_total
+FROM e FULL JOIN p ON e.window_start = p.window_start AND e.destAirport IS NOT DISTINCT FROM p.destAirport
+"""
+
+# Events decoded from the files' lines, with times back as instants like the table's.
+_FILE_EVENTS = ", ".join(f"timezone('UTC', {n}) AS {n}" if kind == "time" else n for n, kind in EVENT_FIELDS)
+_FILE_MESSAGES = f"SELECT 0 AS partition, 0 AS \"offset\", encode(value) AS value FROM ({EVENT_FILE_LINES_SQL})"
+
+DELAYS_BACKFILL_JOB_SQL = f"""
+WITH flight_messages AS ({_FILE_MESSAGES}), flight_events AS (SELECT {_FILE_EVENTS} FROM ({DECODE_FLIGHT_LINES_SQL})),
+computed AS ({DAILY_STATE_ROLLUP_SQL})
+SELECT * FROM ({_VALID_INCOMING}) v WHERE NOT EXISTS (SELECT 1 FROM delays d WHERE timezone('UTC', d.day) = v.day)
+"""

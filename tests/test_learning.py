@@ -31,6 +31,9 @@ def test_delay_model_scores_every_later_arrival(spark, sf01):
         F.count_if(F.isnan("prediction") | F.col("prediction").isNull()).alias("missing"),
     ).first()
     assert row.missing == 0
-    # The permitted inputs carry little signal here; the model must at least not fall
-    # clearly behind the constant median.
-    assert row.model <= 1.05 * row.constant
+    assert row.model <= 0.6 * row.constant
+
+
+def test_delay_model_scores_odd_rows(spark, odd):
+    scored = learning.arrival_delay_model(spark, odd)
+    assert scored.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
