@@ -5,12 +5,16 @@ file is renamed over the old one, so readers see the old or the new contents, ne
 mix, and a failed write leaves the table as it was. Suits small tables that are
 rewritten whole on every change (the delays table, the current airport records).
 
+A snapshot that was replaced stays for `keep_seconds`, so that readers who started on it can
+finish; then the table object that wrote it removes it.
+
 The swap is an atomic rename on HDFS and local or network file systems. On object
 stores, where rename is a copy, use a table format with atomic commits instead.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +24,11 @@ from pyspark.sql.types import StructType
 class SnapshotTable:
     POINTER = "_CURRENT"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep_seconds: float = 3600):
         self.spark = spark
+        self.keep_seconds = keep_seconds
+        self._own: str | None = None  # the current snapshot, if written here
+        self._replaced: list[tuple[float, str]] = []  # own earlier snapshots, and when they were replaced
         self.path = path.rstrip("/")
         self.schema = schema
         self._Path = spark._jvm.org.apache.hadoop.fs.Path
@@ -64,3 +71,9 @@ class SnapshotTable:
         snap = f"snapshot-{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(f"{self.path}/{snap}")
         self._point_to(snap)
+        now = time.monotonic()
+        if self._own:
+            self._replaced.append((now, self._own))
+        self._own = snap
+        while self._replaced and now - self._replaced[0][0] >= self.keep_seconds:
+            self._fs.delete(self._Path(f"{self.path}/{self._replaced.pop(0)[1]}"), True)

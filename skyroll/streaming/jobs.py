@@ -23,6 +23,7 @@ from skyroll.operators.enrich import enrich_origin
 from skyroll.operators.quality import json_quarantine_reason, line_quarantine_reason
 from skyroll.schemas import EVENT_COLUMNS
 from skyroll.sinks.topics import topic_stream_writer
+from skyroll.sources.files import event_file_lines, numbered_lines
 from skyroll.streaming.changes import read_output, write_batch
 from skyroll.streaming.pipelines import ALERT_LATENESS, ROLLUP_LATENESS, alert_pipeline, rollup_pipeline
 
@@ -275,6 +276,7 @@ def start_file_ingest(
     lines: DataFrame,
     *,
     checkpoint: str,
+    header_lines: int = 1,
     log_path: str | None = None,
     kafka: dict[str, str] | None = None,
     path: str | None = None,
@@ -282,13 +284,13 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Publish landed event-file lines (from sources.files.stream_event_file_dir) as keyed messages.
 
-    key = Java text hash of the line; value = the line. Each batch's rows are also logged
-    with their batch number when `log_path` is given.
+    The first `header_lines` lines of each file are dropped. key = Java text hash of the
+    line; value = the line. Each batch's rows are also logged with their batch number when
+    `log_path` is given.
     """
-    keyed = lines.select("file_path", "line_no", java_string_hash(F.col("value")).alias("key"), "value")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = event_file_lines(numbered_lines(batch), header_lines)
+        batch = rows.select("file_path", "line_no", java_string_hash(F.col("value")).alias("key"), "value").persist()
         try:
             if log_path:
                 write_batch(batch, batch_id, log_path)
@@ -303,7 +305,7 @@ def start_file_ingest(
             batch.unpersist()
 
     return (
-        keyed.writeStream.foreachBatch(handle)
+        lines.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()

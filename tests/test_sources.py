@@ -31,6 +31,22 @@ def test_event_files_drop_each_files_header(spark):
     assert rows == {("a.csv", 1, "line a1"), ("a.csv", 2, "line a2"), ("b.csv", 1, "line b1"), ("b.csv", 2, "")}
 
 
+def test_large_event_files_are_numbered_across_splits(spark):
+    d = tempfile.mkdtemp(prefix="files-")
+    # Made-up lines of different lengths, read in splits of 200 bytes.
+    files = {f"{name}.csv": [f"{name}{i}" + "x" * (i % 37) for i in range(300)] for name in "ab"}
+    for name, lines in files.items():
+        _write(os.path.join(d, name), "\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        read = read_event_files(spark, d, header_lines=2)
+        rows = {(os.path.basename(r.file_path), r.line_no, r.value) for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {(name, i, line) for name, lines in files.items() for i, line in enumerate(lines) if i >= 2}
+
+
 def test_airport_csv_file_matches_line_parser(spark):
     d = tempfile.mkdtemp(prefix="airports-")
     lines = [

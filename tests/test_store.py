@@ -4,10 +4,12 @@ replace swaps the whole contents, and rule-breaking rows go to the rejects."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from skyroll.schemas import ROLLUP_SCHEMA, STORED_ROLLUP_SCHEMA
 from skyroll.sinks.delay_table import FileDelayTable
+from skyroll.sinks.snapshots import SnapshotTable
 
 D1, D2 = dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2)
 
@@ -46,3 +48,14 @@ def test_replace_swaps_contents(spark):
 def test_empty_table_reads_empty(spark):
     t = FileDelayTable(spark, tempfile.mkdtemp(prefix="delays-"))
     assert t.read().count() == 0
+
+
+def test_replaced_snapshots_are_removed_after_their_time(spark):
+    path = tempfile.mkdtemp(prefix="snapshots-")
+    rows = spark.createDataFrame([(1,)], "n int")
+    for keep, left in ((3600, 3), (0, 1)):
+        table = SnapshotTable(spark, f"{path}/{keep}", rows.schema, keep_seconds=keep)
+        for _ in range(3):
+            table.publish(rows)
+        assert len([n for n in os.listdir(f"{path}/{keep}") if n.startswith("snapshot-")]) == left
+        assert table.read().count() == 1
