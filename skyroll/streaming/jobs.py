@@ -20,6 +20,7 @@ from skyroll.operators.alerts import alert_messages
 from skyroll.operators.airports import latest_by_position
 from skyroll.operators.decode import decode_airport_json, decode_flight_json, decode_flight_lines
 from skyroll.operators.enrich import enrich_origin
+from skyroll.operators.flight_status import event_statuses, flight_statuses
 from skyroll.operators.quality import json_quarantine_reason, line_quarantine_reason
 from skyroll.schemas import EVENT_COLUMNS
 from skyroll.sinks.topics import topic_stream_writer
@@ -343,6 +344,31 @@ def start_airport_table_job(
     )
 
 
+def start_flight_status_job(
+    events: DataFrame,
+    table,
+    *,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep one row per flight with its current status in a snapshot table.
+
+    Each batch is reduced to its flights and merged with the table, which is published
+    atomically; a repeated batch changes nothing. The table is written whole each time: it is
+    meant for the flights that staff follow. `table` is a sinks.snapshots.SnapshotTable with
+    operators.flight_status.STATUS_SCHEMA.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.publish(flight_statuses(table.read().unionByName(flight_statuses(event_statuses(batch)))))
+
+    return (
+        events.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or ALERT_TRIGGER))
+        .start()
+    )
+
+
 def start_origin_enrichment(
     events: DataFrame,
     table,
@@ -369,7 +395,6 @@ def start_origin_enrichment(
     )
 
 
-
 def start_payload_capture(
     messages: DataFrame,
     *,

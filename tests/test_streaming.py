@@ -232,3 +232,14 @@ def test_departures_close_alert_windows(spark):
     expected = alert_pipeline(events, golden.airports(spark), 60, 1, lateness=None)
     assert expected.count() > 0
     assert spark.read.parquet(f"{work}/out").count() == expected.count()
+
+
+def test_flight_status_ignores_order_and_repeats(spark, sf001):
+    from skyroll.operators.flight_status import event_statuses, flight_statuses
+
+    rows = event_statuses(spark.read.parquet(f"{sf001}/flight_events.parquet"))
+    early, late = rows.where("flightNumber % 2 = 0 or status = 'arrived'"), rows.where("status <> 'cancelled'")
+    whole = flight_statuses(rows)
+    merged = flight_statuses(flight_statuses(late).unionByName(flight_statuses(rows)).unionByName(flight_statuses(early)))
+    assert whole.count() > 0
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
