@@ -111,7 +111,7 @@ def late_arrivals(messages: DataFrame, slice_size: int = OFFSET_SLICE) -> DataFr
     before = Window.partitionBy("topic", "partition").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slice_prior = slice_max.select(
         "topic", "partition", "_slice", F.max("_smax").over(before).alias("_before")
-    )
+    ).checkpoint()
     within = Window.partitionBy("topic", "partition", "_slice").orderBy("offset").rangeBetween(
         Window.unboundedPreceding, -1
     )

@@ -19,7 +19,7 @@ from skyroll.operators.enrich import enrich_either_endpoint, enrich_origin, enri
 from skyroll.operators.rollup import daily_rollup, with_delays
 from skyroll.operators.stats import arrival_delay_quantiles, distinct_tails_per_day
 from skyroll.operators.windows import arrivals, inbound_counts
-from skyroll.session import use_utc
+from skyroll.session import shared_dir, use_utc
 from skyroll.sources.tables import load_table
 
 BAND_MINUTES = 60
@@ -61,12 +61,18 @@ FROM c WHERE fresh WINDOW o AS (PARTITION BY IATA ORDER BY "timestamp", partitio
 """
 
 
+def _current_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current records, worked out once: joins count them before they are broadcast."""
+    shared_dir(spark)
+    return latest_airport_records(spark, tables_dir).checkpoint()
+
+
 def enrich_origin_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event with the current airport-topic record of its origin, or nulls."""
     ev = _table(spark, tables_dir, "flight_events").select(
         "airline", "flightNumber", "tailNumber", "startAirport", "destAirport", "orderColumn", "infoType"
     )
-    return enrich_origin(ev, latest_airport_records(spark, tables_dir))
+    return enrich_origin(ev, _current_airports(spark, tables_dir))
 
 
 def unknown_airport_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ SELECT * FROM i
 
 def airport_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes whose static name or state disagrees with the airport topic's current record."""
-    return source_conflicts(_table(spark, tables_dir, "airports"), latest_airport_records(spark, tables_dir))
+    return source_conflicts(_table(spark, tables_dir, "airports"), _current_airports(spark, tables_dir))
 
 
 AIRPORT_SOURCE_CONFLICTS_SQL = """
