@@ -13,6 +13,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from skyroll.llm.quality import quality_rules
 from skyroll.llm.substring_dedup import repeated_passages
 from skyroll.llm.suffix_dedup import repeated_substrings
 from skyroll.llm.warc import mark_revisits, read_archives, read_records, write_archives
+from skyroll.llm.wordhash import Words
 from skyroll.session import run_dir
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -175,6 +177,21 @@ def test_quality_statistics(spark):
     ]
 
 
+def test_quality_verdicts_do_not_depend_on_the_size_of_the_corpus(spark):
+    """Junk words whose hashes fall into the cells of trusted words, as happens often in a large corpus."""
+    good = [f"good{i}" for i in range(40)]
+    others = [f"junk{i}" for i in range(1_000_000)]
+    cells = dict(zip((Words([" ".join(others).encode()]).hashes >> np.uint64(44)).tolist(), others, strict=True))
+    junk = [cells[c] for c in (Words([" ".join(good).encode()]).hashes >> np.uint64(44)).tolist() if c in cells]
+    rng = random.Random(3)
+    texts = [" ".join(f"{rng.choice(junk if i % 4 == 0 else good)} once{i}x{k}" for k in range(100)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    trusted = docs.where("doc_id % 8 = 1")
+    grown = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    for corpus in (docs, grown):
+        assert {(r.doc_id % 4 == 0, r.kept) for r in quality_rules(corpus, trusted).collect()} == {(True, False), (False, True)}
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 600
     pages = [(1, "http://a b/\r\nX: y", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", page + "!")]
