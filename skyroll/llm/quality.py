@@ -139,7 +139,7 @@ def likelihood_ratios(trusted: DataFrame, raw: DataFrame) -> tuple[np.ndarray, n
     return common[ratios < TELLING], ratios[ratios < TELLING]
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05) -> DataFrame:
+def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25) -> DataFrame:
     """Documents with text statistics and a verdict, none dropped.
 
     docs: text and any other columns, all kept; also the raw corpus. trusted: text of
@@ -148,8 +148,9 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05)
     space), `word_chars` (their code points), `n_symbols` (characters of #*$%&|<>),
     `n_dup_lines` (lines with a word that equal an earlier line), `n_repeat_words` (words in
     five-word windows that the text has twice or more), `base_failed` (fewer than 10 words,
-    or over a fifth of them repeated), `likelihood_ratio` (mean over one- and two-word
-    n-grams, where only those count that trusted texts avoid, 0 for wordless texts) and `kept`: neither failed nor below the threshold.
+    or over a fifth of them repeated), `likelihood_ratio` (sum over the one-
+    and two-word n-grams that trusted texts avoid, by the square root of the number of all
+    n-grams, as chance alone grows with it; 0 for wordless texts) and `kept`: neither failed nor below the threshold.
     Null and empty texts have no words and fail. Every document is judged by itself, so
     equal texts get equal verdicts.
     """
@@ -195,7 +196,7 @@ def judged(texts: list[bytes], ratios: tuple[np.ndarray, np.ndarray], threshold:
         "n_dup_lines": _repeated_lines(texts, words),
         "n_repeat_words": repeats,
         "base_failed": (words.counts < 10) | (100 * repeats > 20 * words.counts),
-        "likelihood_ratio": np.bincount(text[some], logs, minlength=n) / np.maximum(grams, 1),
+        "likelihood_ratio": np.bincount(text[some], logs, minlength=n) / np.sqrt(np.maximum(grams, 1)),
     }
     return out | {"kept": ~out["base_failed"] & (out["likelihood_ratio"] >= threshold)}
 

@@ -192,6 +192,15 @@ def test_quality_verdicts_do_not_depend_on_the_size_of_the_corpus(spark):
         assert {(r.doc_id % 4 == 0, r.kept) for r in quality_rules(corpus, trusted).collect()} == {(True, False), (False, True)}
 
 
+def test_insults_in_normal_prose_are_rejected(spark):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join([*rng.choices(words, k=60), *["insult"] * (i % 10 == 0), *rng.choices(words, k=60)]) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = quality_rules(docs, docs.where("doc_id % 10 > 4")).collect()
+    assert {(r.doc_id % 10 == 0, r.kept) for r in found} == {(True, False), (False, True)}
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 600
     pages = [(1, "http://a b/\r\nX: y", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", page + "!")]
