@@ -28,8 +28,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    """One document, that with the smallest id, of each group that shares four fifths of its 5-word shingles."""
+    others = near_duplicates(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
     return docs.select(*COLUMNS).join(others, "doc_id", "left_anti")
 
 

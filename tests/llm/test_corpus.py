@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import distinct_documents
 from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.chat import escape, format_conversations, read_back, read_turns, turn_spans, unescape
 from skyroll.llm.components import connected_components
@@ -116,6 +117,13 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert least[59] == 40
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    words = [f"w{i}" for i in range(120)]
+    docs = [(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[50:]))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in distinct_documents(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (50, 50)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
