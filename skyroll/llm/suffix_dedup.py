@@ -5,7 +5,8 @@ is filed under the smallest hash among its short grams, so equal strings always
 same range, and neighbouring strings that share this gram travel as one fragment. A range
 builds the Burrows-Wheeler transform of its distinct fragments column by column, with the
 common prefixes; suffixes that share `width` bytes are then neighbours, and the smallest
-document id among them owns the string.
+document id among them owns the string. Where very many fragments share a gram, as around a
+licence line between different texts, each string is filed under the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from skyroll.llm.collection_bwt import sorted_suffixes
@@ -27,6 +29,10 @@ from skyroll.llm.wordhash import NO_ID, as_bytes, byte_values, ids_of, mix, slic
 GRAM = 20
 #: Text bytes for each range of fragments.
 RANGE_BYTES = 2 << 20
+#: Fragments under one gram that may meet in one range; those of a gram with more are split.
+MOST_FRAGMENTS = 1 << 16
+#: From so many fragments of a gram in a part, equal ones count once.
+MANY = 8
 
 VALUES = byte_values()
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept string, kept_sha256 string"
@@ -53,25 +59,28 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
     ranges = size // RANGE_BYTES + 1
 
     def grams_in(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct grams of a part's strings; 2 where several of its documents have one."""
-        keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        ids, texts = ids_of(table.column("id")), as_bytes(table.column("text"))
-        for some in slices(texts):
-            _, starts, _, grams, text = fragments(texts[some], width)
-            keys.append(grams)
-            owners.append(ids[some][text])
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order, first, _ = grouped(keys)
-        if len(first) == 0:
-            return keys, owners
-        owners = owners[order]
-        several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
-        return keys[order[first]], several.astype(np.int64) + 1
+        """Distinct grams of a part's strings, and how many fragments each has."""
+        texts = as_bytes(table.column("text"))
+        found = [fragments(texts[some], width) for some in slices(texts)]
+        grams = np.concatenate([np.empty(0, np.uint64), *(x[3] for x in found)])
+        order, first, counts = grouped(grams)
+        keys = grams[order[first]]
+        many = counts >= MANY
+        if many.any():
+            marks, owners = [], []
+            for data, starts, ends, grams, _ in found:
+                some = np.flatnonzero(_among(grams, keys[many]))
+                marks.append(span_hashes(data, starts[some], ends[some], VALUES))
+                owners.append(grams[some])
+            distinct = np.unique(np.concatenate(marks), return_index=True)[1]
+            counts[many] = np.unique(np.concatenate(owners)[distinct], return_counts=True)[1]
+        return keys, counts
 
     def shared_fragments(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Distinct fragments filed under grams of several documents, with their first documents."""
         ids, texts = ids_of(docs.column("id")), as_bytes(docs.column("text"))
-        own, _ = answers_of(answers)
+        own, total = answers_of(answers)
+        hot = own[total > MOST_FRAGMENTS]
         found = []
         for some in slices(texts):
             data, starts, ends, grams, text = fragments(texts[some], width)
@@ -81,15 +90,17 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
         columns = []
         for data, starts, ends, grams, owners in found:
             some = np.flatnonzero(_among(grams, shared))
-            marks = span_hashes(data, starts[some], ends[some], VALUES)
+            starts, ends, grams, owners = split(starts[some], ends[some], grams[some], owners[some], hot, width)
+            marks = span_hashes(data, starts, ends, VALUES)
             order, first, _ = grouped(marks)
             if len(first):
-                pick = some[order[first]]
-                columns.append((data, starts[pick], ends[pick], grams[pick], marks[order[first]], np.minimum.reduceat(owners[some][order], first)))
+                pick = order[first]
+                columns.append((data, starts[pick], ends[pick], grams[pick], marks[pick], np.minimum.reduceat(owners[order], first)))
         part = docs.column("part")[0].as_py()
-        rows = []
+        # the part is told again which grams are split when it hears of the owners
+        rows = [(part % ranges, part, None, None, to_planes(hot), None)] if len(hot) else []
         for data, starts, ends, grams, marks, firsts in columns:
-            place = (mix(grams.copy()) % np.uint64(ranges)).astype(np.int64)
+            place = (mix(np.where(_among(grams, hot), marks, grams)) % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             cuts = np.flatnonzero(np.concatenate(([True], np.diff(place[order]) > 0)))
             for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
@@ -100,6 +111,11 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
 
     def order_range(table: pa.Table) -> pa.Table:
         """First documents of the strings in a range, for the parts that hold later copies."""
+        told_again = table.filter(pc.is_null(table.column("texts")))
+        again = [(part, hot, None, None, None) for part, hot in zip(told_again.column("part").to_pylist(), told_again.column("marks").to_pylist(), strict=True)]
+        table = table.filter(pc.is_valid(table.column("texts")))
+        if table.num_rows == 0:
+            return _table(again, OWNERS)
         marks = np.concatenate([from_planes(x) for x in table.column("marks").to_pylist()])
         firsts = np.concatenate([from_planes(x, np.int64) for x in table.column("firsts").to_pylist()])
         lengths = np.frombuffer(b"".join(table.column("lengths").to_pylist()), np.uint8).astype(np.int64)
@@ -115,7 +131,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
         full = np.flatnonzero(left >= width)
         string, offset, group = string[full], lengths[pick][string[full]] - left[full], np.cumsum(common < width)[full]
         if len(group) == 0:
-            return _table([], OWNERS)
+            return _table(again, OWNERS)
         owner = earliest[string]
         begin = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
         owner = np.repeat(np.minimum.reduceat(owner, begin), np.diff(np.append(begin, len(group))))
@@ -135,7 +151,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
         by_part = np.argsort(asking[asker], kind="stable")
         asker, told = asker[by_part], told[by_part]
         cuts = np.flatnonzero(np.concatenate(([True], np.diff(asking[asker]) != 0))) if len(asker) else []
-        rows = []
+        rows = again
         for a, b in zip(cuts, [*cuts[1:], len(asker)], strict=False):
             at = told[a:b]
             rows.append((int(asking[asker[a]]), to_planes(marks[asker[a:b]]), offset[run][at].astype(np.uint8).tobytes(), run_end[at].astype(np.uint8).tobytes(), to_planes(owner[run][at])))
@@ -143,10 +159,13 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
 
     def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = ids_of(docs.column("id")), as_bytes(docs.column("text"))
-        marks, begins, ends, firsts = _owners(answers)
+        told_again = pc.is_null(answers.column("begins"))
+        hot = np.concatenate([np.empty(0, np.uint64), *map(from_planes, answers.filter(told_again).column("marks").to_pylist())])
+        marks, begins, ends, firsts = _owners(answers.filter(pc.invert(told_again)))
         found = []
         for some in slices(texts):
-            data, starts, stops, _, text = fragments(texts[some], width)
+            data, starts, stops, grams, text = fragments(texts[some], width)
+            starts, stops, _, text = split(starts, stops, grams, text, hot, width)
             found.append((some, starts, stops, ids[some][text], span_hashes(data, starts, stops, VALUES)))
         all_marks = np.concatenate([x[4] for x in found])
         order, first, _ = grouped(all_marks)
@@ -235,6 +254,16 @@ def fragments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, n
     return data, starts, stop + width - 1, grams, text
 
 
+def split(starts: np.ndarray, ends: np.ndarray, grams: np.ndarray, owners: np.ndarray, hot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The fragments, with those under the sorted `hot` grams cut into single strings."""
+    if len(hot) == 0:
+        return starts, ends, grams, owners
+    cut = _among(grams, hot)
+    pieces = np.where(cut, ends - starts - width + 1, 1)
+    starts, stops = _spread(starts, pieces), np.repeat(ends, pieces)
+    return starts, np.where(np.repeat(cut, pieces), starts + width, stops), np.repeat(grams, pieces), np.repeat(owners, pieces)
+
+
 def _least_grams(data: np.ndarray, width: int) -> np.ndarray:
     """The smallest hash among the grams of each string of `width` bytes."""
     hashes, span, tail = VALUES[data], 1, GRAM % 16

@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import distinct_documents
+from skyroll.llm import exchange, suffix_dedup
 from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.chat import escape, format_conversations, read_back, read_turns, turn_spans, unescape
 from skyroll.llm.components import connected_components
@@ -101,6 +102,26 @@ def test_repeated_substrings_match_brute_force(docs, rows):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == expected
 
 
+def test_strings_around_a_common_line_are_spread(spark, monkeypatch):
+    """Small parts and ranges stand for a large corpus; no range may get all the line's contexts."""
+    rng = random.Random(11)
+    sides = ["".join(rng.choices("abcdefgh", k=60)) for _ in range(600)]
+    rows = [(i, rng.choice(sides) + " Licensed to all, as is, for any use. " + rng.choice(sides)) for i in range(500)]
+    order = suffix_dedup.sorted_suffixes
+
+    def bounded(symbols, starts, lengths):
+        assert len(starts) < 400, len(starts)
+        return order(symbols, starts, lengths)
+
+    monkeypatch.setattr(exchange, "PART_BYTES", 10_000)
+    monkeypatch.setattr(suffix_dedup, "RANGE_BYTES", 1_000)
+    monkeypatch.setattr(suffix_dedup, "MOST_FRAGMENTS", 50, raising=False)
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", bounded)
+    found = repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {i: bytes(b for b, g in zip(data, gone, strict=True) if not g).decode() for i, data, gone in _covered(rows, _data, 50)}
+    assert {r.doc_id: r.kept for r in found} == kept
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     sets = []
     for i, text in rows:
