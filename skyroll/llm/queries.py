@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from skyroll.llm.byte_bpe import decode_tokens, encode_texts
+from skyroll.llm.centroids import centroid_clusters
 from skyroll.llm.decontamination import contaminated_spans
 from skyroll.llm.jaccard_join import near_duplicates
 from skyroll.llm.language_model import language_scores
@@ -15,6 +19,7 @@ from skyroll.llm.page_text import page_texts
 from skyroll.llm.quality import quality_rules
 from skyroll.llm.substring_dedup import repeated_passages
 from skyroll.llm.suffix_dedup import repeated_substrings
+from skyroll.llm.token_files import read_token_files, write_token_files
 from skyroll.llm.warc import mark_revisits, read_archives, write_archives
 from skyroll.session import run_dir
 from skyroll.sources.tables import load_table
@@ -104,3 +109,26 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document already has."""
     found = repeated_passages(load_table(spark, tables_dir, "documents"), width=50, with_text=False)
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each 64-component vector after five rounds with 40 centroids."""
+    found = centroid_clusters(load_table(spark, tables_dir, "embeddings"), clusters=40, rounds=5, length=64, seed=2)
+    return found.withColumnRenamed("id", "vec_id").drop("centroid")
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The unsigned crc32 of each list of ids as little-endian 32-bit integers."""
+    values = ids.flatten().to_numpy(zero_copy_only=False).astype("<i4", copy=False)
+    ends = ids.value_lengths().to_numpy(zero_copy_only=False).cumsum()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip([0, *ends], ends, strict=False)], pa.int64())
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the token files written for all documents."""
+    folder = f"{run_dir(spark, 'tokens')}/ids"
+    write_token_files(
+        load_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, path=folder
+    )
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
