@@ -104,7 +104,7 @@ class PieceEncoder:
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The joined ids of all texts, each followed by the end id, and how many each text has."""
         data = np.frombuffer(b"".join(texts), np.uint8)
-        offsets = np.concatenate(([0], np.cumsum([len(x) for x in texts])))
+        offsets = np.cumsum([0, *map(len, texts)])
         cut = piece_starts(data)
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
