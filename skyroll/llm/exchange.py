@@ -10,6 +10,7 @@ and compresses far better than a row per feature.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -27,6 +28,18 @@ ENTRIES = "range int, part int, keys binary, vals binary"
 ANSWERS = "part int, keys binary, vals binary"
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark's Python workers live on between stages; what their allocators keep for later would
+    count against the executor while other work needs it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # in the GNU C library only
+    if trim:
+        trim(0)
+
+
 def to_planes(values: np.ndarray) -> bytes:
     """64-bit values as eight runs of bytes, highest last: sorted values then compress well."""
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from skyroll.llm.collection_bwt import sorted_suffixes
 from skyroll.llm.exchange import (
-    answers_of, ask, from_planes, grouped, in_parts, look_up, text_bytes, to_planes,
+    answers_of, ask, from_planes, grouped, in_parts, look_up, release_memory, text_bytes, to_planes,
 )
 from skyroll.llm.wordhash import NO_ID, as_bytes, byte_values, ids_of, mix, slices, span_hashes
 
@@ -60,6 +60,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
 
     def grams_in(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Distinct grams of a part's strings, and how many fragments each has."""
+        release_memory()
         texts = as_bytes(table.column("text"))
         found = [fragments(texts[some], width) for some in slices(texts)]
         grams = np.concatenate([np.empty(0, np.uint64), *(x[3] for x in found)])
@@ -78,6 +79,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
 
     def shared_fragments(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Distinct fragments filed under grams of several documents, with their first documents."""
+        release_memory()
         ids, texts = ids_of(docs.column("id")), as_bytes(docs.column("text"))
         own, total = answers_of(answers)
         hot = own[total > MOST_FRAGMENTS]
@@ -111,6 +113,7 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
 
     def order_range(table: pa.Table) -> pa.Table:
         """First documents of the strings in a range, for the parts that hold later copies."""
+        release_memory()
         told_again = table.filter(pc.is_null(table.column("texts")))
         again = [(part, hot, None, None, None) for part, hot in zip(told_again.column("part").to_pylist(), told_again.column("marks").to_pylist(), strict=True)]
         table = table.filter(pc.is_valid(table.column("texts")))
@@ -158,6 +161,11 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
         return _table(rows, OWNERS)
 
     def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        kept = without_owned(docs, answers)
+        release_memory()
+        return kept
+
+    def without_owned(docs: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = ids_of(docs.column("id")), as_bytes(docs.column("text"))
         told_again = pc.is_null(answers.column("begins"))
         hot = np.concatenate([np.empty(0, np.uint64), *map(from_planes, answers.filter(told_again).column("marks").to_pylist())])
