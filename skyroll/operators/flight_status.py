@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyroll.schemas import ARRIVAL, DEPARTURE, KIND
@@ -16,16 +16,21 @@ STATUS_SCHEMA = (
 )
 
 
-def event_statuses(events: DataFrame) -> DataFrame:
-    """What each event alone says of its flight; events with a null or empty key field are left out."""
+def has_flight_key() -> Column:
+    """Whether an event names its flight: no key field is null or empty."""
     known = F.lit(True)
     for name in FLIGHT_KEY:
         known = known & F.col(name).isNotNull() & (F.col(name).cast("string") != "")
+    return known
+
+
+def event_statuses(events: DataFrame) -> DataFrame:
+    """What each event alone says of its flight; events with a null or empty key field are left out."""
     status = (
         F.when(F.col("cancelled"), "cancelled").when(F.col("diverted"), "diverted")
         .when(F.col(KIND) == ARRIVAL, "arrived").when(F.col(KIND) == DEPARTURE, "departed").otherwise("scheduled")
     )
-    return events.where(known).select(
+    return events.where(has_flight_key()).select(
         *FLIGHT_KEY, status.alias("status"), "departureTime", "arrivalTime", F.col("orderColumn").alias("last_event")
     )
 

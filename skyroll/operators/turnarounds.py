@@ -17,6 +17,23 @@ def _minutes(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
 
 
+def with_previous_arrival(landed: DataFrame, departed: DataFrame) -> DataFrame:
+    """Departures with `previous`, the same aircraft's greatest arrival at or before them, or null.
+
+    landed: tailNumber, at (when), arrival (a struct that begins with `at`). departed:
+    tailNumber, at, flight (a struct that is not null).
+    """
+    both = landed.unionByName(departed, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    earlier_days = Window.partitionBy("tailNumber").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("tailNumber", "day").agg(F.max("arrival").alias("latest")).select(
+        "tailNumber", "day", F.last("latest", ignorenulls=True).over(earlier_days).alias("carried")
+    )
+    # Arrivals at the very time of a departure count: the frame takes in rows of equal time.
+    so_far = Window.partitionBy("tailNumber", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = both.withColumn("arrival", F.max("arrival").over(so_far)).where(F.col("flight").isNotNull())
+    return same_day.join(carried, ["tailNumber", "day"]).withColumn("previous", F.coalesce("arrival", "carried"))
+
+
 def aircraft_turnarounds(events: DataFrame) -> DataFrame:
     """Each departure with the same aircraft's latest arrival at or before it.
 
@@ -35,15 +52,7 @@ def aircraft_turnarounds(events: DataFrame) -> DataFrame:
     departed = flown.where((F.col(KIND) == DEPARTURE) & F.col("departureTime").isNotNull()).distinct().select(
         "tailNumber", F.col("departureTime").alias("at"), F.struct("airline", "flightNumber", "startAirport").alias("flight")
     )
-    both = landed.unionByName(departed, allowMissingColumns=True).withColumn("day", F.to_date("at"))
-    earlier_days = Window.partitionBy("tailNumber").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = both.groupBy("tailNumber", "day").agg(F.max("arrival").alias("latest")).select(
-        "tailNumber", "day", F.last("latest", ignorenulls=True).over(earlier_days).alias("carried")
-    )
-    # Arrivals at the very time of a departure count: the frame takes in rows of equal time.
-    so_far = Window.partitionBy("tailNumber", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = both.withColumn("arrival", F.max("arrival").over(so_far)).where(F.col("flight").isNotNull())
-    previous = same_day.join(carried, ["tailNumber", "day"]).withColumn("previous", F.coalesce("arrival", "carried"))
+    previous = with_previous_arrival(landed, departed)
     landed_here = F.coalesce(F.array_contains("previous.airports", F.col("flight.startAirport")), F.lit(False))
     return previous.select(
         "flight.airline", "flight.flightNumber", "tailNumber", "flight.startAirport", F.col("at").alias("departureTime"),

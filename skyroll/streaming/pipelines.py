@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroll.operators.alerts import surge_alerts
+from skyroll.operators.decode import decode_flight_lines
 from skyroll.operators.enrich import either_endpoint_multiplicity, enrich_either_endpoint
 from skyroll.operators.rollup import daily_rollup, with_delays
 from skyroll.operators.windows import inbound_counts
@@ -49,3 +50,15 @@ def alert_pipeline(events: DataFrame, airports: DataFrame, band_minutes: int, mi
     weighted = either_endpoint_multiplicity(arr, airports)
     counts = inbound_counts(weighted, band_minutes, weight=F.col("pairs"))
     return surge_alerts(counts, airports, min_count)
+
+
+def deliver_once(messages: DataFrame, lateness: str = ROLLUP_LATENESS) -> DataFrame:
+    """Typed events of CSV-topic messages, each once however often and however late its message comes again.
+
+    Messages with the same bytes are one event. Its digest is kept until the watermark passes its
+    time; messages from before the watermark are dropped as late, so no repeat can count.
+    Messages without an event time are left out.
+    """
+    digest = F.unhex(F.sha2(F.col("value"), 256)).alias("_digest")
+    events = decode_flight_lines(messages.select("value", digest), keep=("_digest",)).where(F.col(EVENT_TIME).isNotNull())
+    return events.withWatermark(EVENT_TIME, lateness).dropDuplicates(["_digest", EVENT_TIME]).drop("_digest")
