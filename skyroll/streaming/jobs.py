@@ -58,10 +58,13 @@ def start_with_state_partitions(writer, spark: SparkSession, partitions: int | N
 
 def _show(batch: DataFrame, batch_id: int, title: str, rows: int | None = None) -> None:
     """Print a batch's number of rows and all of them, or the first `rows`."""
-    total = batch.count()
-    print(f"-------------------------------------------\n{title}: batch {batch_id}, {total} rows\n"
+    print(f"-------------------------------------------\n{title}: batch {batch_id}, {batch.count()} rows\n"
           "-------------------------------------------")
-    batch.show(total if rows is None else rows, truncate=False)
+    print(" | ".join(batch.columns))
+    shown = batch if rows is None else batch.limit(rows)
+    # one partition at a time, so the driver never holds the whole batch
+    for row in shown.select(*[F.col(f"`{c}`").cast("string") for c in batch.columns]).toLocalIterator():
+        print(" | ".join("NULL" if value is None else value for value in row))
 
 
 def start_daily_delay_job(

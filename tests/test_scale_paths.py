@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from skyroll.operators import dimension
+from skyroll.operators.alerts import alert_lead_times
 from skyroll.plans import feeds, flights
 from skyroll.sources.tables import spread
 
@@ -53,3 +54,16 @@ def test_app_arguments_are_validated():
     cfg = parse_args(["--band-minutes", "60", "--min-count", "2", "--sink-mode", "C", "--airports", "a.csv",
                       "--checkpoint-root", "c", "--input-path", "in", "--alert-path", "out", "--delays-path", "d"])
     assert cfg.sink_mode == "replace"
+
+
+def test_one_endless_alert_window_gives_a_row(spark):
+    """A window that ends in the year 9999 is looked at only where there are arrivals."""
+    start = "timestamp'2025-06-01 10:00:00'"
+    alerts = spark.sql(
+        f"SELECT {start} AS window_start, timestamp'9999-12-31 00:00:00' AS window_end, 'AAA' AS destAirport "
+        f"UNION ALL SELECT {start}, {start} + INTERVAL 10 MINUTES, 'BBB'"
+    )
+    arrivals = spark.sql(f"SELECT 'AAA' AS destAirport, {start} + INTERVAL 7 MINUTES AS orderColumn, 2 AS pairs")
+    found = {r.destAirport: r.reached_at for r in alert_lead_times(alerts, arrivals, 2).collect()}
+    assert found["AAA"].minute == 7 and found["BBB"] is None
+    assert alert_lead_times(alerts, arrivals.limit(0), 2).where("reached_at is null").count() == 2
