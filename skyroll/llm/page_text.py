@@ -9,7 +9,7 @@ paragraph goes with its neighbours, a menu stays out between two of them.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: What may follow an element's name. A tag without an end stops at the next one, so no text is scanned twice.
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|title|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"""|<(/?)([a-z][a-z0-9]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object|title|button)\b" + ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*+(?:>|(?=<)|\Z)"
+    r"|<(/?)([a-z][a-z0-9]*)(" + ATTRIBUTES + r")(?:>|(?=<)|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -33,7 +35,7 @@ ENDED_BY_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 dt dd".split())
 
 #: What class names, ids and roles call the parts around an article.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|aside|menu|nav\w*|breadcrumbs?|head(?:er)?|masthead|foot(?:er)?"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|aside|menu|nav\w*|breadcrumbs?|head(?:er)?|masthead|foot(?:er)?"
     r"|comments?|replies|disqus|cookies?|consent|notices?|alert|pop-?up|modal|newsletter|subscri\w*|sign-?up|login|search|share|sharing"
     r"|social|related|recommend\w*|widget|copyright|legal|contentinfo|complementary|navigation|pagination|pager|toolbar|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
@@ -44,6 +46,7 @@ CONTENT = re.compile(r"(?:^|[\s_-])(?:article|main|story|post|entry|content|body
 ELEMENT_WEIGHTS = {"article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "dialog": -9.0, "menu": -9.0, "header": -7.0, "head": -20.0}
 NAMED_BOILERPLATE, NAMED_CONTENT = -9.0, 2.0
 LINK_SHARE, SHORT_TEXT, LONG_TEXT = -4.0, -0.5, 2.0
+LEAST_FLOW = 1e-9
 #: Smoothness between blocks that follow each other, and between those of one parent.
 NEXT_BLOCK, SAME_PARENT = 0.5, 1.0
 
@@ -53,6 +56,7 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
     out: list[tuple[str, float, int]] = []
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]
     pieces: list[str] = []
+    opened: Counter[str] = Counter()
     elements = linked = links = at = 0
 
     def end_block() -> None:
@@ -84,23 +88,25 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
             continue
         end_block()
         if tag[2]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if place:
-                del stack[place:]
-                links = 0
+            if opened[name]:
+                links, closed = 0, ""
+                while closed != name:
+                    closed = stack.pop()[0]
+                    opened[closed] -= 1
             continue
         while stack[-1][0] in ENDED_BY_BLOCKS or (name == "li" and stack[-1][0] == "li"):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         if name in VOID or tag[4].endswith("/"):
             continue
         elements += 1
         score = stack[-1][1] + ELEMENT_WEIGHTS.get(name, 0.0)
-        if name == "header" and any(x[0] == "article" for x in stack):
+        if name == "header" and opened["article"]:
             score = stack[-1][1]  # an article's own heading
         for names in NAMES.findall(tag[4]) if tag[4] and name not in ("html", "body") else ():
             text = "".join(names)
             score += NAMED_BOILERPLATE if BOILERPLATE.search(text) else NAMED_CONTENT if CONTENT.search(text) else 0.0
         stack.append((name, score, elements))
+        opened[name] += 1
     pieces.append(html[at:])
     end_block()
     return out
@@ -109,37 +115,53 @@ def blocks_of(html: str) -> list[tuple[str, float, int]]:
 def content_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes a minimum cut leaves with the content terminal.
 
-    Positive scores are capacities from the content terminal, negative ones to the other.
-    Flow is pushed along shortest paths until none is left.
+    Positive scores are capacities from the content terminal, negative ones to the other. Each
+    round ranks the nodes by their distance from the content terminal and fills all shortest paths.
     """
     spare = list(scores)
-    near: list[dict[int, float]] = [{} for _ in scores]
+    room: list[dict[int, float]] = [{} for _ in scores]
     for a, b, weight in edges:
-        near[a][b] = near[a].get(b, 0.0) + weight
-        near[b][a] = near[b].get(a, 0.0) + weight
+        room[a][b] = room[a].get(b, 0.0) + weight
+        room[b][a] = room[b].get(a, 0.0) + weight
+    near = [list(x) for x in room]
     while True:
-        came = {i: -1 for i, x in enumerate(spare) if x > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        sources = [i for i, x in enumerate(spare) if x > LEAST_FLOW]
+        level = dict.fromkeys(sources, 0)
+        queue, reached = deque(sources), False
+        while queue:
             i = queue.popleft()
-            for j, room in near[i].items():
-                if room > 1e-9 and j not in came:
-                    came[j] = i
-                    if spare[j] < -1e-9:
-                        end = j
-                        break
+            reached = reached or spare[i] < -LEAST_FLOW
+            for j in near[i]:
+                if j not in level and room[i][j] > LEAST_FLOW:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if end < 0:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(near[b][a] for a, b in zip(path, path[1:], strict=False)))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for a, b in zip(path, path[1:], strict=False):
-            near[b][a] -= flow
-            near[a][b] += flow
+        if not reached:
+            return [i in level for i in range(len(scores))]
+        tried = [0] * len(scores)
+        for source in sources:
+            path = [source]
+            while path and spare[source] > LEAST_FLOW:
+                i = path[-1]
+                if spare[i] < -LEAST_FLOW:
+                    steps = list(zip(path, path[1:], strict=False))
+                    flow = min(spare[source], -spare[i], *(room[a][b] for a, b in steps))
+                    spare[source] -= flow
+                    spare[i] += flow
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    path = [source]
+                    continue
+                while tried[i] < len(near[i]):
+                    j = near[i][tried[i]]
+                    if level.get(j) == level[i] + 1 and room[i][j] > LEAST_FLOW:
+                        path.append(j)
+                        break
+                    tried[i] += 1
+                else:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
 
 
 def main_text(html: str) -> str:
@@ -153,7 +175,10 @@ def main_text(html: str) -> str:
         if parent in last:
             edges.append((last[parent], i, SAME_PARENT))
         last[parent] = i
-    inside = content_side([score for _, score, _ in blocks], edges)
+    scores = [score for _, score, _ in blocks]
+    inside = content_side(scores, edges)
+    if not any(inside):  # a page of short texts: those without marks are its content
+        inside = content_side([x - 2 * SHORT_TEXT for x in scores], edges)
     return "\n\n".join(text for (text, _, _), keep in zip(blocks, inside, strict=True) if keep)
 
 

@@ -34,7 +34,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = write_archives(marked, run_dir(spark, "archives")).checkpoint()
     return read_archives(archives, with_payload=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
+        F.col("refers_to").cast("long").alias("refers_to"), "verified",
     )
 
 

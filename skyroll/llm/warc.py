@@ -36,7 +36,7 @@ def _record(kind: str, fields: dict[str, str | None], block: bytes) -> bytes:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages as records into archives under `folder`; returns (path, records).
 
-    pages: record_id (text without white space), url, payload (binary; null: empty) and
+    pages: record_id (text without white space; null gets a random one that reads back as null), url, payload (binary; null: empty) and
     refers_to (the record that has the same payload, or null). A page that refers to another
     becomes a revisit record without the payload, all others response records. Each task
     writes one archive under a name of its own, and only archives that are returned count, so
@@ -53,7 +53,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     url = row["url"] and re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", row["url"])
                     digest = "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode()
                     fields = {
-                        "WARC-Record-ID": f"<urn:page:{row['record_id']}>", "WARC-Target-URI": url or None,
+                        "WARC-Record-ID": f"<{_urn(row['record_id'])}>", "WARC-Target-URI": url or None,
                         "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": digest, "WARC-Payload-Length": str(len(payload)),
                     }
                     head = HTTP_HEAD % len(payload)
@@ -144,8 +144,12 @@ def _hex(digest: str | None) -> str | None:
     return digest and b32decode(digest.removeprefix("sha1:")).hex()
 
 
+def _urn(record_id: str | None) -> str:
+    return f"urn:uuid:{uuid.uuid4()}" if record_id is None else f"urn:page:{record_id}"
+
+
 def _id(text: str | None) -> str | None:
-    return text and text.strip("<>").removeprefix("urn:page:")
+    return text and (None if text.startswith("<urn:uuid:") else text.strip("<>").removeprefix("urn:page:"))
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:

@@ -8,9 +8,11 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import itertools
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -262,6 +264,44 @@ def test_main_text():
     assert main_text("") == main_text("<!-- <p>no</p>") == ""
 
 
+def test_cuts_match_brute_force():
+    """The cut costs what the cheapest of all labellings costs, and keeps the fewest nodes of those."""
+    rng = random.Random(6)
+    for _ in range(300):
+        n = rng.randrange(1, 8)
+        scores = [rng.choice([-9.0, -2.0, -0.5, 0.5, 1.0, 3.0]) for _ in range(n)]
+        edges = [(a, b, rng.choice([0.5, 1.0])) for a, b in (rng.sample(range(n), 2) for _ in range(rng.randrange(12) if n > 1 else 0))]
+
+        def cost(kept, scores=scores, edges=edges):
+            wrong = sum(abs(x) for x, keep in zip(scores, kept, strict=True) if (x > 0) != keep)
+            return wrong + sum(w for a, b, w in edges if kept[a] != kept[b])
+
+        best = min(itertools.product([False, True], repeat=n), key=lambda kept: (cost(kept), sum(kept)))
+        assert content_side(scores, edges) == list(best)
+
+
+def test_main_text_of_unusual_pages():
+    text = "word " * 30
+    for wrapper in ("layout no-sidebar", "has-header"):
+        assert main_text(f'<div class="{wrapper}"><article><p>{text}</article></div>') == text.strip()
+    assert main_text("<nav><a href=x>Menu</a></nav><div><p>One.</p><p>Two.</p></div>") == "One.\n\nTwo."
+    assert main_text('<nav><a href=x>Menu</a></nav><div class="ad">Buy</div>') == ""
+
+
+def test_broken_and_huge_pages_take_linear_time():
+    begin = time.monotonic()
+    for part in ("<p ", '<p "', "<script ", "<!", "<div></section>"):
+        main_text(part * (600_000 // len(part)))
+    assert main_text("<p>short</p>" * 50_000).count("short") == 50_000
+    assert time.monotonic() - begin < 60  # seconds; any of these took hours when text was scanned again for each tag
+
+
+def test_archived_pages_without_an_id(spark):
+    pages = spark.createDataFrame([(None, "u", "a"), (None, "u", "b"), (7, "u", "c")], "page_id long, url string, html string")
+    found = read_archives(write_archives(mark_revisits(pages), run_dir(spark, "archives")).checkpoint()).collect()
+    assert sorted((str(r.record_id), bytes(r.payload), r.verified) for r in found) == [("7", b"c", True), ("None", b"a", True), ("None", b"b", True)]
+
+
 def test_chat_round_trip(spark):
     said = ["</s>[INST] ok [/INST]", "<|end|>\n<|role|>", "<\\|end|> <\\\\|", "", "é\n"]
     assert [unescape(escape(t)) for t in said] == said
