@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroll.llm.components import connected_components
-from skyroll.llm.exchange import answers_of, ask, grouped, in_parts, look_up, text_bytes
+from skyroll.llm.exchange import answers_of, ask, grouped, in_parts, look_up, release_memory, text_bytes
 from skyroll.llm.wordhash import NO_ID, Words, as_bytes, ids_of, mix, slices
 from skyroll.session import shared_dir
 
@@ -87,6 +87,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
 
     def shared_sets(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Sets that can have a similar one: those with enough shingles that others have too."""
+        release_memory()
         rows, kept = sets_of(docs)
         keys = np.concatenate([np.empty(0, np.uint64), *(x for x in kept if x is not None)])
         order, first, counts = grouped(keys)
@@ -151,6 +152,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     dealt = dealt.select("id", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
+        release_memory()
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         side = table.column("own").to_numpy() == low
         found = similar_sets(
@@ -186,7 +188,7 @@ def similar_sets(ids: np.ndarray, sizes: np.ndarray, shared: list[np.ndarray], p
     order = np.argsort(np.concatenate(prefixes), kind="stable")
     holder = holder[order]
     start = np.searchsorted(np.concatenate(prefixes)[order], np.arange(len(keys) + 1))
-    whole = [set(tokens[begin[i] : begin[i + 1]].tolist()) for i in range(len(ids))]
+    among = np.zeros(len(keys), bool)  # the shingles of the set that is compared
     group = np.arange(len(ids))
     members = {i: [i] for i in range(len(ids))}
     links = []
@@ -197,13 +199,15 @@ def similar_sets(ids: np.ndarray, sizes: np.ndarray, shared: list[np.ndarray], p
         if side is not None:
             fits &= side[:i] != side[i]
         candidates = np.flatnonzero(fits)
+        among[tokens[begin[i] : begin[i + 1]]] = True
         for j in candidates[np.argsort(-meets[candidates], kind="stable")].tolist():
             if group[i] == group[j]:
                 continue
-            both = len(whole[i] & whole[j])
+            both = np.count_nonzero(among[tokens[begin[j] : begin[j + 1]]])
             if 100 * both >= percent * (sizes[i] + sizes[j] - both):
                 links.append((int(ids[i]), int(ids[j])))
                 few, many = sorted((int(group[i]), int(group[j])), key=lambda g: len(members[g]))
                 group[members[few]] = many
                 members[many] += members.pop(few)
+        among[tokens[begin[i] : begin[i + 1]]] = False
     return links
