@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skyroll.llm.exchange import release_memory
 from skyroll.llm.wordhash import as_bytes, byte_values, slices, span_hashes
 
 STORED = "doc_id long, file_start long, n_tokens long, ids array<int>"
@@ -28,8 +29,8 @@ STRIPE_BYTES = 32 << 20
 GROUP_ROWS = 1000
 
 #: Text bytes encoded at a time, and pieces that a worker remembers.
-BATCH_BYTES = 4 << 20
-KNOWN_PIECES = 2_000_000
+BATCH_BYTES = 2 << 20
+KNOWN_PIECES = 1_000_000
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str, key: str = "doc_id", text: str = "text") -> None:
@@ -37,7 +38,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
 
     tokenizer_path: a byte-level BPE vocabulary of the tokenizers library. Its special tokens are
     ordinary text where a document contains them. Documents without id come first, those that
-    share an id in order of their text. A null or empty text has only the end id. Other columns
+    share an id in order of a hash of their text. A null or empty text has only the end id. Other columns
     are ignored.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_path)
@@ -57,8 +58,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
                     pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), ids),
                 ], names=["doc_id", "file_start", "n_tokens", "ids"])
                 start += int(lengths.sum())
+        release_memory()
 
-    ordered = rows.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # the hash spreads rows that share an id, and unlike the text is small enough for Spark's samples of the order
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     (
         ordered.mapInArrow(encode, STORED).write
         .option("maxRecordsPerFile", 0)  # one file per task, so that file_start counts from the file's first row

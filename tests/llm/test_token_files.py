@@ -55,7 +55,7 @@ def test_files_hold_all_documents_in_order(spark, vocabulary, tokenizer):
     found = read_token_files(spark, folder)
 
     start, want = 0, []
-    for key, text, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
+    for key, text in docs.orderBy("doc_id", F.xxhash64("text")).select("doc_id", "text").collect():
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         want.append((key, start, len(ids), ids))
         start += len(ids)
