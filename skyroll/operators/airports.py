@@ -3,11 +3,11 @@ static dimension against the events and the topic."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyroll.operators.dimension import bounded_broadcast
-from skyroll.schemas import AIRPORT_COLUMNS
+from skyroll.schemas import AIRPORT_COLUMNS, AIRPORT_SCHEMA
 
 
 POSITION_COLUMNS = ["timestamp", "partition", "offset"]
@@ -60,6 +60,41 @@ def airport_history(decoded: DataFrame) -> DataFrame:
     )
 
 
+def airport_records(current: DataFrame, airports: DataFrame, file_rows: DataFrame) -> DataFrame:
+    """The airport records of all three sources with `source`, `code` and the order in which they win.
+
+    current: latest_airport_records; file_rows: sources.airports.parse_airport_lines. `code` is the
+    IATA code in upper case without spaces around it, or null where that is not three letters.
+    The text '\\N' stands for a missing value and becomes null.
+    """
+    def tagged(rows: DataFrame, source: str, rank: int, order: Column) -> DataFrame:
+        return rows.select(*AIRPORT_COLUMNS, F.lit(source).alias("source"), F.lit(rank).alias("_rank"), order.cast("long").alias("_order"))
+
+    rows = (
+        tagged(current, "topic", 0, -F.unix_micros("updated_at"))
+        .unionByName(tagged(airports, "dimension", 1, F.col("airportID")))
+        .unionByName(tagged(file_rows, "file", 2, F.col("line_no")))
+    )
+    code = F.trim("IATA")
+    texts = {f.name for f in AIRPORT_SCHEMA if f.dataType.simpleString() == "string"} - {"IATA"}
+    return rows.select(
+        F.when(code.rlike(r"\A[A-Za-z]{3}\z"), F.upper(code)).alias("code"), "source", "_rank", "_order",
+        *[F.nullif(c, F.lit("\\N")).alias(c) if c in texts else c for c in AIRPORT_COLUMNS],
+    )
+
+
+def airport_master(records: DataFrame) -> DataFrame:
+    """One whole record per code from `airport_records`.
+
+    The topic's latest record wins, then the dimension's with the smallest id, then the file's
+    first line; records equal in that go by their first smaller field. A null comes last.
+    """
+    fields = [c for c in AIRPORT_COLUMNS if c != "IATA"]
+    order = F.struct("_rank", *[x for c in ("_order", *fields) for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
+    best = records.where(F.col("code").isNotNull()).groupBy("code").agg(F.min(F.struct(order.alias("o"), "source")).alias("r"))
+    return best.select(F.col("code").alias("IATA"), "r.source", *[F.col(f"r.o.{c}").alias(c) for c in fields])
+
+
 def unknown_airport_codes(events: DataFrame, airports: DataFrame) -> DataFrame:
     """Endpoint codes no airport row carries, with how often each is an origin and a destination.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroll.operators.airports import (
+    airport_master,
+    airport_records,
     airport_history as record_history,
     airport_dimension_issues as dimension_issues,
     airport_preview as preview,
@@ -14,12 +16,14 @@ from skyroll.operators.airports import (
     unknown_airport_codes as unknown_codes,
 )
 from skyroll.operators.decode import decode_airport_json
-from skyroll.plans.feeds import DECODE_AIRPORT_UPDATES_SQL
+from skyroll.plans.feeds import DECODE_AIRPORT_UPDATES_SQL, PARSE_AIRPORT_LINES_SQL, parse_airport_lines
 from skyroll.operators.enrich import enrich_either_endpoint, enrich_origin, enrich_origin_rows
 from skyroll.operators.rollup import daily_rollup, with_delays
 from skyroll.operators.stats import arrival_delay_quantiles, distinct_tails_per_day
 from skyroll.operators.windows import arrivals, inbound_counts
-from skyroll.session import shared_dir, use_utc
+from skyroll.schemas import AIRPORT_COLUMNS
+from skyroll.session import run_dir, shared_dir, use_utc
+from skyroll.sinks.snapshots import SnapshotTable
 from skyroll.sources.tables import load_table
 
 BAND_MINUTES = 60
@@ -153,6 +157,37 @@ FROM p GROUP BY 1, 2
 """
 
 
+def airport_master_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One stored record per airport code out of the topic, the dimension and the supplementary file.
+
+    Lookups against it neither miss a code that any source has nor repeat an event. Records
+    without a usable code are written to a table beside it.
+    """
+    work = run_dir(spark, "airport-master")
+    records = airport_records(
+        latest_airport_records(spark, tables_dir), _table(spark, tables_dir, "airports"), parse_airport_lines(spark, tables_dir)
+    )
+    records.where("code is null").select("source", *AIRPORT_COLUMNS).write.parquet(f"{work}/rejected")
+    merged = airport_master(records)
+    table = SnapshotTable(spark, f"{work}/airports", merged.schema)
+    table.publish(merged)
+    return table.read()
+
+
+_RECORD_FIELDS = [c for c in AIRPORT_COLUMNS if c != "IATA"]
+_TEXT_FIELDS = ["name", "city", "country", "ICAO", "DST", "timezoneName", "type", "state"]
+
+AIRPORT_MASTER_JOB_SQL = """
+WITH r AS (
+  SELECT 'topic' AS source, 0 AS k, -epoch_us(updated_at) AS o, {columns} FROM ({latest})
+  UNION ALL SELECT 'dimension', 1, airportID, {columns} FROM airports
+  UNION ALL SELECT 'file', 2, line_no, {columns} FROM ({lines})),
+c AS (SELECT * REPLACE (upper(trim(IATA, ' ')) AS IATA, {cleaned}) FROM r WHERE regexp_full_match(trim(IATA, ' '), '[A-Za-z]{{3}}'))
+SELECT IATA, source, {fields} FROM c
+QUALIFY row_number() OVER (PARTITION BY IATA ORDER BY k, o NULLS LAST, {order}) = 1
+"""
+
+
 def inbound_window_counts_once(spark: SparkSession, tables_dir: str, band_minutes: int = BAND_MINUTES) -> DataFrame:
     """Sliding-window inbound counts with each arrival counted once (no airport join)."""
     ev = arrivals(_table(spark, tables_dir, "flight_events").select(
@@ -189,6 +224,10 @@ def approx_distinct_tails_per_day(spark: SparkSession, tables_dir: str) -> DataF
 
 
 LATEST_AIRPORT_RECORDS_SQL = LATEST_AIRPORT_RECORDS_SQL.format(decoded=DECODE_AIRPORT_UPDATES_SQL)
+AIRPORT_MASTER_JOB_SQL = AIRPORT_MASTER_JOB_SQL.format(
+    latest=LATEST_AIRPORT_RECORDS_SQL, lines=PARSE_AIRPORT_LINES_SQL, columns=", ".join(AIRPORT_COLUMNS), fields=", ".join(_RECORD_FIELDS),
+    cleaned=", ".join(f"nullif({c}, '\\N') AS {c}" for c in _TEXT_FIELDS), order=", ".join(f"{c} NULLS LAST" for c in _RECORD_FIELDS),
+)
 AIRPORT_SOURCE_CONFLICTS_SQL = AIRPORT_SOURCE_CONFLICTS_SQL.format(latest=LATEST_AIRPORT_RECORDS_SQL)
 
 ENRICH_ORIGIN_AIRPORT_SQL = f"""

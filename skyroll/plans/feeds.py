@@ -16,7 +16,8 @@ from skyroll.operators.decode import (
 )
 from skyroll.operators.quality import decode_problems, json_quarantine, late_arrivals
 from skyroll.schemas import AIRPORT_SCHEMA, EVENT_FIELDS
-from skyroll.session import run_dir, use_utc
+from skyroll.session import run_dir, shared_dir, use_utc
+from skyroll.sinks.topics import write_topic
 from skyroll.sources.airports import parse_airport_lines as airport_line_rows
 from skyroll.sources.files import event_file_lines as file_lines_without_header
 from skyroll.sources.tables import load_table
@@ -205,6 +206,28 @@ def line_hash_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("file_path", "line_no", java_string_hash(F.col("line")).alias("key"))
 
 
+def resend_lost_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed event lines that never reached the CSV topic, published to it again as keyed messages."""
+    lines, messages = event_file_lines(spark, tables_dir), _table(spark, tables_dir, "flight_messages")
+    return resend_lost_lines(lines, messages, path=f"{run_dir(spark, 'resent-lines')}/topic")
+
+
+def resend_lost_lines(lines: DataFrame, messages: DataFrame, **topic) -> DataFrame:
+    """Publish each line whose text no message has, and return what was published.
+
+    lines: file_path, line_no, value; messages: value; topic: where to, as sinks.topics.write_topic
+    takes it. Texts are compared byte by byte. One copy in the topic is enough for all equal lines,
+    so a second run on the grown topic sends nothing.
+    """
+    shared_dir(lines.sparkSession)
+    arrived = messages.select(F.col("value").cast("binary").alias("_text")).where("_text is not null").distinct()
+    lost = lines.join(arrived, F.col("value").cast("binary") == F.col("_text"), "left_anti")
+    # kept as sent: the result must not change once the lines are in the topic
+    lost = lost.select("file_path", "line_no", java_string_hash(F.col("value")).alias("key"), "value").checkpoint()
+    write_topic(lost.select("key", "value"), **topic)
+    return lost
+
+
 def event_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each CSV message's event-time text (item 23) and its date text when it has the exact layout."""
     text = F.col("value").cast("string")
@@ -299,6 +322,12 @@ def java_hash_sql(text: str) -> str:
     return f"CAST(CASE WHEN {folded} >= 2147483648 THEN {folded} - 4294967296 ELSE {folded} END AS VARCHAR)"
 
 
+RESEND_LOST_LINES_JOB_SQL = f"""
+WITH l AS ({EVENT_FILE_LINES_SQL})
+SELECT file_path, line_no, {java_hash_sql('value')} AS key, value FROM l
+WHERE encode(value) NOT IN (SELECT value FROM flight_messages WHERE value IS NOT NULL)
+"""
+
 LINE_HASH_KEY_SQL = f"""
 SELECT file_path, line_no, {java_hash_sql('line')} AS key FROM flight_file_lines
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroll.operators.alerts import alert_messages, surge_alerts as surge_alert_rows
+from skyroll.operators.alerts import alert_messages, alert_threshold_sweep as threshold_sweep, surge_alerts as surge_alert_rows
 from skyroll.operators.enrich import either_endpoint_multiplicity, enrich_either_endpoint as either_endpoint
 from skyroll.operators.rollup import daily_movement_counts as movement_counts
 from skyroll.operators.rollup import daily_rollup, delay_causes, rollup_by_state, with_delays
@@ -18,6 +18,8 @@ from skyroll.sources.tables import load_table
 
 BAND_MINUTES = 60
 MIN_COUNT = 2
+SWEEP_BANDS = [15, 30, 60, 120, 240]
+SWEEP_COUNTS = [1, 2, 3, 5, 10, 20]
 
 _EVENT_KEEP = ["airline", "flightNumber", "tailNumber", "startAirport", "destAirport", "orderColumn", "infoType"]
 
@@ -173,6 +175,30 @@ WHERE c.filteredIncomingFlightsCount >= {min_count}
 SURGE_ALERTS_SQL = _alerts_sql(MIN_COUNT)
 
 
+def alert_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many surge alerts each choice of band width and threshold would raise, to help choose both."""
+    ev = arrivals(_events(spark, tables_dir).select(
+        "flightNumber", "startAirport", "destAirport", "orderColumn", "scheduledArrivalTime", "infoType"))
+    return threshold_sweep(either_endpoint_multiplicity(ev, _airports(spark, tables_dir)), SWEEP_BANDS, SWEEP_COUNTS, weight=F.col("pairs"))
+
+
+_SWEEP_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {band} AS band_minutes, window_start, destAirport, filteredIncomingFlightsCount AS n FROM ({_inbound_sql(_ARRIVAL_PAIRS, band)})"
+    for band in SWEEP_BANDS
+)
+
+ALERT_THRESHOLD_SWEEP_SQL = f"""
+WITH c AS ({_SWEEP_COUNTS_SQL}),
+p AS (SELECT unnest({SWEEP_BANDS}) AS band_minutes), t AS (SELECT unnest({SWEEP_COUNTS}) AS min_count),
+a AS (SELECT c.*, min_count FROM c JOIN t ON n >= min_count),
+d AS (SELECT band_minutes, min_count, max(n) AS busiest FROM (
+  SELECT band_minutes, min_count, count(*) AS n FROM a GROUP BY 1, 2, CAST(window_start AS DATE)) GROUP BY 1, 2),
+s AS (SELECT band_minutes, min_count, count(*) AS alerts, count(DISTINCT struct_pack(x := destAirport)) AS destinations FROM a GROUP BY 1, 2)
+SELECT band_minutes, min_count, coalesce(alerts, 0) AS alerts, coalesce(destinations, 0) AS destinations, coalesce(busiest, 0) AS busiest_day_alerts
+FROM p CROSS JOIN t LEFT JOIN s USING (band_minutes, min_count) LEFT JOIN d USING (band_minutes, min_count)
+"""
+
+
 def alert_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surge alerts (N = 1) as messages: key = IATA, value = compact JSON of the alert row."""
     return alert_messages(surge_alerts(spark, tables_dir, BAND_MINUTES, 1))

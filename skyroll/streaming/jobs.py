@@ -20,7 +20,7 @@ from skyroll.operators.alerts import alert_messages
 from skyroll.operators.airports import latest_by_position
 from skyroll.operators.decode import decode_airport_json, decode_flight_json, decode_flight_lines
 from skyroll.operators.enrich import enrich_origin
-from skyroll.operators.flight_status import event_statuses, flight_statuses
+from skyroll.operators.flight_status import CHANGE_COLUMNS, event_statuses, flight_statuses, merged_statuses
 from skyroll.operators.quality import json_quarantine_reason, line_quarantine_reason
 from skyroll.schemas import EVENT_COLUMNS
 from skyroll.sinks.topics import topic_stream_writer
@@ -352,17 +352,25 @@ def start_flight_status_job(
     table,
     *,
     checkpoint: str,
+    changes_path: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep one row per flight with its current status in a snapshot table.
+    """Keep one row per flight with its current status in a stored table.
 
-    Each batch is reduced to its flights and merged with the table, which is published
-    atomically; a repeated batch changes nothing. The table is written whole each time: it is
-    meant for the flights that staff follow. `table` is a sinks.snapshots.SnapshotTable with
-    operators.flight_status.STATUS_SCHEMA.
+    Each batch is reduced to its flights, and only the parts of the table that hold them are
+    written again; a repeated batch changes nothing. `table` is a sinks.parted_table.PartedTable
+    with operators.flight_status.STATUS_SCHEMA and FLIGHT_KEY. With `changes_path`, the rows
+    that a batch added or altered are logged there with their earlier status and with
+    `delivered`, the latest message time of the batch; events then need a column `timestamp`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.publish(flight_statuses(table.read().unionByName(flight_statuses(event_statuses(batch)))))
+        def log_changes(merged: DataFrame) -> None:
+            delivered = batch.agg(F.max("timestamp").alias("t")).first().t
+            changed = merged.where("changed").select(*CHANGE_COLUMNS)
+            write_batch(changed.withColumn("delivered", F.lit(delivered).cast("timestamp")), batch_id, changes_path)
+
+        fresh = flight_statuses(event_statuses(batch))
+        table.update(fresh, merged_statuses, batch_id, log_changes if changes_path else None)
 
     return (
         events.writeStream.foreachBatch(handle)

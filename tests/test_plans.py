@@ -3,6 +3,8 @@ path, and filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from skyroll.plans import dimension, feeds, flights
 
 
@@ -41,3 +43,14 @@ def test_dimension_broadcast_once_for_both_endpoints(spark, sf01):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in final
+
+
+def test_resent_lines_are_sent_once(spark, tmp_path):
+    from skyroll.plans.feeds import resend_lost_lines
+
+    lines = spark.createDataFrame([("f", 1, "a"), ("f", 2, "b"), ("g", 1, "b"), ("g", 2, ""), ("g", 3, "A ")], "file_path string, line_no int, value string")
+    topic = spark.createDataFrame([("a",), ("a",), (None,)], "value string").select(F.col("value").cast("binary"))
+    sent = resend_lost_lines(lines, topic, path=str(tmp_path / "topic"))
+    assert sorted(r.value for r in sent.collect()) == ["", "A ", "b", "b"]
+    grown = topic.union(spark.read.parquet(str(tmp_path / "topic")).select(F.col("value").cast("binary")))
+    assert resend_lost_lines(lines, grown, path=str(tmp_path / "topic")).count() == 0

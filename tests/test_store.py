@@ -7,8 +7,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from skyroll.schemas import ROLLUP_SCHEMA, STORED_ROLLUP_SCHEMA
 from skyroll.sinks.delay_table import FileDelayTable
+from skyroll.sinks.parted_table import PartedTable
 from skyroll.sinks.snapshots import SnapshotTable
 
 D1, D2 = dt.datetime(2025, 6, 1), dt.datetime(2025, 6, 2)
@@ -59,3 +62,26 @@ def test_replaced_snapshots_are_removed_after_their_time(spark):
             table.publish(rows)
         assert len([n for n in os.listdir(f"{path}/{keep}") if n.startswith("snapshot-")]) == left
         assert table.read().count() == 1
+
+
+def test_updates_write_only_the_parts_they_touch(spark):
+    path = tempfile.mkdtemp(prefix="parted-")
+    rows = spark.range(2000).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    table = PartedTable(spark, path, rows.schema, ["k"], parts=16, keep_seconds=0)
+    seen = []
+
+    def latest(stored, fresh):
+        return stored.unionByName(fresh).groupBy("part", "k").agg(F.max("v").alias("v"))
+
+    table.update(rows, latest, 0)
+    before = table._state()["folders"]
+    one = spark.createDataFrame([(7, 5), (None, 1)], "k long, v int")
+    for _ in range(2):  # the second time, the batch is a repeated one
+        table.update(one, latest, 1, lambda merged: seen.append(merged.count()))
+    again = PartedTable(spark, path, rows.schema, ["k"], parts=99)
+    assert len(seen) == 1 and seen[0] < 500
+    assert len(set(before.values()) - set(again._state()["folders"].values())) <= 2
+    found = dict(map(tuple, again.read().collect()))
+    assert len(found) == 2001 and found[7] == 5 and found[None] == 1 and found[8] == 0
+    again.update(one.limit(0), latest, 2)
+    assert again.read().count() == 2001
