@@ -20,8 +20,10 @@ from skyroll.llm.exchange import answers_of, ask, grouped, in_parts, look_up, re
 from skyroll.llm.wordhash import NO_ID, Words, as_bytes, ids_of, mix, slices
 from skyroll.session import shared_dir
 
-#: Documents that one task compares; larger groups are compared block by block.
+#: Documents that one task compares; larger groups are dealt into blocks.
 BLOCK_DOCS = 8_000
+#: How often a large group is dealt anew before what is left of it is compared block with block.
+DEALS = 3
 #: The longest extension of a prefix, and what verifying a pair costs in list entries.
 MOST_MATCHES = 12
 VERIFY_COST = 30
@@ -142,14 +144,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
                 owners.append(np.full(len(keys[-1]), doc))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, owners)], names=["key", "id"])
 
-    prefix = able.mapInArrow(prefixes, "key long, id long")
-    least = prefix.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b < most").select("key", "b")
-    meetings = prefix.join(least, "key").select(F.col("id").alias("a"), "b").where("a <> b").distinct()
-    groups = connected_components(meetings)
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = groups.join(blocks, "component").select(F.col("node").alias("id"), "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("id", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    def dealt(groups: DataFrame, deal: int, whole: bool) -> DataFrame:
+        """The blocks that each document is compared in: its own, or with `whole` every pair with its own."""
+        own = F.pmod(F.xxhash64("node", F.lit(deal)), F.col("blocks")).cast("int")
+        others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)) if whole else own
+        placed = groups.select(F.col("node").alias("id"), "component", own.alias("own"), others.alias("other"))
+        return placed.select("id", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
         release_memory()
@@ -161,7 +161,37 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         )
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return able.join(dealt, "id").groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    prefix = able.mapInArrow(prefixes, "key long, id long")
+    found = sets.sparkSession.createDataFrame([], "a long, b long")
+    for deal in range(DEALS + 1):
+        groups = connected_components(_meetings(prefix))
+        groups = groups.join(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks")), "component")
+        large = groups.where("blocks > 1")
+        whole = deal == DEALS or large.isEmpty()
+        links = able.join(dealt(groups, deal, whole), "id").groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+        if whole:
+            break
+        found = found.union(links).checkpoint()
+        prefix = _unsettled(prefix.join(large.select(F.col("node").alias("id")), "id"), found).checkpoint()
+    return found.union(links)
+
+
+def _meetings(prefix: DataFrame) -> DataFrame:
+    """(a, b): each document with the smallest one that has a prefix shingle of it."""
+    least = prefix.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b < most").select("key", "b")
+    return prefix.join(least, "key").select(F.col("id").alias("a"), "b").where("a <> b").distinct()
+
+
+def _unsettled(prefix: DataFrame, links: DataFrame) -> DataFrame:
+    """The prefix shingles of documents that links do not connect yet: only these can still show a new link.
+
+    Most near copies in a large group meet others in any block, so dealing the group anew a few
+    times connects them, and its cost grows with the group and not with its pairs.
+    """
+    known = prefix.join(connected_components(links), F.col("id") == F.col("node"), "left")
+    known = known.select("key", "id", F.coalesce("component", "id").alias("cluster"))
+    apart = known.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low < high").select("key")
+    return known.join(apart, "key").select("key", "id")
 
 
 def similar_sets(ids: np.ndarray, sizes: np.ndarray, shared: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:

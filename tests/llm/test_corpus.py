@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import distinct_documents
-from skyroll.llm import exchange, suffix_dedup
+from skyroll.llm import exchange, jaccard_join, suffix_dedup
 from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.chat import escape, format_conversations, read_back, read_turns, turn_spans, unescape
 from skyroll.llm.components import connected_components
@@ -124,7 +124,11 @@ def test_strings_around_a_common_line_are_spread(spark, monkeypatch):
     assert {r.doc_id: r.kept for r in found} == kept
 
 
-def test_near_duplicates_match_brute_force(docs, rows):
+@pytest.mark.parametrize(("block", "deals"), [(8000, 3), (4, 0), (4, 2)])
+def test_near_duplicates_match_brute_force(docs, rows, monkeypatch, block, deals):
+    """Small blocks stand for groups with very many near copies."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block)
+    monkeypatch.setattr(jaccard_join, "DEALS", deals)
     sets = []
     for i, text in rows:
         words = _data(text).translate(LOWER).split()
