@@ -75,6 +75,21 @@ def test_alerts_come_while_their_window_is_open(spark):
     assert found[2] == [*first, (at(10 + 5 * minute), at(10 + 15 * minute), "BBB", at(10 + 8.6 * minute), 2)]
 
 
+def state_rows(stream):
+    """How many groups a stream keeps in its state after its first batch."""
+    work = run_dir(stream.sparkSession, "state")
+    query = stream.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint").trigger(**ONCE).start()
+    query.awaitTermination()
+    return query.recentProgress[0].stateOperators[0].numRowsTotal
+
+
+def test_windows_of_many_airports_share_their_state(spark):
+    path = f"{run_dir(spark, 'many')}/in"
+    events_of(spark, [flight(n, "A", at(10.1), 11, destAirport=f"B{n}") for n in range(300)]).coalesce(1).write.parquet(path)
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(path)
+    assert 1 <= state_rows(early_alerts(events, golden.airports(spark).limit(0), 60, 2)) <= 8
+
+
 def test_repeating_batches_changes_neither_late_rows_nor_totals(spark):
     """The same messages under a new checkpoint replay the same batches into the same folders."""
     out, topic = run_dir(spark, "late"), run_dir(spark, "topic")
