@@ -90,6 +90,12 @@ def test_windows_of_many_airports_share_their_state(spark):
     assert 1 <= state_rows(early_alerts(events, golden.airports(spark).limit(0), 60, 2)) <= 8
 
 
+def test_flights_of_the_same_hours_share_their_state(spark):
+    path = f"{run_dir(spark, 'many')}/in"
+    events_of(spark, [flight(n, "D", at(8.5)) for n in range(300)]).coalesce(1).write.parquet(path)
+    assert 1 <= state_rows(overdue_flights(spark.readStream.schema(EVENT_SCHEMA).parquet(path), 90)) <= 4
+
+
 def test_repeating_batches_changes_neither_late_rows_nor_totals(spark):
     """The same messages under a new checkpoint replay the same batches into the same folders."""
     out, topic = run_dir(spark, "late"), run_dir(spark, "topic")
