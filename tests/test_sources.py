@@ -3,6 +3,8 @@ headers, CR line ends and empty lines; an airport CSV file; a topic round trip."
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import tempfile
 
@@ -47,6 +49,17 @@ def test_large_event_files_are_numbered_across_splits(spark):
     assert rows == {(name, i, line) for name, lines in files.items() for i, line in enumerate(lines) if i >= 2}
 
 
+def test_a_small_event_file_is_numbered_without_a_shuffle(spark):
+    d = tempfile.mkdtemp(prefix="files-")
+    _write(os.path.join(d, "a.csv"), f"{EVENT_HEADER}\nline a1\n\nline a3\n")
+    read = read_event_files(spark, d)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        read.explain()
+    assert "FileScan" in plan.getvalue() and "Exchange" not in plan.getvalue()
+    assert sorted((r.line_no, r.value) for r in read.collect()) == [(1, "line a1"), (2, ""), (3, "line a3")]
+
+
 def test_airport_csv_file_matches_line_parser(spark):
     d = tempfile.mkdtemp(prefix="airports-")
     lines = [
