@@ -6,12 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
 from skyroll.operators.decode import decode_flight_lines
 from skyroll.plans import feeds, flights, streams
 from skyroll.schemas import EVENT_COLUMNS, EVENT_SCHEMA, ROLLUP_COLUMNS, ROLLUP_KEY
+from skyroll.sources.files import stream_event_file_dir
+from skyroll.streaming import jobs
 from skyroll.streaming.changes import last_per_key, last_snapshot, read_log
 from skyroll.streaming.jobs import start_rollup_stream
 from skyroll.streaming.pipelines import alert_pipeline, rollup_pipeline
@@ -243,3 +246,21 @@ def test_flight_status_ignores_order_and_repeats(spark, sf001):
     merged = flight_statuses(flight_statuses(late).unionByName(flight_statuses(rows)).unionByName(flight_statuses(early)))
     assert whole.count() > 0
     assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
+
+
+def test_ingested_lines_are_logged_while_they_are_published(spark, monkeypatch):
+    d = tempfile.mkdtemp(prefix="ingest-")
+    os.mkdir(f"{d}/landing")
+    with open(f"{d}/landing/a.csv", "w", encoding="utf-8") as file:
+        file.write("header\nline 1\nline 2\n")
+    both, write = threading.Barrier(2), jobs.write_batch
+
+    def write_together(*args):
+        both.wait(timeout=30)
+        write(*args)
+
+    monkeypatch.setattr(jobs, "write_batch", write_together)
+    jobs.start_file_ingest(stream_event_file_dir(spark, f"{d}/landing"), checkpoint=f"{d}/checkpoint", log_path=f"{d}/log", path=f"{d}/topic",
+                           trigger={"availableNow": True}).awaitTermination()
+    for folder in ("log", "topic"):
+        assert sorted(r.value for r in spark.read.parquet(f"{d}/{folder}").collect()) == ["line 1", "line 2"]
