@@ -11,6 +11,8 @@ FLIGHT_KEY = ["airline", "flightNumber", "startAirport", "destAirport", "schedul
 #: A flight has the last of these that any of its events gives it.
 STATUSES = ["scheduled", "departed", "arrived", "diverted", "cancelled"]
 TIMES = ["departureTime", "arrivalTime", "last_event"]
+#: What `event_statuses` reads of an event.
+EVENT_STATUS_COLUMNS = [*FLIGHT_KEY, "cancelled", "diverted", KIND, "departureTime", "arrivalTime", "orderColumn"]
 STATUS_SCHEMA = (
     "airline string, flightNumber int, startAirport string, destAirport string, scheduledDepartureTime timestamp, "
     "status string, departureTime timestamp, arrivalTime timestamp, last_event timestamp"

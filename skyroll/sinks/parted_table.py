@@ -4,7 +4,8 @@ Rows are dealt to a fixed number of parts by the hash of their key. An update re
 writes only the parts that its rows fall into; a small pointer file, swapped atomically,
 says which folder holds each part. So what an update writes follows its own rows and not
 the size of the table, as long as there are many more parts than keys in an update, or
-the updated keys are close together.
+the updated keys are close together. For the latter, name a time in the key: rows of one day
+then share a few parts, and an update of a few days leaves the other parts alone.
 """
 
 from __future__ import annotations
@@ -21,12 +22,21 @@ from pyspark.sql.types import StructType
 from skyroll.sinks.snapshots import SnapshotTable
 
 
+#: Parts that the rows of one day share in a table dealt out by time.
+DAY_PARTS = 4
+
+
 class PartedTable(SnapshotTable):
-    """`parts` is fixed by the first update; later table objects take it from the stored table."""
+    """`parts` is fixed by the first update; later table objects take it from the stored table.
+
+    `time` names a timestamp in the key by whose days rows are dealt out. All objects of one table need the same.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], parts: int = 64, keep_seconds: float = 3600):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], parts: int = 64, keep_seconds: float = 3600,
+                 time: str | None = None):
         super().__init__(spark, path, schema, keep_seconds)
         self.key = key
+        self.time = time
         self.parts = parts
         self._written: set[str] = set()  # folders of parts that this object wrote and that are current
 
@@ -59,7 +69,10 @@ class PartedTable(SnapshotTable):
         state = self._state()
         if state["batch"] is not None and batch_id <= state["batch"]:
             return
-        part = F.pmod(F.xxhash64(*self.key), F.lit(state["parts"])).cast("int").alias("part")
+        place = F.xxhash64(*self.key)
+        if self.time:
+            place = F.coalesce(F.unix_date(F.to_date(self.time)), F.lit(0)) * DAY_PARTS + F.pmod(place, F.lit(DAY_PARTS))
+        part = F.pmod(place, F.lit(state["parts"])).cast("int").alias("part")
         rows = rows.select("*", part).persist()
         try:
             touched = [r.part for r in rows.select("part").distinct().collect()]  # at most `parts` numbers

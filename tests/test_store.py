@@ -85,3 +85,17 @@ def test_updates_write_only_the_parts_they_touch(spark):
     assert len(found) == 2001 and found[7] == 5 and found[None] == 1 and found[8] == 0
     again.update(one.limit(0), latest, 2)
     assert again.read().count() == 2001
+
+
+def test_an_update_of_one_day_leaves_the_parts_of_other_days(spark):
+    rows = spark.range(600).select((F.lit(D1) + F.make_interval(days=(F.col("id") % 10).cast("int"))).alias("t"), "id")
+    table = PartedTable(spark, tempfile.mkdtemp(prefix="parted-"), rows.schema, ["t", "id"], time="t")
+
+    def distinct(stored, fresh):
+        return stored.unionByName(fresh).distinct()
+
+    table.update(rows, distinct, 0)
+    before = set(table._state()["folders"].values())
+    table.update(rows.where(F.col("t") == F.lit(D2)), distinct, 1)
+    assert len(before) == 40 and len(before - set(table._state()["folders"].values())) == 4
+    assert table.read().exceptAll(rows).count() == 0 and table.read().count() == 600
