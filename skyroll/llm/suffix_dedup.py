@@ -3,10 +3,10 @@
 The suffixes of the corpus are ordered in independent ranges. Each string of `width` bytes
 is filed under the smallest hash among its short grams, so equal strings always meet in the
 same range, and neighbouring strings that share this gram travel as one fragment. A range
-builds the Burrows-Wheeler transform of its distinct fragments column by column, with the
-common prefixes; suffixes that share `width` bytes are then neighbours, and the smallest
-document id among them owns the string. Where very many fragments share a gram, as around a
-licence line between different texts, each string is filed under the hash of all its bytes.
+sorts the suffixes of its distinct fragments that have `width` bytes or more by that many
+bytes; those that share them are then neighbours, and the smallest document id among them
+owns the string. Where very many fragments share a gram, as around a licence line between
+different texts, each string is filed under the hash of all its bytes.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from skyroll.llm.collection_bwt import sorted_suffixes
 from skyroll.llm.exchange import (
     answers_of, ask, from_planes, grouped, in_parts, look_up, release_memory, text_bytes, to_planes,
 )
+from skyroll.llm.suffix_order import sorted_suffixes, word_columns
 from skyroll.llm.wordhash import NO_ID, as_bytes, byte_values, ids_of, mix, slices, span_hashes
 
 #: Bytes of the grams under which strings are filed: 16 and a smaller power of two.
@@ -125,21 +125,18 @@ def repeated_substrings(docs: DataFrame, width: int = 50, with_text: bool = True
         asking = np.repeat(table.column("part").to_numpy(), [len(x) for x in table.column("lengths").to_pylist()])
         sizes = [sum(x) for x in table.column("lengths").to_pylist()]
         texts = [pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table.column("texts").to_pylist(), sizes, strict=True)]
-        symbols = np.frombuffer(b"".join(texts), np.uint8) + np.uint8(1)
+        data = np.frombuffer(b"".join(texts), np.uint8)
         starts = np.cumsum(lengths) - lengths
         order, first, counts = grouped(marks)
         pick = order[first]
         earliest = np.minimum.reduceat(firsts[order], first)
-        string, left, common = sorted_suffixes(symbols, starts[pick], lengths[pick])
-        full = np.flatnonzero(left >= width)
-        string, offset, group = string[full], lengths[pick][string[full]] - left[full], np.cumsum(common < width)[full]
-        if len(group) == 0:
-            return _table(again, OWNERS)
-        owner = earliest[string]
-        begin = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        owner = np.repeat(np.minimum.reduceat(owner, begin), np.diff(np.append(begin, len(group))))
-        by_text = np.argsort(string.astype(np.int64) * 256 + offset)
-        string, offset, owner = string[by_text], offset[by_text], owner[by_text]
+        data, lengths = data[_spread(starts[pick], lengths[pick])], lengths[pick]
+        strings = lengths - width + 1
+        suffix, differs = sorted_suffixes(word_columns(data, width), np.cumsum(lengths) - lengths, strings)
+        string, offset = np.repeat(np.arange(len(pick)), strings), _spread(np.zeros(len(pick), np.int64), strings)
+        begin = np.flatnonzero(differs)
+        owner = np.empty(len(suffix), np.int64)
+        owner[suffix] = np.repeat(np.minimum.reduceat(earliest[string[suffix]], begin), np.diff(np.append(begin, len(suffix))))
         run = np.flatnonzero(np.concatenate(([True], (string[1:] != string[:-1]) | (owner[1:] != owner[:-1]))))
         run_end = offset[np.append(run[1:], len(owner)) - 1] + 1
         # each asking part hears of the runs that are owned by an earlier document than its own

@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import distinct_documents
-from skyroll.llm import exchange, jaccard_join, suffix_dedup
+from skyroll.llm import exchange, jaccard_join, suffix_dedup, suffix_order
 from skyroll.llm.byte_bpe import decode_tokens, encode_texts
 from skyroll.llm.chat import escape, format_conversations, read_back, read_turns, turn_spans, unescape
 from skyroll.llm.components import connected_components
@@ -104,6 +104,20 @@ def test_repeated_substrings_match_brute_force(docs, rows):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == expected
 
 
+@pytest.mark.parametrize("width", [32, 50])
+def test_only_suffixes_of_full_width_are_ordered(width):
+    rng = random.Random(3)
+    strings = [bytes(rng.choices(b"a\x00\xff", (9, 1, 1), k=rng.randrange(width, 80))) for _ in range(40)] + [b"a" * 80] * 2
+    lengths = np.array([len(x) for x in strings])
+    order, differs = suffix_order.sorted_suffixes(
+        suffix_order.word_columns(np.frombuffer(b"".join(strings), np.uint8), width), np.cumsum(lengths) - lengths, lengths - width + 1)
+    heads = [x[i : i + width] for x in strings for i in range(len(x) - width + 1)]
+    assert sorted(order.tolist()) == list(range(len(heads)))
+    found = [heads[i] for i in order]
+    assert found == sorted(heads)
+    assert differs.tolist() == [k == 0 or found[k - 1] != x for k, x in enumerate(found)]
+
+
 def test_strings_around_a_common_line_are_spread(spark, monkeypatch):
     """Small parts and ranges stand for a large corpus; no range may get all the line's contexts."""
     rng = random.Random(11)
