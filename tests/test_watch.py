@@ -57,6 +57,13 @@ def test_overdue_flights_are_reported_once_and_in_time(spark):
     assert found[-1][0] == ("XX", 1, "AAA", "BBB", at(8), at(8.5), at(10), at(11.5))
 
 
+def test_events_of_no_flight_advance_the_time_of_overdue_flights(spark):
+    """Made-up events without a key field are the latest ones, and only they are past the limit."""
+    batches = [[flight(1, "D", at(8.5)), flight(None, "X", at(12))], [flight(2, "D", at(12.5), 11.5), flight(3, "A", at(14), airline="")]]
+    found = run_batches(spark, batches, lambda events: overdue_flights(events, 90))
+    assert [[row[1] for row in rows] for rows in found] == [[1], [1, 2]]
+
+
 def test_alerts_come_while_their_window_is_open(spark):
     airports = golden.airports(spark).limit(0)
     minute = 1 / 60
